@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import div_round_half_away, pct_change_round_half_away
 from ledgerflow.operators.ranking import top_k, with_positions
+from ledgerflow.functions import sql_rules as _sql
 
 MONEY = "decimal(20,2)"
 
@@ -176,7 +177,9 @@ def growth_first_last(
     )
 
 
-GROWTH_ORDER = [F.col("growth_pct").desc_nulls_last(), F.col("entity_id").asc()]
+def growth_order() -> list:
+    """Growth descending (null last), ties by entity_id ascending."""
+    return [F.col("growth_pct").desc_nulls_last(), F.col("entity_id").asc()]
 GROWTH_COLUMNS = ["rank", "entity_id", "name", "first_total", "last_total", "growth_pct"]
 
 
@@ -188,14 +191,14 @@ def top_growth(
     k: int = 5,
 ) -> DataFrame:
     """Top ``k`` operators by percent change between the first and last dates."""
-    return top_k(growth_first_last(facts, dim, fc, dc), GROWTH_ORDER, k).select(*GROWTH_COLUMNS)
+    return top_k(growth_first_last(facts, dim, fc, dc), growth_order(), k).select(*GROWTH_COLUMNS)
 
 
 def growth_first_last_all(
     facts: DataFrame, dim: DataFrame, fc: FactColumns = WAREHOUSE_FACTS, dc: DimColumns = WAREHOUSE_DIM
 ) -> DataFrame:
     """Every qualifying operator's growth, fully ranked (the first k rows equal top_growth)."""
-    return with_positions(growth_first_last(facts, dim, fc, dc), GROWTH_ORDER, "rank").select(*GROWTH_COLUMNS)
+    return with_positions(growth_first_last(facts, dim, fc, dc), growth_order(), "rank").select(*GROWTH_COLUMNS)
 
 
 def _state_groups(
@@ -257,3 +260,84 @@ def approx_state_distribution(
         F.approx_count_distinct("entity_id", rsd).cast("double").alias("entity_count"),
     )
     return grouped.withColumn("mean_per_entity", F.col("total").cast("double") / F.col("entity_count"))
+
+
+# ---- Reference SQL (DuckDB, over the warehouse tables as views), one per analytics query.
+
+ENTITY_QUARTER_TOTALS_SQL = """
+SELECT registro_ans AS entity_id, data_evento AS event_date, CAST(sum(valor) AS DECIMAL(20,2)) AS total, count(*) AS facts
+FROM expense_entries GROUP BY registro_ans, data_evento"""
+
+QUARTER_MEAN_ENTITY_TOTAL_SQL = f"""
+WITH t AS (SELECT registro_ans, data_evento, sum(valor) AS total FROM expense_entries GROUP BY 1, 2),
+m AS (SELECT data_evento AS event_date, count(total) AS entity_totals, CAST(sum(total) AS DECIMAL(20,2)) AS sum_totals
+      FROM t WHERE data_evento IS NOT NULL AND total IS NOT NULL GROUP BY 1)
+SELECT event_date, entity_totals, sum_totals, {_sql.div_round_sql('sum_totals', 'entity_totals')} AS mean_total FROM m"""
+
+def growth_sql(facts: str, key: str, date: str, amount: str, dim: str, dim_key: str, name: str, k: int | None) -> str:
+    """Reference SQL for the growth ranking over any fact/dimension pair."""
+    limit = f" WHERE rank <= {k}" if k else ""
+    return f"""
+WITH b AS (SELECT min({date}) AS f, max({date}) AS l FROM {facts}),
+per AS (SELECT e.{key} AS entity_id,
+               CAST(sum(CASE WHEN e.{date} = b.f THEN e.{amount} END) AS DECIMAL(20,2)) AS first_total,
+               CAST(sum(CASE WHEN e.{date} = b.l THEN e.{amount} END) AS DECIMAL(20,2)) AS last_total,
+               bool_or(e.{date} = b.f) AS hf, bool_or(e.{date} = b.l) AS hl
+        FROM {facts} e, b WHERE e.{date} = b.f OR e.{date} = b.l GROUP BY e.{key}),
+q AS (SELECT p.entity_id, o.{name} AS name, p.first_total, p.last_total,
+             {_sql.pct_change_sql('p.first_total', 'p.last_total')} AS growth_pct
+      FROM per p JOIN {dim} o ON p.entity_id = o.{dim_key} WHERE hf AND hl AND first_total > 0),
+r AS (SELECT CAST(row_number() OVER (ORDER BY growth_pct DESC NULLS LAST, entity_id) AS INTEGER) AS rank, * FROM q)
+SELECT rank, entity_id, name, first_total, last_total, growth_pct FROM r{limit}"""
+
+
+def state_distribution_sql(facts: str, key: str, amount: str, dim: str, dim_key: str, state: str, k: int = 5) -> str:
+    """Reference SQL for the top-k state distribution over any fact/dimension pair."""
+    return f"""
+WITH j AS (SELECT o.{state} AS state, e.{key} AS entity_id, e.{amount} AS amount
+           FROM {facts} e JOIN {dim} o ON e.{key} = o.{dim_key}),
+g AS (SELECT state, CAST(sum(amount) AS DECIMAL(20,2)) AS total, count(DISTINCT entity_id) AS entity_count FROM j GROUP BY state),
+r AS (SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, state ASC NULLS LAST) AS INTEGER) AS rank, state, total,
+             entity_count, {_sql.div_round_sql('total', 'entity_count')} AS mean_per_entity FROM g)
+SELECT * FROM r WHERE rank <= {k}"""
+
+
+def above_mean_sql(facts: str, key: str, date: str, amount: str, dim: str, dim_key: str, name: str, by_entity: bool = False) -> str:
+    """Reference SQL for the above-the-date-mean counts over any fact/dimension pair."""
+    base = f"""
+WITH t AS (SELECT {key} AS entity_id, {date} AS d, sum({amount}) AS total FROM {facts}
+           WHERE {date} IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT d, sum(total) AS s, count(total) AS n FROM t WHERE total IS NOT NULL GROUP BY 1),
+a AS (SELECT t.entity_id FROM t JOIN m USING (d) WHERE t.total * m.n > m.s)"""
+    if by_entity:
+        return base + f""",
+c AS (SELECT o.{dim_key} AS entity_id, o.{name} AS name, count(*) AS periods_above
+      FROM a JOIN {dim} o ON a.entity_id = o.{dim_key} GROUP BY o.{dim_key}, o.{name} HAVING count(*) >= 2)
+SELECT CAST(row_number() OVER (ORDER BY periods_above DESC, entity_id) AS INTEGER) AS rank, entity_id, name, periods_above FROM c"""
+    return base + f""",
+c AS (SELECT o.{name} AS name, count(*) AS periods_above FROM a JOIN {dim} o ON a.entity_id = o.{dim_key}
+      GROUP BY o.{name} HAVING count(*) >= 2)
+SELECT CAST(row_number() OVER (ORDER BY periods_above DESC, name ASC NULLS LAST) AS INTEGER) AS rank, name, periods_above FROM c"""
+
+
+_WAREHOUSE = dict(facts="expense_entries", key="registro_ans", amount="valor", dim="operators", dim_key="registro_ans")
+
+TOP_GROWTH_SQL = growth_sql(date="data_evento", name="razao_social", k=5, **_WAREHOUSE)
+GROWTH_FIRST_LAST_ALL_SQL = growth_sql(date="data_evento", name="razao_social", k=None, **_WAREHOUSE)
+STATE_DISTRIBUTION_SQL = state_distribution_sql(state="uf", **_WAREHOUSE)
+ABOVE_MEAN_ENTITIES_SQL = above_mean_sql(date="data_evento", name="razao_social", **_WAREHOUSE)
+ABOVE_MEAN_BY_ENTITY_SQL = above_mean_sql(date="data_evento", name="razao_social", by_entity=True, **_WAREHOUSE)
+
+STATE_SEGMENT_DISTRIBUTION_SQL = f"""
+WITH j AS (SELECT o.uf AS state, o.modalidade AS segment, e.registro_ans, e.valor
+           FROM expense_entries e JOIN operators o ON e.registro_ans = o.registro_ans),
+g AS (SELECT state, segment, CAST(sum(valor) AS DECIMAL(20,2)) AS total, count(DISTINCT registro_ans) AS entity_count
+      FROM j GROUP BY state, segment)
+SELECT state, segment, total, entity_count, {_sql.div_round_sql('total', 'entity_count')} AS mean_per_entity FROM g"""
+
+# The same queries on the star tables written from the ledgers: facts are the
+# consolidated rows, the dimension is the current registry.
+_LEDGER = dict(facts="consolidated", key="entity_id", amount="amount", dim="ops", dim_key="entity_id")
+TOP_GROWTH_FROM_LEDGERS_SQL = _sql.ledger_ctes("consolidated") + growth_sql(date="period", name="name", k=5, **_LEDGER).replace("\nWITH ", ",\n", 1)
+STATE_DISTRIBUTION_FROM_LEDGERS_SQL = _sql.ledger_ctes("consolidated") + state_distribution_sql(state="state", **_LEDGER).replace("\nWITH ", ",\n", 1)
+ABOVE_MEAN_FROM_LEDGERS_SQL = _sql.ledger_ctes("consolidated") + above_mean_sql(date="period", name="name", **_LEDGER).replace("\nWITH ", ",\n", 1)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_amount, parse_balance_date, period_from_path, quarter_start, strip_ws
+from ledgerflow.functions import sql_rules as _sql
 
 UNKNOWN_NAME = "DESCONHECIDO"
 
@@ -164,3 +165,53 @@ def quarter_quality_report(enriched: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(kept, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("consolidated_amount"),
         F.count_if(misdated).alias("misdated_rows"),
     )
+
+
+# ---- Reference SQL (DuckDB, over the input tables as views), one per ledger query.
+
+TYPED_LEDGER_ROWS_SQL = (
+    _sql.ledger_ctes("typed")
+    + "\nSELECT source_file, line_no, entity_id, account, amount, period, balance_date FROM typed"
+)
+
+ENRICH_LEDGER_ROWS_SQL = (
+    _sql.ledger_ctes("enriched")
+    + "\nSELECT source_file, line_no, entity_id, amount, period, matched, tax_id, name, segment, state FROM enriched"
+)
+
+CONSOLIDATED_ROWS_SQL = (
+    _sql.ledger_ctes("consolidated")
+    + "\nSELECT tax_id, name, entity_id, segment, state, amount, tax_id_valid, period FROM consolidated"
+)
+
+REJECTED_LEDGER_ROWS_SQL = _sql.ledger_ctes("enriched") + """
+SELECT source_file, line_no, entity_id, raw_amount, amount,
+       CASE WHEN name IS NOT DISTINCT FROM 'DESCONHECIDO' THEN 'unknown_entity' ELSE 'non_positive' END AS reason
+FROM enriched WHERE name IS NOT DISTINCT FROM 'DESCONHECIDO' OR NOT amount > 0"""
+
+MISDATED_LEDGER_ROWS_SQL = _sql.ledger_ctes("typed") + """
+SELECT source_file, line_no, entity_id, period, balance_date FROM typed
+WHERE balance_date IS NOT NULL AND date_trunc('quarter', balance_date) IS DISTINCT FROM period"""
+
+REPEATED_LEDGER_LINES_SQL = """
+SELECT source_file, line_no, count(*) AS copies FROM ledger_rows
+GROUP BY source_file, line_no HAVING count(*) > 1"""
+
+UNMATCHED_LEDGER_KEYS_SQL = _sql.ledger_ctes("typed") + """
+SELECT entity_id, count(*) AS rows, CAST(sum(amount) AS DECIMAL(20,2)) AS amount_total, count(DISTINCT period) AS periods
+FROM typed t WHERE NOT EXISTS (SELECT 1 FROM ops o WHERE o.entity_id = t.entity_id)
+GROUP BY entity_id"""
+
+ACCOUNT_QUARTER_TOTALS_SQL = _sql.ledger_ctes("typed") + """
+SELECT period, account, count(*) AS rows, CAST(sum(amount) AS DECIMAL(20,2)) AS amount_total,
+       CAST(coalesce(sum(CASE WHEN amount > 0 THEN amount END), 0) AS DECIMAL(20,2)) AS positive_total
+FROM typed GROUP BY period, account"""
+
+QUARTER_QUALITY_REPORT_SQL = _sql.ledger_ctes("enriched") + """
+SELECT period, count(*) AS rows,
+       count(DISTINCT CASE WHEN entity_id <> '' THEN entity_id END) AS distinct_entities,
+       count(*) FILTER (WHERE NOT matched) AS unmatched_rows,
+       count(*) FILTER (WHERE name IS DISTINCT FROM 'DESCONHECIDO' AND amount > 0) AS consolidated_rows,
+       CAST(coalesce(sum(amount) FILTER (WHERE name IS DISTINCT FROM 'DESCONHECIDO' AND amount > 0), 0) AS DECIMAL(20,2)) AS consolidated_amount,
+       count(*) FILTER (WHERE balance_date IS NOT NULL AND date_trunc('quarter', balance_date) IS DISTINCT FROM period) AS misdated_rows
+FROM enriched GROUP BY period"""

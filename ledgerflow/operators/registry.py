@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import is_valid_cnpj, strip_ws
+from ledgerflow.functions import sql_rules as _sql
 
 # Attributes of a registry row, as (registry column, entity column).
 REGISTRY_ATTRIBUTES = (("cnpj", "tax_id"), ("razao_social", "name"), ("modalidade", "segment"), ("uf", "state"))
@@ -119,3 +120,35 @@ def registry_quality_report(registry_rows: DataFrame) -> DataFrame:
         cur.select("null_names").scalar().alias("null_names"),
         cur.select("null_states").scalar().alias("null_states"),
     )
+
+
+# ---- Reference SQL (DuckDB, over the input tables as views), one per registry query.
+
+CURRENT_OPERATORS_SQL = "WITH " + _sql.current_operators_cte() + "\nSELECT * FROM ops"
+
+VALIDATE_REGISTRY_TAX_IDS_SQL = f"SELECT row_seq, cnpj, {_sql.cnpj_valid_sql('cnpj')} AS valid FROM registry_rows"
+
+REGISTRY_HISTORY_SQL = f"""
+SELECT row_seq, entity_id,
+       CAST(row_number() OVER (PARTITION BY entity_id ORDER BY row_seq) AS INTEGER) AS version,
+       CAST(count(*) OVER (PARTITION BY entity_id) AS INTEGER) AS versions,
+       row_seq = max(row_seq) OVER (PARTITION BY entity_id) AS is_current
+FROM (SELECT row_seq, {_sql.strip_sql('registro_ans')} AS entity_id FROM registry_rows) r
+WHERE entity_id IS NOT NULL AND entity_id <> ''"""
+
+NAMESAKE_GROUPS_SQL = "WITH " + _sql.current_operators_cte() + """
+SELECT name, state, count(*) AS entities, list_sort(list(entity_id)) AS entity_ids
+FROM ops WHERE name IS NOT NULL AND state IS NOT NULL
+GROUP BY name, state HAVING count(*) >= 2"""
+
+REGISTRY_QUALITY_REPORT_SQL = "WITH " + _sql.current_operators_cte() + f""",
+k AS (SELECT *, {_sql.strip_sql('registro_ans')} AS key FROM registry_rows)
+SELECT (SELECT count(*) FROM k) AS rows,
+       (SELECT count(*) FROM k WHERE key IS NULL OR key = '') AS blank_keys,
+       (SELECT count(DISTINCT key) FROM k WHERE key <> '') AS distinct_keys,
+       (SELECT count(*) FROM k WHERE key <> '') - (SELECT count(DISTINCT key) FROM k WHERE key <> '') AS superseded_rows,
+       (SELECT count(*) FROM registry_rows) - (SELECT count(*) FROM (SELECT DISTINCT registro_ans, cnpj, razao_social,
+            nome_fantasia, modalidade, cidade, uf, cep, data_registro_ans FROM registry_rows) d) AS repeated_content,
+       (SELECT count(*) FROM ops WHERE NOT tax_id_valid) AS invalid_tax_ids,
+       (SELECT count(*) FROM ops WHERE name IS NULL) AS null_names,
+       (SELECT count(*) FROM ops WHERE state IS NULL) AS null_states"""

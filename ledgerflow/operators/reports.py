@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import format_brl
+from ledgerflow.functions import sql_rules as _sql
 from ledgerflow.operators.ranking import with_positions
 
 MONEY = "decimal(20,2)"
@@ -146,3 +147,35 @@ def pareto_summary(summary: DataFrame) -> DataFrame:
         F.col("cumulative_total").cast(MONEY).alias("cumulative_total"),
         (F.col("cumulative_total").cast("double") / grand.cast("double")).alias("cumulative_share"),
     )
+
+
+# ---- Reference SQL (DuckDB, over the raw tables as views), one per report over the summary.
+_SUMMARY = _sql.ledger_ctes("summary")
+
+_STATS = _SUMMARY + """,
+st AS (SELECT state, CAST(sum(total) AS DECIMAL(20,2)) AS state_total FROM summary GROUP BY state),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY state_total DESC NULLS LAST, state ASC NULLS LAST) AS INTEGER) AS rank,
+                  state, state_total, (SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(20,2)) FROM summary) AS grand_total FROM st)"""
+
+EXPENSE_STATISTICS_SQL = _STATS + "\nSELECT rank, state, state_total, grand_total FROM ranked"
+
+STATE_CHART_TOP10_SQL = _STATS + "\nSELECT rank, state, state_total FROM ranked WHERE rank <= 10"
+
+LIST_ENTITIES_SQL = _SUMMARY + """
+SELECT CAST(position AS INTEGER) AS row_number, name, state, total, mean, stddev,
+       (SELECT count(*) FROM summary) AS matches, 1 AS page, 10 AS page_limit,
+       CAST(ceil((SELECT count(*) FROM summary) / 10.0) AS BIGINT) AS pages_total
+FROM summary WHERE position <= 10"""
+
+FORMATTED_SUMMARY_REPORT_SQL = _SUMMARY + """
+SELECT position, name, state,
+       'R$ ' || translate(format('{:,.2f}', total), ',.', '.,') AS total_brl,
+       'R$ ' || translate(format('{:,.2f}', mean), ',.', '.,') AS mean_brl
+FROM summary"""
+
+PARETO_SUMMARY_SQL = _SUMMARY + """
+SELECT position, name, state, total,
+       CAST(sum(total) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(20,2)) AS cumulative_total,
+       CAST(sum(total) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / CAST(sum(total) OVER () AS DOUBLE) AS cumulative_share
+FROM summary"""

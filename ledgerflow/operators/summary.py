@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import div_round_half_away
 from ledgerflow.operators.ranking import with_positions
+from ledgerflow.functions import sql_rules as _sql
 
 MONEY = "decimal(20,2)"
 
@@ -108,3 +109,28 @@ def invalid_tax_id_exposure(consolidated: DataFrame) -> DataFrame:
             F.sum("amount").cast(MONEY).alias("total"),
         )
     )
+
+
+# ---- Reference SQL (DuckDB, over the input tables as views), one per summary query.
+
+EXPENSE_SUMMARY_SQL = _sql.ledger_ctes("summary") + "\nSELECT name, state, total, mean, stddev, position FROM summary"
+
+QUARTERLY_EXPENSE_SUMMARY_SQL = _sql.ledger_ctes("consolidated") + f""",
+q AS (SELECT entity_id, period, sum(amount) AS q_total, max(name) AS name FROM consolidated GROUP BY entity_id, period),
+e AS (SELECT entity_id, max(name) AS name, count(*) AS quarters, CAST(sum(q_total) AS DECIMAL(20,2)) AS total,
+             stddev_samp(q_total) AS sd FROM q GROUP BY entity_id)
+SELECT entity_id, name, quarters, total, {_sql.div_round_sql('total', 'quarters', 'DECIMAL(15,2)')} AS quarterly_mean,
+       CAST(round(coalesce(sd, 0), 2) AS DECIMAL(15,2)) AS quarterly_stddev FROM e"""
+
+STATE_QUARTER_TOTALS_SQL = _sql.ledger_ctes("consolidated") + """
+SELECT state, period, CAST(sum(amount) AS DECIMAL(20,2)) AS total, count(*) AS rows, count(DISTINCT entity_id) AS entities
+FROM consolidated GROUP BY state, period"""
+
+TOP_ENTITIES_BY_STATE_SQL = _sql.ledger_ctes("consolidated") + """,
+p AS (SELECT state, entity_id, CAST(sum(amount) AS DECIMAL(20,2)) AS total, max(name) AS name FROM consolidated GROUP BY state, entity_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY total DESC NULLS LAST, entity_id) AS INTEGER) AS rank FROM p)
+SELECT state, rank, entity_id, name, total FROM r WHERE rank <= 5"""
+
+INVALID_TAX_ID_EXPOSURE_SQL = _sql.ledger_ctes("consolidated") + """
+SELECT entity_id, max(tax_id) AS tax_id, max(name) AS name, count(*) AS rows, CAST(sum(amount) AS DECIMAL(20,2)) AS total
+FROM consolidated WHERE NOT tax_id_valid GROUP BY entity_id"""

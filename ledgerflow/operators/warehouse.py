@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import quarter_start
+from ledgerflow.functions import sql_rules as _sql
 
 
 def audit_key_constraints(
@@ -59,18 +60,7 @@ def upsert_operators(operators: DataFrame, entities: DataFrame) -> DataFrame:
     Columns: entity_id, tax_id, name, segment, state, origin ('registry' or 'warehouse').
     Applying the same upsert to its own output gives the same table.
     """
-    from_registry = entities.select(
-        "entity_id", "tax_id", "name", "segment", "state", F.lit("registry").alias("origin")
-    )
-    dim = operators.select(
-        F.col("registro_ans").alias("entity_id"),
-        F.col("cnpj").alias("tax_id"),
-        F.col("razao_social").alias("name"),
-        F.col("modalidade").alias("segment"),
-        F.col("uf").alias("state"),
-    )
-    kept = dim.join(entities.select("entity_id"), "entity_id", "left_anti").withColumn("origin", F.lit("warehouse"))
-    return from_registry.unionByName(kept)
+    return upsert_entities(operators_as_entities(operators), entities)
 
 
 def warehouse_facts(expense_entries: DataFrame) -> DataFrame:
@@ -107,3 +97,62 @@ def replace_quarters(existing: DataFrame, new: DataFrame) -> DataFrame:
     quarters = new.select("quarter").filter(F.col("quarter").isNotNull()).distinct()
     kept = existing.join(F.broadcast(quarters), "quarter", "left_anti")
     return kept.unionByName(new)
+
+
+def operators_as_entities(operators: DataFrame) -> DataFrame:
+    """The warehouse dimension in entity layout (entity_id, tax_id, name, segment, state)."""
+    return operators.select(
+        F.col("registro_ans").alias("entity_id"),
+        F.col("cnpj").alias("tax_id"),
+        F.col("razao_social").alias("name"),
+        F.col("modalidade").alias("segment"),
+        F.col("uf").alias("state"),
+    )
+
+
+def upsert_entities(dimension: DataFrame, entities: DataFrame) -> DataFrame:
+    """Upsert into a dimension already in entity layout (an 'origin' column is optional).
+
+    Rows of ``entities`` replace or insert by exact key with origin 'registry'; other
+    dimension rows keep their origin ('warehouse' when they had none).
+    """
+    from_registry = entities.select(
+        "entity_id", "tax_id", "name", "segment", "state", F.lit("registry").alias("origin")
+    )
+    origin = F.col("origin") if "origin" in dimension.columns else F.lit("warehouse")
+    kept = dimension.join(entities.select("entity_id"), "entity_id", "left_anti").select(
+        "entity_id", "tax_id", "name", "segment", "state", origin.alias("origin")
+    )
+    return from_registry.unionByName(kept)
+
+
+# ---- Reference SQL (DuckDB, over the warehouse tables as views).
+AUDIT_KEY_CONSTRAINTS_SQL = """
+SELECT 'operators' AS table_name, 'null_key' AS kind, CAST(NULL AS VARCHAR) AS key_value, count(*) AS rows
+  FROM operators WHERE registro_ans IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'expense_entries', 'null_key', NULL, count(*) FROM expense_entries WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'operators', 'duplicate_key', registro_ans, count(*) FROM operators
+  WHERE registro_ans IS NOT NULL GROUP BY registro_ans HAVING count(*) > 1
+UNION ALL
+SELECT 'expense_entries', 'duplicate_key', CAST(id AS VARCHAR), count(*) FROM expense_entries
+  WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'expense_entries', 'orphan_fact', registro_ans, count(*) FROM expense_entries e
+  WHERE registro_ans IS NOT NULL AND NOT EXISTS (SELECT 1 FROM operators o WHERE o.registro_ans = e.registro_ans)
+  GROUP BY registro_ans"""
+
+UPSERT_OPERATOR_REGISTRY_SQL = "WITH " + _sql.current_operators_cte() + """
+SELECT entity_id, tax_id, name, segment, state, 'registry' AS origin FROM ops
+UNION ALL
+SELECT registro_ans, cnpj, razao_social, modalidade, uf, 'warehouse' FROM operators o
+WHERE NOT EXISTS (SELECT 1 FROM ops WHERE ops.entity_id = o.registro_ans)"""
+
+REPLACE_QUARTER_PARTITIONS_SQL = _sql.ledger_ctes("consolidated") + """,
+newq AS (SELECT DISTINCT period FROM consolidated WHERE period IS NOT NULL)
+SELECT 'warehouse' AS source, registro_ans AS entity_id, data_evento AS event_date, valor AS amount, descricao_conta AS description
+FROM expense_entries e
+WHERE data_evento IS NULL OR date_trunc('quarter', data_evento) NOT IN (SELECT period FROM newq)
+UNION ALL
+SELECT 'ledger', entity_id, period, amount, description FROM consolidated"""

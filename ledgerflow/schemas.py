@@ -8,40 +8,40 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S = T.StringType()
-
-
-def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
-
+STRING = T.StringType()
+LONG = T.LongType()
+INT = T.IntegerType()
+BOOL = T.BooleanType()
+DATE = T.DateType()
+TIMESTAMP = T.TimestampType()
+BINARY = T.BinaryType()
+MONEY = T.DecimalType(15, 2)
+TOTAL = T.DecimalType(20, 2)
+STRING_LIST = T.ArrayType(T.StringType())
+
+
+def struct(**fields: T.DataType) -> T.StructType:
+    """A nullable-field StructType from name=type pairs, in the order given."""
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields.items()])
 
 # Raw registry file, one row per line as read; a later row_seq replaces earlier rows.
-REGISTRY_ROWS = _struct(
-    "row_seq bigint, registro_ans string, cnpj string, razao_social string, "
-    "nome_fantasia string, modalidade string, cidade string, uf string, cep string, "
-    "data_registro_ans string"
-)
+REGISTRY_ROWS = struct(row_seq=LONG, registro_ans=STRING, cnpj=STRING, razao_social=STRING, nome_fantasia=STRING, modalidade=STRING, cidade=STRING, uf=STRING, cep=STRING, data_registro_ans=STRING)
 
 # Quarterly ledger lines split into fields, all text.
-LEDGER_ROWS = _struct(
-    "source_file string, line_no bigint, data string, reg_ans string, "
-    "cd_conta_contabil string, descricao string, vl_saldo_inicial string, vl_saldo_final string"
-)
+LEDGER_ROWS = struct(source_file=STRING, line_no=LONG, data=STRING, reg_ans=STRING, cd_conta_contabil=STRING, descricao=STRING, vl_saldo_inicial=STRING, vl_saldo_final=STRING)
 
 # Raw delimited files, one row per text line.
-SOURCE_LINES = _struct("path string, line_no bigint, line string")
+SOURCE_LINES = struct(path=STRING, line_no=LONG, line=STRING)
 
 # Downloaded ZIP archives.
-LEDGER_ARCHIVES = _struct("url string, fetched_at timestamp, content binary")
+LEDGER_ARCHIVES = struct(url=STRING, fetched_at=TIMESTAMP, content=BINARY)
 
 # Fetched directory listing pages.
-LISTING_PAGES = _struct("url string, fetched_at timestamp, status int, html string")
+LISTING_PAGES = struct(url=STRING, fetched_at=TIMESTAMP, status=INT, html=STRING)
 
 # Warehouse dimension and fact tables.
-OPERATORS = _struct("registro_ans string, cnpj string, razao_social string, modalidade string, uf string")
-EXPENSE_ENTRIES = _struct(
-    "id bigint, registro_ans string, data_evento date, valor decimal(15,2), descricao_conta string"
-)
+OPERATORS = struct(registro_ans=STRING, cnpj=STRING, razao_social=STRING, modalidade=STRING, uf=STRING)
+EXPENSE_ENTRIES = struct(id=LONG, registro_ans=STRING, data_evento=DATE, valor=MONEY, descricao_conta=STRING)
 
 INPUT_SCHEMAS = {
     "registry_rows": REGISTRY_ROWS,
@@ -57,16 +57,7 @@ INPUT_SCHEMAS = {
 LEDGER_FIELDS = ("data", "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final")
 
 # Typed outputs.
-ENTITIES = _struct(
-    "entity_id string, tax_id string, name string, segment string, state string, tax_id_valid boolean"
-)
-CONSOLIDATED = _struct(
-    "tax_id string, name string, entity_id string, segment string, state string, "
-    "amount decimal(15,2), tax_id_valid boolean, period date"
-)
-SUMMARY = _struct(
-    "name string, state string, total decimal(20,2), mean decimal(15,2), stddev decimal(15,2), position int"
-)
-EXPENSE_FACTS = _struct(
-    "id bigint, entity_id string, period date, amount decimal(15,2), description string"
-)
+ENTITIES = struct(entity_id=STRING, tax_id=STRING, name=STRING, segment=STRING, state=STRING, tax_id_valid=BOOL)
+CONSOLIDATED = struct(tax_id=STRING, name=STRING, entity_id=STRING, segment=STRING, state=STRING, amount=MONEY, tax_id_valid=BOOL, period=DATE)
+SUMMARY = struct(name=STRING, state=STRING, total=TOTAL, mean=MONEY, stddev=MONEY, position=INT)
+EXPENSE_FACTS = struct(id=LONG, entity_id=STRING, period=DATE, amount=MONEY, description=STRING)

@@ -26,3 +26,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def stream_source(path: str) -> tuple[str, dict[str, str]]:
+    """(folder, options) for streaming a table's files with the file stream source.
+
+    The file source watches a folder. A table stored as one local Parquet file is
+    streamed by watching its folder with a glob filter on its name; a table folder
+    (where new part files land) is watched as it is.
+    """
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return os.path.dirname(local) or ".", {"pathGlobFilter": os.path.basename(local)}
+    return path, {}
