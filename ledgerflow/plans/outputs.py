@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import sql_rules as _sql
 from ledgerflow.operators import ledger, registry, summary, warehouse
 from ledgerflow.plans import inputs
-from ledgerflow.schemas import struct, STRING, LONG, INT, BOOL, DATE, TIMESTAMP, MONEY, STRING_LIST, CONSOLIDATED, ENTITIES, EXPENSE_FACTS, SUMMARY
+from ledgerflow.schemas import CONSOLIDATED, DATE, ENTITIES, EXPENSE_FACTS, MONEY, STRING, SUMMARY, SUMMARY_TABLE, struct
 from ledgerflow.session import new_run_folder
 from ledgerflow.sources import files
 from ledgerflow.sources.tables import read_table
@@ -76,7 +76,7 @@ def write_star_tables(entities: DataFrame, consolidated: DataFrame, out_dir: str
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """The fact table written by :func:`write_star_tables`, in its declared column order."""
-    return spark.read.parquet(path).select(*EXPENSE_FACTS.fieldNames())
+    return spark.read.schema(EXPENSE_FACTS).parquet(path).select(*EXPENSE_FACTS.fieldNames())
 
 
 def refresh_expense_warehouse(registry_rows: DataFrame, ledger_rows: DataFrame, out_dir: str) -> DataFrame:
@@ -95,8 +95,9 @@ def refresh_expense_warehouse(registry_rows: DataFrame, ledger_rows: DataFrame,
     files.write_parquet(summary.expense_summary(stable).withColumn("loaded_at", F.current_timestamp()), paths["summary"])
     files.write_parquet(entities, paths["entities"])
     files.write_parquet(fact_rows(stable), paths["expenses"], partition_by=["period"])
+    schemas = {"consolidated": CONSOLIDATED, "summary": SUMMARY_TABLE, "entities": ENTITIES, "expenses": EXPENSE_FACTS}
     counts = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        spark.read.schema(schemas[t]).parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         for t, p in paths.items()
     ]
     out = counts[0]

@@ -61,3 +61,6 @@ ENTITIES = struct(entity_id=STRING, tax_id=STRING, name=STRING, segment=STRING,
 CONSOLIDATED = struct(tax_id=STRING, name=STRING, entity_id=STRING, segment=STRING, state=STRING, amount=MONEY, tax_id_valid=BOOL, period=DATE)
 SUMMARY = struct(name=STRING, state=STRING, total=TOTAL, mean=MONEY, stddev=MONEY, position=INT)
 EXPENSE_FACTS = struct(id=LONG, entity_id=STRING, period=DATE, amount=MONEY, description=STRING)
+
+# The stored summary table: the summary plus the load time shared by all its rows.
+SUMMARY_TABLE = T.StructType(SUMMARY.fields + [T.StructField("loaded_at", TIMESTAMP, True)])
