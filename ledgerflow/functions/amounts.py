@@ -21,11 +21,11 @@ def parse_amount(c: Column | str) -> Column:
     decimal(15,2) give 0.00.
     """
     col = F.col(c) if isinstance(c, str) else c
-    normalized = F.translate(F.regexp_replace(strip_ws(col), r"\.", ""), ",", ".")
-    exact = normalized.try_cast("decimal(38,18)")
-    rounded = F.round(exact, 2).try_cast("decimal(15,2)")
+    normalized = F.translate(F.replace(strip_ws(col), F.lit("."), F.lit("")), ",", ".")
+    # Casting text to decimal(15,2) rounds half away from zero on the exact digits and
+    # gives null on overflow; the pattern keeps out what the rule does not call a number.
     return F.coalesce(
-        F.when(normalized.rlike(NUMBER_PATTERN), rounded),
+        F.when(normalized.rlike(NUMBER_PATTERN), normalized.try_cast("decimal(15,2)")),
         F.lit(0).cast("decimal(15,2)"),
     )
 

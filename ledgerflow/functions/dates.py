@@ -23,9 +23,9 @@ def period_from_path(path: Column | str, pattern: str = QUARTER_IN_PATH) -> Colu
     p = _col(path)
     quarter = F.regexp_extract(p, pattern, 1)
     year = F.regexp_extract(p, pattern, 2)
-    month = (quarter.cast("int") * 3 - 2).cast("string")
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lit("01"))
-    return F.when(quarter != "", F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(
+        quarter != "", F.make_date(year.cast("int"), quarter.cast("int") * 3 - 2, F.lit(1))
+    )
 
 
 def parse_balance_date(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ def amount_sql(expr: str) -> str:
     pattern = NUMBER_PATTERN.strip("^$")
     return (
         f"(CASE WHEN regexp_full_match({n}, '{pattern}') "
-        f"THEN coalesce(try_cast(round(try_cast({n} AS DECIMAL(38,18)), 2) AS DECIMAL(15,2)), 0::DECIMAL(15,2)) "
+        f"THEN coalesce(try_cast({n} AS DECIMAL(15,2)), 0::DECIMAL(15,2)) "
         f"ELSE 0::DECIMAL(15,2) END)"
     )
 

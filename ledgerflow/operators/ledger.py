@@ -10,7 +10,7 @@ rows) adaptive skew handling splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_amount, parse_balance_date, period_from_path, quarter_start, strip_ws
@@ -70,9 +70,29 @@ def enrich_ledger_rows(typed: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def is_kept(enriched: DataFrame | None = None):
+def known_entity() -> Column:
+    """True unless the name is exactly the sentinel 'DESCONHECIDO'; a null name is kept."""
+    return ~F.col("name").eqNullSafe(UNKNOWN_NAME)
+
+
+def positive(column: str = "amount") -> Column:
+    """True for values strictly above zero (drops reversals, zeros and unparseable amounts)."""
+    return F.col(column) > 0
+
+
+def drop_unknown_entities(df: DataFrame) -> DataFrame:
+    """Rows whose name is not the sentinel (unmatched keys and operators really so named go)."""
+    return df.filter(known_entity())
+
+
+def keep_positive(df: DataFrame, column: str = "amount") -> DataFrame:
+    """Rows whose ``column`` is strictly positive."""
+    return df.filter(positive(column))
+
+
+def is_kept() -> Column:
     """Condition for a consolidated row: not the sentinel name (null survives) and amount > 0."""
-    return ~F.col("name").eqNullSafe(UNKNOWN_NAME) & (F.col("amount") > 0)
+    return known_entity() & positive()
 
 
 def consolidate(enriched: DataFrame) -> DataFrame:
@@ -82,7 +102,7 @@ def consolidate(enriched: DataFrame) -> DataFrame:
     named; a null name survives) and rows with amount <= 0. Repeated ledger lines stay
     repeated. ``description`` is kept for the fact table and pruned elsewhere.
     """
-    return enriched.filter(is_kept()).select(
+    return keep_positive(drop_unknown_entities(enriched)).select(
         "tax_id", "name", "entity_id", "segment", "state", "amount", "tax_id_valid", "period", "description"
     )
 

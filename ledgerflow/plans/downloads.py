@@ -20,8 +20,14 @@ def ledger_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_ledger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed expense rows from the accepted raw ledger files, bound by header name."""
-    return ledger_files.load_ledger_files(table(spark, tables_dir, "source_lines"))
+    """Typed expense rows from the accepted raw ledger files, bound by header name.
+
+    The per-file status report is written next to the run's outputs.
+    """
+    lines = table(spark, tables_dir, "source_lines")
+    out = new_run_folder(spark, "load_ledger_files")
+    files.write_parquet(ledger_files.ledger_file_status(lines), posixpath.join(out, "file_status"))
+    return ledger_files.load_ledger_files(lines)
 
 
 def load_registry_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +62,15 @@ def discover_ledger_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_ledger_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw ledger rows read out of the main CSV member of every downloaded archive."""
-    return archives.ingest_ledger_archives(table(spark, tables_dir, "ledger_archives"))
+    """Raw ledger rows read out of the main CSV member of every downloaded archive.
+
+    Unreadable archives are reported in the status table written next to the run's
+    outputs, and skipped.
+    """
+    arch = table(spark, tables_dir, "ledger_archives")
+    out = new_run_folder(spark, "ingest_ledger_archives")
+    files.write_parquet(archives.archive_status(arch), posixpath.join(out, "archive_status"))
+    return archives.ingest_ledger_archives(arch)
 
 
 def consolidate_latest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import posixpath
+
 from ledgerflow.operators import ledger, registry, summary
 from ledgerflow.plans import inputs
 from ledgerflow.plans.inputs import table
+from ledgerflow.session import new_run_folder
+from ledgerflow.sources import files
 
 
 def current_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +53,10 @@ def enrich_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ledger rows consolidation drops, with the reason."""
-    return ledger.rejected_ledger_rows(inputs.enriched_ledger(spark, tables_dir))
+    """Ledger rows consolidation drops, with the reason, written as a quarantine table."""
+    path = posixpath.join(new_run_folder(spark, "rejected_ledger_rows"), "quarantine")
+    files.write_parquet(ledger.rejected_ledger_rows(inputs.enriched_ledger(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def unmatched_ledger_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,16 +29,16 @@ SUMMARY_ORDER = ["position"]
 
 
 def export_consolidated(consolidated: DataFrame, csv_path: str, gzip_path: str) -> DataFrame:
-    """Write the consolidated rows as headed CSV and as a gzip export; return the rows read back.
+    """Write the consolidated rows as headed CSV and as a gzip export; return the rows.
 
-    The plain CSV is written from the plan; the gzip export is written from the CSV
-    read back, so the ledgers are processed once.
+    The rows are checkpointed once (written to the shared checkpoint folder), so the
+    ledgers are processed once for both exports and the result no longer depends on
+    the raw inputs' lineage.
     """
-    spark = consolidated.sparkSession
-    files.write_csv(consolidated.select(*ledger.CONSOLIDATED_COLUMNS), csv_path)
-    written = files.read_csv(spark, csv_path, CONSOLIDATED)
-    files.write_gzip_csv(written, gzip_path)
-    return written
+    stable = consolidated.select(*ledger.CONSOLIDATED_COLUMNS).checkpoint()
+    files.write_csv(stable, csv_path)
+    files.write_gzip_csv(stable, gzip_path)
+    return stable
 
 
 def write_summary_csv(summary_df: DataFrame, path: str) -> DataFrame:
@@ -59,18 +59,23 @@ def fact_rows(consolidated: DataFrame) -> DataFrame:
     )
 
 
-def write_star_tables(entities: DataFrame, consolidated: DataFrame, out_dir: str) -> dict[str, str]:
+def write_star_tables(
+    entities: DataFrame, consolidated: DataFrame, out_dir: str, tables: tuple[str, ...] = ("entities", "expenses", "summary")
+) -> dict[str, str]:
     """Write the dimension, the fact table partitioned by period, and the summary with a load time.
 
-    Returns the path of each table. The consolidated rows are checkpointed once and feed
-    both the facts and the summary.
+    Returns the path of each table written (``tables`` picks which). The consolidated
+    rows are checkpointed once and feed both the facts and the summary.
     """
-    paths = {t: posixpath.join(out_dir, t) for t in ("entities", "expenses", "summary")}
+    paths = {t: posixpath.join(out_dir, t) for t in tables}
     stable = consolidated.checkpoint()
-    files.write_parquet(entities.select(*ENTITIES.fieldNames()), paths["entities"])
-    files.write_parquet(fact_rows(stable), paths["expenses"], partition_by=["period"])
-    summary_df = summary.expense_summary(stable).withColumn("loaded_at", F.current_timestamp())
-    files.write_parquet(summary_df, paths["summary"])
+    if "entities" in paths:
+        files.write_parquet(entities.select(*ENTITIES.fieldNames()), paths["entities"])
+    if "expenses" in paths:
+        files.write_parquet(fact_rows(stable), paths["expenses"], partition_by=["period"])
+    if "summary" in paths:
+        summary_df = summary.expense_summary(stable).withColumn("loaded_at", F.current_timestamp())
+        files.write_parquet(summary_df, paths["summary"])
     return paths
 
 
@@ -156,8 +161,6 @@ def append_typed_csv(spark: SparkSession, csv_path: str, table_path: str) -> Dat
     field count or an unparseable value fails the whole load before anything is
     appended. New ids start above the table's current maximum.
     """
-    from pyspark.sql import types as T
-
     schema = struct(registro_ans=STRING, data_evento=DATE, valor=MONEY, descricao_conta=STRING)
     loaded = files.load_typed_csv(spark, csv_path, schema).checkpoint()
     try:
@@ -231,8 +234,10 @@ def upsert_operator_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _star_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     out = new_run_folder(spark, "star_tables")
-    paths = write_star_tables(inputs.entities(spark, tables_dir), inputs.consolidated(spark, tables_dir), out)
-    return read_facts(spark, paths["expenses"]), spark.read.parquet(paths["entities"])
+    paths = write_star_tables(
+        inputs.entities(spark, tables_dir), inputs.consolidated(spark, tables_dir), out, ("entities", "expenses")
+    )
+    return read_facts(spark, paths["expenses"]), spark.read.schema(ENTITIES).parquet(paths["entities"])
 
 
 def top_growth_from_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:

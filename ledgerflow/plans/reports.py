@@ -14,7 +14,9 @@ from ledgerflow.sources import files
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.expense_summary(inputs.consolidated(spark, tables_dir))
+    """The expense summary, checkpointed: it is small (one row per name and state) and
+    report jobs read it more than once, so the ledgers are processed once."""
+    return summary.expense_summary(inputs.consolidated(spark, tables_dir)).checkpoint()
 
 
 def stored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.schemas import struct, STRING, LONG, INT, BOOL, DATE, TIMESTAMP, MONEY, STRING_LIST, LEDGER_FIELDS
+from ledgerflow.schemas import BOOL, INT, LEDGER_FIELDS, LONG, STRING, TIMESTAMP, struct
 from ledgerflow.sources.delimited import parse_groups, read_headers, union_groups
 
 STATUS_SCHEMA = struct(url=STRING, fetched_at=TIMESTAMP, readable=BOOL, csv_members=INT, member=STRING, member_bytes=LONG)

@@ -100,3 +100,18 @@ def union_groups(frames: list[DataFrame], empty_schema: T.StructType) -> DataFra
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Column names stripped of surrounding white space and upper-cased."""
+    return df.toDF(*[c.strip().upper() for c in df.columns])
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename by ``mapping``; other columns pass through and absent names are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def project_available(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The wanted columns that exist, in the wanted order."""
+    return df.select(*[c for c in columns if c in df.columns])

@@ -6,9 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerflow.schemas import BOOL, DATE, INT, LONG, MONEY, STRING, STRING_LIST, TIMESTAMP, struct
+from ledgerflow.schemas import DATE, INT, LONG, MONEY, STRING, STRING_LIST, struct
 
 from ledgerflow.functions import is_valid_cnpj, parse_amount, period_from_path, strip_ws
 from ledgerflow.operators.registry import latest_per_key

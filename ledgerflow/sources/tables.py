@@ -14,6 +14,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry costly per-row parsing; they are spread over the cores when
+# they arrive in fewer input partitions than that (see spread_small_input). Tables that
+# only feed aggregations are not: partial aggregation inside the scan task is cheaper
+# than moving the rows.
+SPREAD_TABLES = ("ledger_rows",)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input over all cores when its scan yields fewer partitions than cores.
+
+    A table written as a single Parquet row group scans as one task, and everything
+    up to the first shuffle would run in that task. At cluster scale inputs arrive in
+    far more splits than cores and this is a no-op, so it never adds a shuffle there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table as Parquet, with its declared schema when it has one.
 
@@ -25,7 +45,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = INPUT_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread_small_input(df) if name in SPREAD_TABLES else df
 
 
 def stream_source(path: str) -> tuple[str, dict[str, str]]:

@@ -6,7 +6,6 @@ import datetime as dt
 import io
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import downloads
