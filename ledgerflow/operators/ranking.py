@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpointed
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """First ``k`` rows in ``order`` with a 1-based rank column.
@@ -35,13 +37,15 @@ def with_positions(
     ``order`` must be a total order (break ties on keys) for the positions to be
     deterministic. ``running`` maps an output column to a numeric column whose sum
     over all rows up to and including this one is wanted.
+
+    The rows are range-partitioned on ``order`` (adaptive execution may coalesce the
+    ranges), sorted within each partition and checkpointed, so partition i holds the
+    i-th range for every later read. Each partition then numbers its own rows, and a
+    per-partition table of row counts and sums (one row per partition) supplies the
+    offsets through a broadcast join.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     running = running or {}
-    # An explicit partition count keeps adaptive execution from coalescing the ranges,
-    # so spark_partition_id() is the range index in every branch that reads it.
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order))
     tagged = ranged.withColumn("_part", F.spark_partition_id())
     within = Window.partitionBy("_part").orderBy(*order)
     frame = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -53,7 +57,8 @@ def with_positions(
         F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_sum_{name}") for name, v in running.items()]
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a global window here is over at most n rows.
+    # One row per partition: a window without a partition key here spans at most
+    # as many rows as there are partitions.
     offsets = sizes.select(
         "_part",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import ledger
 from ledgerflow.plans.inputs import table
 from ledgerflow.plans.outputs import export_consolidated
-from ledgerflow.session import new_run_folder
+from ledgerflow.session import checkpointed, new_run_folder
 from ledgerflow.sources import archives, files, ledger_files, listings
 
 
@@ -54,7 +54,7 @@ def archive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discover_ledger_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest three usable quarterly archives; the status of every archive tried is written too."""
-    status = archives.archive_status(table(spark, tables_dir, "ledger_archives")).checkpoint()
+    status = checkpointed(archives.archive_status(table(spark, tables_dir, "ledger_archives")))
     kept, tried = listings.discover_ledger_archives(table(spark, tables_dir, "listing_pages"), status)
     out = new_run_folder(spark, "discover_ledger_archives")
     files.write_parquet(tried, posixpath.join(out, "archive_status"))
@@ -84,7 +84,7 @@ def consolidate_latest_archives(spark: SparkSession, tables_dir: str) -> DataFra
     pages = table(spark, tables_dir, "listing_pages")
     all_archives = table(spark, tables_dir, "ledger_archives")
     files.write_parquet(listings.locate_registry_file(pages), posixpath.join(out, "registry_link"))
-    status = archives.archive_status(all_archives).checkpoint()
+    status = checkpointed(archives.archive_status(all_archives))
     files.write_parquet(status, posixpath.join(out, "archive_status"))
     kept, _ = listings.discover_ledger_archives(pages, status)
     chosen = all_archives.join(F.broadcast(kept.select(F.col("link").alias("url"))), "url", "left_semi")

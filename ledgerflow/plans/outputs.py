@@ -18,7 +18,7 @@ from ledgerflow.functions import sql_rules as _sql
 from ledgerflow.operators import ledger, registry, summary, warehouse
 from ledgerflow.plans import inputs
 from ledgerflow.schemas import CONSOLIDATED, DATE, ENTITIES, EXPENSE_FACTS, MONEY, STRING, SUMMARY, SUMMARY_TABLE, struct
-from ledgerflow.session import new_run_folder
+from ledgerflow.session import checkpointed, new_run_folder
 from ledgerflow.sources import files
 from ledgerflow.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def export_consolidated(consolidated: DataFrame, csv_path: str, gzip_path: str)
     ledgers are processed once for both exports and the result no longer depends on
     the raw inputs' lineage.
     """
-    stable = consolidated.select(*ledger.CONSOLIDATED_COLUMNS).checkpoint()
+    stable = checkpointed(consolidated.select(*ledger.CONSOLIDATED_COLUMNS))
     files.write_csv(stable, csv_path)
     files.write_gzip_csv(stable, gzip_path)
     return stable
@@ -68,7 +68,7 @@ def write_star_tables(
     rows are checkpointed once and feed both the facts and the summary.
     """
     paths = {t: posixpath.join(out_dir, t) for t in tables}
-    stable = consolidated.checkpoint()
+    stable = checkpointed(consolidated)
     if "entities" in paths:
         files.write_parquet(entities.select(*ENTITIES.fieldNames()), paths["entities"])
     if "expenses" in paths:
@@ -94,7 +94,7 @@ def refresh_expense_warehouse(registry_rows: DataFrame, ledger_rows: DataFrame,
     spark = registry_rows.sparkSession
     entities = registry.current_operators(registry_rows)
     enriched = ledger.enrich_ledger_rows(ledger.typed_ledger_rows(ledger_rows), entities)
-    stable = ledger.consolidate(enriched).checkpoint()
+    stable = checkpointed(ledger.consolidate(enriched))
     paths = {t: posixpath.join(out_dir, t) for t in ("consolidated", "summary", "entities", "expenses")}
     files.write_parquet(stable.select(*ledger.CONSOLIDATED_COLUMNS), paths["consolidated"])
     files.write_parquet(summary.expense_summary(stable).withColumn("loaded_at", F.current_timestamp()), paths["summary"])
@@ -149,7 +149,7 @@ def upsert_dimension(entities: DataFrame, dimension_path: str) -> DataFrame:
     """
     spark = entities.sparkSession
     current = spark.read.parquet(dimension_path)
-    merged = warehouse.upsert_entities(current, entities).checkpoint()
+    merged = checkpointed(warehouse.upsert_entities(current, entities))
     files.write_parquet(merged, dimension_path)
     return spark.read.parquet(dimension_path)
 
@@ -162,7 +162,7 @@ def append_typed_csv(spark: SparkSession, csv_path: str, table_path: str) -> Dat
     appended. New ids start above the table's current maximum.
     """
     schema = struct(registro_ans=STRING, data_evento=DATE, valor=MONEY, descricao_conta=STRING)
-    loaded = files.load_typed_csv(spark, csv_path, schema).checkpoint()
+    loaded = checkpointed(files.load_typed_csv(spark, csv_path, schema))
     try:
         start = spark.read.parquet(table_path).agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
     except Exception:

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import reports, summary
 from ledgerflow.plans import inputs
 from ledgerflow.plans.outputs import write_summary_csv
-from ledgerflow.session import new_run_folder
+from ledgerflow.session import checkpointed, new_run_folder
 from ledgerflow.sources import files
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expense summary, checkpointed: it is small (one row per name and state) and
     report jobs read it more than once, so the ledgers are processed once."""
-    return summary.expense_summary(inputs.consolidated(spark, tables_dir)).checkpoint()
+    return checkpointed(summary.expense_summary(inputs.consolidated(spark, tables_dir)))
 
 
 def stored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

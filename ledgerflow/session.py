@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for; a cluster's own values win where already set.
 RECOMMENDED_CONF = {
@@ -31,16 +32,33 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs write their tables and streaming checkpoints below it, so every executor can
-    reach them and they outlive a lost executor. Raises when the setting is absent.
+    reach them and they outlive a lost executor. The setting is also made the context's
+    checkpoint folder, so ``DataFrame.checkpoint()`` writes there. A local-mode session
+    without the setting gets a fresh temporary folder (all tasks share the one machine);
+    on a cluster the setting is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return base
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if base:
+        return base
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    else:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    return sc.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the shared checkpoint folder (eagerly), with its lineage cut.
+
+    Used where one result feeds several writes or actions, so the upstream work runs
+    once and a lost executor never forces a recompute from the raw inputs.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.schemas import BOOL, INT, LEDGER_FIELDS, LONG, STRING, TIMESTAMP, struct
 from ledgerflow.sources.delimited import parse_groups, read_headers, union_groups
+from ledgerflow.session import checkpointed
 
 STATUS_SCHEMA = struct(url=STRING, fetched_at=TIMESTAMP, readable=BOOL, csv_members=INT, member=STRING, member_bytes=LONG)
 LINES_SCHEMA = struct(url=STRING, fetched_at=TIMESTAMP, member=STRING, line_no=LONG, line=STRING)
@@ -74,9 +75,12 @@ def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _spread(archives: DataFrame) -> DataFrame:
-    """One archive per task where possible: hash-spread the archive rows by key."""
-    n = max(1, int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return archives.repartition(n, "url", "fetched_at")
+    """Spread archives over tasks by key, so archives unzip in parallel.
+
+    No fixed partition count: adaptive execution packs small archives together and
+    leaves a large archive a task of its own.
+    """
+    return archives.repartition("url", "fetched_at")
 
 
 def unique_fetches(archives: DataFrame) -> DataFrame:
@@ -167,13 +171,13 @@ def ingest_ledger_archives(archives: DataFrame) -> DataFrame:
     the archives are unzipped once and lineage stops there; unreadable archives and
     archives without a CSV contribute no rows.
     """
-    lines = member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line").checkpoint()
+    lines = checkpointed(member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line"))
     return parse_member_lines(lines)
 
 
 def ingest_with_members(archives: DataFrame) -> DataFrame:
     """Like :func:`ingest_ledger_archives`, also carrying the chosen member's name."""
-    lines = member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line").checkpoint()
+    lines = checkpointed(member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line"))
     members = lines.select("url", "member").distinct()
     return parse_member_lines(lines).join(F.broadcast(members), "url")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.sources.tables import stream_source
 from ledgerflow.schemas import LEDGER_ARCHIVES, LEDGER_FIELDS
 from ledgerflow.sources import archives
+from ledgerflow.session import checkpointed
 
 
 def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def ingest_batch(batch: DataFrame, lines_path: str, status_path: str) -> None:
     newest = fetches.withColumn(
         "_r", F.row_number().over(Window.partitionBy("url").orderBy(F.col("fetched_at").desc()))
     ).filter("_r = 1").drop("_r")
-    lines = archives.member_lines(newest).select("url", "member", "line_no", "line").checkpoint()
+    lines = checkpointed(archives.member_lines(newest).select("url", "member", "line_no", "line"))
     parsed = archives.parse_member_lines(lines)
     # A url whose latest fetch yields no rows must still lose its earlier rows: it gets
     # one marker row (null line_no) so its partition is rewritten; readers skip markers.
