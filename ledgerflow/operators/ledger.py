@@ -100,10 +100,11 @@ def consolidate(enriched: DataFrame) -> DataFrame:
 
     Drops rows named 'DESCONHECIDO' (every unmatched row and any operator really so
     named; a null name survives) and rows with amount <= 0. Repeated ledger lines stay
-    repeated. ``description`` is kept for the fact table and pruned elsewhere.
+    repeated. ``description`` and ``account`` are kept for the fact table and account
+    reports and pruned elsewhere.
     """
     return keep_positive(drop_unknown_entities(enriched)).select(
-        "tax_id", "name", "entity_id", "segment", "state", "amount", "tax_id_valid", "period", "description"
+        "tax_id", "name", "entity_id", "segment", "state", "amount", "tax_id_valid", "period", "description", "account"
     )
 
 

@@ -122,6 +122,32 @@ def registry_quality_report(registry_rows: DataFrame) -> DataFrame:
     )
 
 
+
+# Registry attributes compared between consecutive versions of an operator's row.
+TRACKED_FIELDS = ("cnpj", "razao_social", "nome_fantasia", "modalidade", "cidade", "uf", "cep", "data_registro_ans")
+
+
+def registry_field_changes(registry_rows: DataFrame, fields: tuple[str, ...] = TRACKED_FIELDS) -> DataFrame:
+    """For every registry row after an operator's first, which attributes changed.
+
+    One row per version >= 2 of a non-blank key: entity_id, row_seq, version, the
+    previous row_seq, and ``changed``, the attributes (in column order) whose value
+    differs from the previous version, nulls compared as values. Repeated rows give an
+    empty list. The window is partitioned by operator key.
+    """
+    keyed = keyed_registry(registry_rows)
+    w = Window.partitionBy("entity_id").orderBy("row_seq")
+    flags = [F.when(~F.col(f).eqNullSafe(F.lag(f).over(w)), F.lit(f)) for f in fields]
+    versions = keyed.select(
+        "entity_id",
+        "row_seq",
+        F.row_number().over(w).alias("version"),
+        F.lag("row_seq").over(w).alias("previous_row_seq"),
+        F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("changed"),
+    )
+    return versions.filter(F.col("version") >= 2)
+
+
 # ---- Reference SQL (DuckDB, over the input tables as views), one per registry query.
 
 CURRENT_OPERATORS_SQL = "WITH " + _sql.current_operators_cte() + "\nSELECT * FROM ops"
@@ -152,3 +178,12 @@ SELECT (SELECT count(*) FROM k) AS rows,
        (SELECT count(*) FROM ops WHERE NOT tax_id_valid) AS invalid_tax_ids,
        (SELECT count(*) FROM ops WHERE name IS NULL) AS null_names,
        (SELECT count(*) FROM ops WHERE state IS NULL) AS null_states"""
+
+REGISTRY_FIELD_CHANGES_SQL = f"""
+WITH k AS (SELECT *, {_sql.strip_sql('registro_ans')} AS entity_id FROM registry_rows),
+v AS (SELECT entity_id, row_seq,
+             CAST(row_number() OVER (PARTITION BY entity_id ORDER BY row_seq) AS INTEGER) AS version,
+             lag(row_seq) OVER (PARTITION BY entity_id ORDER BY row_seq) AS previous_row_seq,
+             list_filter([{", ".join(f"CASE WHEN {f} IS DISTINCT FROM lag({f}) OVER (PARTITION BY entity_id ORDER BY row_seq) THEN '{f}' END" for f in TRACKED_FIELDS)}], lambda x: x IS NOT NULL) AS changed
+      FROM k WHERE entity_id IS NOT NULL AND entity_id <> '')
+SELECT * FROM v WHERE version >= 2"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import div_round_half_away
+from ledgerflow.functions import div_round_half_away, pct_change_round_half_away, strip_ws
 from ledgerflow.operators.ranking import with_positions
 from ledgerflow.functions import sql_rules as _sql
 
@@ -111,6 +111,55 @@ def invalid_tax_id_exposure(consolidated: DataFrame) -> DataFrame:
     )
 
 
+
+def operator_quarter_changes(consolidated: DataFrame) -> DataFrame:
+    """Quarter-over-quarter change of each operator's consolidated expenses.
+
+    Per (entity_id, period): the quarter total, the operator's previous quarter with
+    rows and its total, the difference and the percent change (rounded half away from
+    zero; null without a previous quarter or when the previous total is not positive).
+    Totals are reduced per operator and quarter before the window, which is partitioned
+    by operator and so holds at most one row per quarter.
+    """
+    per_quarter = (
+        consolidated.filter(F.col("period").isNotNull())
+        .groupBy("entity_id", "period")
+        .agg(F.sum("amount").cast(MONEY).alias("total"), F.max("name").alias("name"))
+    )
+    w = Window.partitionBy("entity_id").orderBy("period")
+    prev_total = F.lag("total").over(w)
+    return per_quarter.select(
+        "entity_id",
+        "name",
+        "period",
+        "total",
+        F.lag("period").over(w).alias("previous_period"),
+        prev_total.alias("previous_total"),
+        (F.col("total") - prev_total).cast(MONEY).alias("change"),
+        F.when(prev_total > 0, pct_change_round_half_away(prev_total, F.col("total"))).cast(MONEY).alias("change_pct"),
+    )
+
+
+def account_class_totals(consolidated: DataFrame) -> DataFrame:
+    """Consolidated expenses per quarter and account class (first digit of the account code).
+
+    Consolidation keeps every positive balance whatever its account (1/2 balance sheet,
+    3 revenue, 4 expenses), so this shows how much of the consolidated total is real
+    expense. A missing or blank account is its own (null) class.
+    """
+    code = strip_ws("account")
+    account_class = F.when(code != "", F.substring(code, 1, 1))
+    return (
+        consolidated.withColumn("account_class", account_class)
+        .groupBy("period", "account_class")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("entity_id").alias("entities"),
+            F.sum("amount").cast(MONEY).alias("total"),
+        )
+    )
+
+
 # ---- Reference SQL (DuckDB, over the input tables as views), one per summary query.
 
 EXPENSE_SUMMARY_SQL = _sql.ledger_ctes("summary") + "\nSELECT name, state, total, mean, stddev, position FROM summary"
@@ -134,3 +183,18 @@ SELECT state, rank, entity_id, name, total FROM r WHERE rank <= 5"""
 INVALID_TAX_ID_EXPOSURE_SQL = _sql.ledger_ctes("consolidated") + """
 SELECT entity_id, max(tax_id) AS tax_id, max(name) AS name, count(*) AS rows, CAST(sum(amount) AS DECIMAL(20,2)) AS total
 FROM consolidated WHERE NOT tax_id_valid GROUP BY entity_id"""
+
+OPERATOR_QUARTER_CHANGES_SQL = _sql.ledger_ctes("consolidated") + f""",
+q AS (SELECT entity_id, period, CAST(sum(amount) AS DECIMAL(20,2)) AS total, max(name) AS name
+      FROM consolidated WHERE period IS NOT NULL GROUP BY entity_id, period),
+l AS (SELECT *, lag(period) OVER (PARTITION BY entity_id ORDER BY period) AS previous_period,
+             lag(total) OVER (PARTITION BY entity_id ORDER BY period) AS previous_total FROM q)
+SELECT entity_id, name, period, total, previous_period, previous_total,
+       CAST(total - previous_total AS DECIMAL(20,2)) AS change,
+       CASE WHEN previous_total > 0 THEN {_sql.pct_change_sql('previous_total', 'total')} END AS change_pct
+FROM l"""
+
+ACCOUNT_CLASS_TOTALS_SQL = _sql.ledger_ctes("consolidated") + f"""
+SELECT period, CASE WHEN {_sql.strip_sql('account')} <> '' THEN substr({_sql.strip_sql('account')}, 1, 1) END AS account_class,
+       count(*) AS rows, count(DISTINCT entity_id) AS entities, CAST(sum(amount) AS DECIMAL(20,2)) AS total
+FROM consolidated GROUP BY 1, 2"""

@@ -112,3 +112,18 @@ def quarterly_expense_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def invalid_tax_id_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidated expenses of operators with an invalid tax ID."""
     return summary.invalid_tax_id_exposure(inputs.consolidated(spark, tables_dir))
+
+
+def operator_quarter_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter-over-quarter change of each operator's consolidated expenses."""
+    return summary.operator_quarter_changes(inputs.consolidated(spark, tables_dir))
+
+
+def account_class_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidated expenses per quarter and account class."""
+    return summary.account_class_totals(inputs.consolidated(spark, tables_dir))
+
+
+def registry_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attributes changed between consecutive registry versions of each operator."""
+    return registry.registry_field_changes(table(spark, tables_dir, "registry_rows"))
