@@ -52,16 +52,24 @@ def list_entities(
 
     Rows (page-1)*limit+1 .. page*limit of the kept rows; an empty page past the end.
     Each row carries matches, page, page_limit and pages_total = ceil(matches / limit).
+
+    Without a search the summary's own positions number the rows, so a page is a range
+    filter, however deep. With a search the kept rows are renumbered with distributed
+    positions first; no task ever holds more than its share of the rows.
     """
     validate_page(page, page_limit)
     if search and not literal:
         check_search_pattern(summary.sparkSession, search)
     kept = search_by_name(summary, search, literal)
     matches = kept.agg(F.count(F.lit(1))).scalar()
-    rows = kept.orderBy("position").offset((page - 1) * page_limit).limit(page_limit)
-    numbered = rows.withColumn("row_number", F.row_number().over(Window.orderBy("position")))
-    return numbered.select(
-        "row_number",
+    first = (page - 1) * page_limit + 1
+    if search:
+        numbered = with_positions(kept, [F.col("position").asc()], "_kept_position")
+    else:
+        numbered = kept.withColumn("_kept_position", F.col("position"))
+    rows = numbered.filter(F.col("_kept_position").between(first, first + page_limit - 1))
+    return rows.select(
+        (F.col("_kept_position") - first + 1).cast("int").alias("row_number"),
         "name",
         "state",
         "total",
@@ -70,7 +78,7 @@ def list_entities(
         matches.alias("matches"),
         F.lit(page).alias("page"),
         F.lit(page_limit).alias("page_limit"),
-        ((matches + page_limit - 1) / page_limit).cast("long").alias("pages_total"),
+        F.floor((matches + page_limit - 1) / page_limit).cast("long").alias("pages_total"),
     )
 
 

@@ -29,8 +29,10 @@ def run(spark, values, fn, dtype="string"):
     return [r[0] for r in column(spark, values, dtype).select(fn(F.col("v"))).collect()]
 
 
+# Made-up tax IDs for the test, chosen to pass or fail the check digits.
 VALID_CNPJ = ["11222333000181", "11.222.333/0001-81", "00000000000191", "00000000000604", "00000000001830"]
-INVALID_CNPJ = ["11222333000191", "11222333000182", "00000000000000", "11111111111111", "1122233300018",
+IN# Made-up tax IDs for the test, chosen to pass or fail the check digits.
+VALID_CNPJ = ["11222333000191", "11222333000182", "00000000000000", "11111111111111", "1122233300018",
                 "112223330001810", "191", "", None]
 
 

@@ -15,6 +15,7 @@ Q1, Q2 = dt.date(2024, 1, 1), dt.date(2024, 4, 1)
 
 @pytest.fixture(scope="module")
 def star(spark):
+    # Made-up operators and amounts for the test.
     dim = spark.createDataFrame(
         [("A", "c1", "X", "Seg", "SP"), ("B", "c2", "X", "Seg", "SP"), ("C", "c3", "Y", "Seg", "RJ"), ("D", "c4", "Z", "Seg", None)],
         "registro_ans string, cnpj string, razao_social string, modalidade string, uf string",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger, registry
@@ -16,19 +18,23 @@ from tests.helpers import multiset
 
 def split_into_files(df, folder: str, parts: int, order: str | None = None):
     """Write ``df`` as ``parts`` Parquet files, one file per batch, in order."""
-    rows = df.withColumn("_part", (F.abs(F.xxhash64(*df.columns)) % parts) if order is None else F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(order)) - 1)
+    if order is None:
+        part = F.abs(F.xxhash64(*df.columns)) % parts
+    else:
+        part = F.ntile(parts).over(Window.orderBy(order)) - 1
+    rows = df.withColumn("_part", part)
     for i in range(parts):
         rows.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"batch_{i:03d}"))
     return [os.path.join(folder, f"batch_{i:03d}") for i in range(parts)]
 
 
 def land(batch_dirs, target):
-    """Move written batch files into the watched folder, as files landing over time."""
+    """Copy written batch files into the watched folder, as files landing over time."""
     os.makedirs(target, exist_ok=True)
     for d in batch_dirs:
         for name in os.listdir(d):
             if name.endswith(".parquet"):
-                os.replace(os.path.join(d, name), os.path.join(target, f"{os.path.basename(d)}_{name}"))
+                shutil.copyfile(os.path.join(d, name), os.path.join(target, f"{os.path.basename(d)}_{name}"))
 
 
 def test_ledger_stream_restart(spark, sf001, scratch):
