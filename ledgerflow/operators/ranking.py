@@ -31,42 +31,61 @@ def with_positions(
     order: list[Column],
     position_col: str = "position",
     running: dict[str, Column] | None = None,
+    partition_by: list[str] | None = None,
+    group_size_col: str | None = None,
 ) -> DataFrame:
     """Add 1-based positions in a total ``order``, and optional running sums, distributed.
 
     ``order`` must be a total order (break ties on keys) for the positions to be
     deterministic. ``running`` maps an output column to a numeric column whose sum
-    over all rows up to and including this one is wanted.
+    over all rows up to and including this one is wanted. With ``partition_by``,
+    positions (and sums) restart for every group, and ``group_size_col`` can add each
+    group's row count.
 
-    The rows are range-partitioned on ``order`` (adaptive execution may coalesce the
-    ranges), sorted within each partition and checkpointed, so partition i holds the
-    i-th range for every later read. Each partition then numbers its own rows, and a
-    per-partition table of row counts and sums (one row per partition) supplies the
-    offsets through a broadcast join.
+    The rows are range-partitioned on the group keys and ``order`` (adaptive execution
+    may coalesce the ranges), sorted within each partition and checkpointed, so
+    partition i holds the i-th range for every later read. A large group simply spans
+    several partitions. Each partition numbers its own rows per group, and a table of
+    row counts and sums per (group, partition) supplies the offsets by a join. Without
+    groups that table has one row per partition and is broadcast.
     """
+    keys = list(partition_by or [])
     running = running or {}
-    ranged = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    full_order = [F.col(k).asc() for k in keys] + list(order)
+    ranged = checkpointed(df.repartitionByRange(*full_order).sortWithinPartitions(*full_order))
     tagged = ranged.withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy(*order)
+    within = Window.partitionBy("_part", *keys).orderBy(*order)
     frame = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumn("_local", F.row_number().over(within))
     for name, value in running.items():
         local = local.withColumn(f"_run_{name}", F.sum(value).over(frame))
 
-    sizes = tagged.groupBy("_part").agg(
+    sizes = tagged.groupBy("_part", *keys).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_sum_{name}") for name, v in running.items()]
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a window without a partition key here spans at most
-    # as many rows as there are partitions.
+    # Per group, one row per partition the group spans: small even for a huge group.
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("_n").over(Window.partitionBy(*keys)).alias("_group_size")] if group_size_col else []
     offsets = sizes.select(
-        "_part",
+        *[F.col(k).alias(f"_key_{k}") for k in keys],
+        F.col("_part").alias("_opart"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         *[F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in running],
+        *extra,
     )
-    out = local.join(F.broadcast(offsets), "_part")
+    cond = F.col("_part") == F.col("_opart")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    out = local.join(F.broadcast(offsets) if not keys else offsets, cond)
     out = out.withColumn(position_col, (F.col("_offset") + F.col("_local")).cast("int"))
     for name in running:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_run_{name}"))
-    helper = ["_part", "_local", "_offset"] + [f"_run_{n}" for n in running] + [f"_off_{n}" for n in running]
-    return out.drop(*helper)
+    if group_size_col:
+        out = out.withColumn(group_size_col, F.col("_group_size").cast("int"))
+    helper = (
+        ["_part", "_opart", "_local", "_offset", "_group_size"]
+        + [f"_key_{k}" for k in keys]
+        + [f"_run_{n}" for n in running]
+        + [f"_off_{n}" for n in running]
+    )
+    return out.drop(*[h for h in helper if h in out.columns])

@@ -7,10 +7,11 @@ collect the registry to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import is_valid_cnpj, strip_ws
+from ledgerflow.operators.ranking import with_positions
 from ledgerflow.functions import sql_rules as _sql
 
 # Attributes of a registry row, as (registry column, entity column).
@@ -60,17 +61,14 @@ def validate_registry_tax_ids(registry_rows: DataFrame) -> DataFrame:
 def registry_history(registry_rows: DataFrame) -> DataFrame:
     """Versions of each operator's registry rows in file order, marking the current one.
 
-    The window is partitioned by operator key, so each task holds the few versions of
-    a handful of operators.
+    Versions are numbered with distributed per-key positions, so an operator with a
+    very large number of versions spreads over several tasks instead of one.
     """
-    keyed = keyed_registry(registry_rows)
-    by_key = Window.partitionBy("entity_id")
-    return keyed.select(
-        "row_seq",
-        "entity_id",
-        F.row_number().over(by_key.orderBy("row_seq")).alias("version"),
-        F.count(F.lit(1)).over(by_key).cast("int").alias("versions"),
-    ).withColumn("is_current", F.col("version") == F.col("versions"))
+    keyed = keyed_registry(registry_rows).select("row_seq", "entity_id")
+    ranked = with_positions(keyed, [F.col("row_seq").asc()], "version", partition_by=["entity_id"], group_size_col="versions")
+    return ranked.select(
+        "row_seq", "entity_id", "version", "versions", (F.col("version") == F.col("versions")).alias("is_current")
+    )
 
 
 def namesake_groups(entities: DataFrame) -> DataFrame:
@@ -133,20 +131,26 @@ def registry_field_changes(registry_rows: DataFrame, fields: tuple[str, ...] = T
     One row per version >= 2 of a non-blank key: entity_id, row_seq, version, the
     previous row_seq, and ``changed``, the attributes (in column order) whose value
     differs from the previous version, nulls compared as values. Repeated rows give an
-    empty list. The window is partitioned by operator key.
+    empty list. Each version meets its predecessor through an equi-join on
+    (entity_id, version), which spreads even a very large operator over many tasks.
     """
-    keyed = keyed_registry(registry_rows)
-    w = Window.partitionBy("entity_id").orderBy("row_seq")
-    flags = [F.when(~F.col(f).eqNullSafe(F.lag(f).over(w)), F.lit(f)) for f in fields]
-    versions = keyed.select(
+    keyed = keyed_registry(registry_rows).select("entity_id", "row_seq", *fields)
+    versions = with_positions(keyed, [F.col("row_seq").asc()], "version", partition_by=["entity_id"])
+    previous = versions.select(
+        "entity_id",
+        (F.col("version") + 1).alias("version"),
+        F.col("row_seq").alias("previous_row_seq"),
+        *[F.col(f).alias(f"_prev_{f}") for f in fields],
+    )
+    paired = versions.filter(F.col("version") >= 2).join(previous, ["entity_id", "version"])
+    flags = [F.when(~F.col(f).eqNullSafe(F.col(f"_prev_{f}")), F.lit(f)) for f in fields]
+    return paired.select(
         "entity_id",
         "row_seq",
-        F.row_number().over(w).alias("version"),
-        F.lag("row_seq").over(w).alias("previous_row_seq"),
+        "version",
+        "previous_row_seq",
         F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("changed"),
     )
-    return versions.filter(F.col("version") >= 2)
-
 
 # ---- Reference SQL (DuckDB, over the input tables as views), one per registry query.
 

@@ -84,19 +84,28 @@ def _spread(archives: DataFrame) -> DataFrame:
 
 
 def unique_fetches(archives: DataFrame) -> DataFrame:
-    """One row per (url, fetched_at); rows equal in both are copies of the same fetch."""
-    return archives.dropDuplicates(["url", "fetched_at"])
+    """One row per (url, fetched_at), spread over tasks by that key.
+
+    Rows equal in both are copies of the same fetch. The copies are dropped after the
+    spread, on rows already clustered by the key, so the archive bytes cross the
+    network once.
+    """
+    return _spread(archives).dropDuplicates(["url", "fetched_at"])
 
 
 def latest_fetches(archives: DataFrame) -> DataFrame:
-    """The latest fetch of each url."""
+    """The latest fetch of each url, one row each, spread over tasks.
+
+    The newest fetch time per url is found from the key columns alone; the archive
+    rows are then filtered by a semi join against that small table.
+    """
     newest = archives.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    return unique_fetches(archives).join(newest, ["url", "fetched_at"], "left_semi")
+    return unique_fetches(archives.join(newest, ["url", "fetched_at"], "left_semi"))
 
 
 def archive_status(archives: DataFrame) -> DataFrame:
     """Per fetch: readable, number of CSV members, the chosen member and its size."""
-    fetches = _spread(unique_fetches(archives).select("url", "fetched_at", "content"))
+    fetches = unique_fetches(archives.select("url", "fetched_at", "content"))
     return fetches.mapInPandas(_status_batches, STATUS_SCHEMA)
 
 
@@ -132,10 +141,13 @@ def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(buf, columns=cols)
 
 
-def member_lines(archives: DataFrame) -> DataFrame:
-    """Text lines of each archive's chosen CSV member (Latin-1), numbered from 1 (the header)."""
-    fetches = _spread(archives.select("url", "fetched_at", "content"))
-    return fetches.mapInPandas(_line_batches, LINES_SCHEMA)
+def member_lines(fetches: DataFrame) -> DataFrame:
+    """Text lines of each archive's chosen CSV member (Latin-1), numbered from 1 (the header).
+
+    ``fetches`` should be spread by key (see :func:`latest_fetches`) so archives unzip in
+    parallel, one archive per task where sizes call for it.
+    """
+    return fetches.select("url", "fetched_at", "content").mapInPandas(_line_batches, LINES_SCHEMA)
 
 
 INGESTED_SCHEMA = T.StructType(

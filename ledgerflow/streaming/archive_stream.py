@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.tables import stream_source
@@ -33,17 +33,14 @@ def ingest_batch(batch: DataFrame, lines_path: str, status_path: str) -> None:
     partitioned by key with dynamic partition overwrite: a url fetched again replaces
     exactly its own partition, and a replayed batch rewrites the same partitions.
     """
-    fetches = archives.unique_fetches(batch)
-    status = archives.archive_status(fetches).withColumn(
+    status = archives.archive_status(batch).withColumn(
         "fetch_key", F.sha2(F.concat_ws("|", "url", F.col("fetched_at").cast("string")), 256)
     )
     (
         status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("fetch_key").parquet(status_path)
     )
-    newest = fetches.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("url").orderBy(F.col("fetched_at").desc()))
-    ).filter("_r = 1").drop("_r")
+    newest = archives.latest_fetches(batch)
     lines = checkpointed(archives.member_lines(newest).select("url", "member", "line_no", "line"))
     parsed = archives.parse_member_lines(lines)
     # A url whose latest fetch yields no rows must still lose its earlier rows: it gets
