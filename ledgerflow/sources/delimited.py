@@ -25,7 +25,9 @@ from pyspark.sql import types as T
 from ledgerflow.functions.text import NULL_TOKENS, null_if_token
 
 # A quoted field, doubled quotes inside; removing these leaves only structural separators.
-QUOTED_FIELD = r'"(?:[^"]+|"")*"'
+# Possessive quantifiers keep the match linear even for a long field whose closing quote
+# is missing.
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
 def split_header(line: str, sep: str = ";", quote: str = '"') -> list[str]:

@@ -13,6 +13,10 @@ from ledgerflow.sources import archives
 from ledgerflow.session import checkpointed
 
 
+# Files taken per micro-batch: bounds a batch's size while files keep landing.
+FILES_PER_TRIGGER = 1000
+
+
 def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive rows (url, fetched_at, content) as a stream of Parquet files."""
     folder, options = stream_source(path)
@@ -71,7 +75,7 @@ def run_archive_ingest(archive_stream: DataFrame, out_dir: str, available_now: b
 
 def stream_archive_ingest_from(spark: SparkSession, archives_path: str, out_dir: str) -> DataFrame:
     """Run the archive ingest stream to completion; return the ingested rows."""
-    query = run_archive_ingest(read_archive_stream(spark, archives_path, 1), out_dir)
+    query = run_archive_ingest(read_archive_stream(spark, archives_path, FILES_PER_TRIGGER), out_dir)
     query.awaitTermination()
     lines_path = posixpath.join(out_dir, "lines")
     try:

@@ -14,6 +14,10 @@ from ledgerflow.schemas import LEDGER_ROWS
 from ledgerflow.sources.tables import read_table, table_path
 
 
+# Files taken per micro-batch: bounds a batch's size while files keep landing.
+FILES_PER_TRIGGER = 1000
+
+
 def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ledger rows as a stream of Parquet files (declared schema; files picked up as they land)."""
     folder, options = stream_source(path)
@@ -91,7 +95,7 @@ def stream_ledger_ingest_from(spark: SparkSession, ledger_path: str, registry_ro
     """Run the ledger ingest stream to completion over ``ledger_path``; return the sink's rows."""
     sink = posixpath.join(out_dir, "consolidated")
     query = run_ledger_ingest(
-        read_ledger_stream(spark, ledger_path, 1), registry.current_operators(registry_rows), sink,
+        read_ledger_stream(spark, ledger_path, FILES_PER_TRIGGER), registry.current_operators(registry_rows), sink,
         posixpath.join(out_dir, "checkpoint"),
     )
     query.awaitTermination()
@@ -102,7 +106,7 @@ def stream_entity_quarter_totals_from(spark: SparkSession, ledger_path: str, reg
     """Run the running-totals stream to completion over ``ledger_path``; return the totals."""
     sink = posixpath.join(out_dir, "totals")
     query = run_entity_quarter_totals(
-        read_ledger_stream(spark, ledger_path, 1), registry.current_operators(registry_rows), sink,
+        read_ledger_stream(spark, ledger_path, FILES_PER_TRIGGER), registry.current_operators(registry_rows), sink,
         posixpath.join(out_dir, "checkpoint"),
     )
     query.awaitTermination()
