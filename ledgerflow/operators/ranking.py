@@ -53,15 +53,25 @@ def with_positions(
     running = running or {}
     full_order = [F.col(k).asc() for k in keys] + list(order)
     ranged = checkpointed(df.repartitionByRange(*full_order).sortWithinPartitions(*full_order))
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part", *keys).orderBy(*order)
-    frame = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = tagged.withColumn("_local", F.row_number().over(within))
-    for name, value in running.items():
-        local = local.withColumn(f"_run_{name}", F.sum(value).over(frame))
+    # Read straight from the checkpoint, each partition streams its rows in sorted
+    # order, so the increasing id minus the partition's base is the row's index within
+    # its partition. No shuffle is needed to number the rows.
+    part = F.spark_partition_id()
+    tagged = ranged.select(
+        "*",
+        part.alias("_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("_idx"),
+    )
+    local = tagged
+    if running:
+        frame = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for name, value in running.items():
+            local = local.withColumn(f"_run_{name}", F.sum(value).over(frame))
 
     sizes = tagged.groupBy("_part", *keys).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_sum_{name}") for name, v in running.items()]
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_idx").alias("_first"),
+        *[F.sum(v).alias(f"_sum_{name}") for name, v in running.items()],
     )
     # Per group, one row per partition the group spans: small even for a huge group.
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -69,6 +79,7 @@ def with_positions(
     offsets = sizes.select(
         *[F.col(k).alias(f"_key_{k}") for k in keys],
         F.col("_part").alias("_opart"),
+        F.col("_first"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         *[F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in running],
         *extra,
@@ -77,13 +88,13 @@ def with_positions(
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
     out = local.join(F.broadcast(offsets) if not keys else offsets, cond)
-    out = out.withColumn(position_col, (F.col("_offset") + F.col("_local")).cast("int"))
+    out = out.withColumn(position_col, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("int"))
     for name in running:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_run_{name}"))
     if group_size_col:
         out = out.withColumn(group_size_col, F.col("_group_size").cast("int"))
     helper = (
-        ["_part", "_opart", "_local", "_offset", "_group_size"]
+        ["_part", "_opart", "_idx", "_first", "_offset", "_group_size"]
         + [f"_key_{k}" for k in keys]
         + [f"_run_{n}" for n in running]
         + [f"_off_{n}" for n in running]
