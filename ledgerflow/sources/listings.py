@@ -20,11 +20,33 @@ SCRIPTS = r"(?is)<script\b[^>]*>.*?</script\s*>"
 ANCHOR_ATTRS = r"(?is)<a(\s[^>]*)?>"
 HREF = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 
-# Character entities decoded in an href, as (entity, character); '&amp;' goes last.
-ENTITIES = (("&quot;", '"'), ("&#34;", '"'), ("&apos;", "'"), ("&#39;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&"))
+# Named character entities decoded in an href, as (entity, character); '&amp;' goes last.
+ENTITIES = (("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&"))
+
+
+NUMERIC_REF = r"&#([0-9]{1,3}|[xX][0-9a-fA-F]{1,2});"
+
+
+def _decode_numeric_refs(c):
+    """Decode numeric character references below 256 (&#47;, &#x2F;); others stay as text.
+
+    The href is split around the references and the pieces are joined back with each
+    reference's character, all with native array functions.
+    """
+    pieces = F.split(c, NUMERIC_REF)
+    codes = F.regexp_extract_all(c, F.lit(NUMERIC_REF), 1)
+
+    def char_of(code):
+        value = F.when(code.startswith("x") | code.startswith("X"), F.conv(F.substring(code, 2, 2), 16, 10)).otherwise(code)
+        number = value.cast("int")
+        return F.when(number < 256, F.char(number)).otherwise(F.concat(F.lit("&#"), code, F.lit(";")))
+
+    chars = F.concat(F.transform(codes, char_of), F.array(F.lit("")))
+    return F.array_join(F.flatten(F.zip_with(pieces, chars, lambda p, ch: F.array(p, ch))), "")
 
 
 def _decode_entities(c):
+    c = _decode_numeric_refs(c)
     for entity, char in ENTITIES:
         c = F.replace(c, F.lit(entity), F.lit(char))
     return c
