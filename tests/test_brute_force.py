@@ -172,3 +172,55 @@ def test_registry_file_matches_csv_module(spark, sf001):
                 latest[key] = ((no, path), tuple(values.get(bound[t]) for t in ("CNPJ", "RAZAO", "MODALIDADE", "UF")))
     got = {r["entity_id"]: (r["tax_id"], r["name"], r["segment"], r["state"]) for r in downloads.load_registry_file(spark, sf001).collect()}
     assert got == {k: v[1] for k, v in latest.items()}
+
+
+def test_archive_status_matches_zipfile(spark, sf001):
+    expected = {}
+    for r in read_table(spark, sf001, "ledger_archives").collect():
+        try:
+            infos = zipfile.ZipFile(io.BytesIO(bytes(r["content"]))).infolist()
+        except zipfile.BadZipFile:
+            expected[(r["url"], r["fetched_at"])] = (False, 0, None, None)
+            continue
+        csvs = [i for i in infos if i.filename.lower().endswith(".csv")]
+        best = None
+        for i in csvs:
+            if best is None or i.file_size > best.file_size:
+                best = i
+        expected[(r["url"], r["fetched_at"])] = (True, len(csvs), best.filename if best else None, best.file_size if best else None)
+    got = {(r["url"], r["fetched_at"]): (r["readable"], r["csv_members"], r["member"], r["member_bytes"]) for r in downloads.archive_status(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_registry_link_matches_an_html_parser(spark, sf001):
+    pages = [(r["url"], r["status"], r["html"]) for r in read_table(spark, sf001, "listing_pages").collect()]
+    by_page: dict = {}
+    for url, _, link in python_links(pages, ".csv"):
+        by_page.setdefault(url, []).append(link)
+    expected = {
+        url: next((l for l in links if "relatorio" in l.lower() or "cadop" in l.lower()), links[0])
+        for url, links in by_page.items()
+    }
+    got = {r["page_url"]: r["link"] for r in downloads.locate_registry_file(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_latest_archives_consolidation_matches_recomputation(spark, sf001):
+    from ledgerflow.operators import ledger
+    from ledgerflow.schemas import LEDGER_ROWS
+    from ledgerflow.sources import ledger_files
+
+    kept = [r["link"] for r in downloads.discover_ledger_archives(spark, sf001).collect()]
+    arch = [(r["url"], r["fetched_at"], bytes(r["content"])) for r in read_table(spark, sf001, "ledger_archives").collect()]
+    members = {}
+    for url, fetched_at, content in arch:
+        if url in kept and (url not in members or fetched_at > members[url][0]):
+            z = zipfile.ZipFile(io.BytesIO(content))
+            best = max((i for i in z.infolist() if i.filename.lower().endswith(".csv")), key=lambda i: (i.file_size, -z.infolist().index(i)))
+            members[url] = (fetched_at, best.filename)
+    rows = [(members[r[0]][1], r[1], *r[2:]) for r in python_ingest([a for a in arch if a[0] in kept])]
+    ledger_rows = spark.createDataFrame(rows, LEDGER_ROWS)
+    entities = ledger_files.load_registry_file(read_table(spark, sf001, "source_lines"))
+    want = ledger.consolidate(ledger.enrich_ledger_rows(ledger.typed_ledger_rows(ledger_rows), entities)).select(*ledger.CONSOLIDATED_COLUMNS)
+    got = downloads.consolidate_latest_archives(spark, sf001)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())

@@ -69,3 +69,31 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     got = multiset(tuple(r) for r in df.collect())
     want = multiset(duckdb_rows(sql, sf001, df.columns))
     assert got == want
+
+
+def test_json_records_parse_back_to_the_summary(spark, sf001):
+    import json
+    from decimal import Decimal
+
+    records = report_jobs.export_json_records(spark, sf001).collect()
+    parsed = {r["position"]: json.loads(r["json"], parse_float=Decimal) for r in records}
+    assert all(list(v) == ["name", "state", "total", "mean", "stddev"] for v in parsed.values())
+    summary_rows = ledgers.expense_summary_rows(spark, sf001).collect()
+    assert {r["position"]: (r["name"], r["state"], r["total"], r["mean"], r["stddev"]) for r in summary_rows} == {
+        p: (v["name"], v["state"], Decimal(v["total"]), Decimal(v["mean"]), Decimal(v["stddev"])) for p, v in parsed.items()
+    }
+
+
+def test_approximate_state_counts_are_within_ten_percent(spark, sf001):
+    approx = {r["state"]: r for r in warehouse_jobs.approx_state_distribution(spark, sf001).collect()}
+    exact = {r["state"]: r for r in warehouse_jobs.state_segment_distribution(spark, sf001).groupBy("state").sum("total").collect()}
+    assert set(approx) == set(exact)
+    counts = duckdb_rows(
+        "SELECT o.uf AS state, count(DISTINCT e.registro_ans) AS n, CAST(sum(e.valor) AS DECIMAL(20,2)) AS total "
+        "FROM expense_entries e JOIN operators o ON e.registro_ans = o.registro_ans GROUP BY o.uf",
+        sf001,
+        ["state", "n", "total"],
+    )
+    for state, n, total in counts:
+        assert abs(approx[state]["entity_count"] - n) <= 0.1 * n
+        assert approx[state]["total"] == total
