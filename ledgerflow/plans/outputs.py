@@ -18,7 +18,7 @@ from ledgerflow.functions import sql_rules as _sql
 from ledgerflow.operators import ledger, registry, summary, warehouse
 from ledgerflow.plans import inputs
 from ledgerflow.schemas import CONSOLIDATED, DATE, ENTITIES, EXPENSE_FACTS, MONEY, STRING, SUMMARY, SUMMARY_TABLE, struct
-from ledgerflow.session import checkpointed, new_run_folder
+from ledgerflow.session import checkpointed, materialized, new_run_folder
 from ledgerflow.sources import files
 from ledgerflow.sources.tables import read_table
 
@@ -31,11 +31,11 @@ SUMMARY_ORDER = ["position"]
 def export_consolidated(consolidated: DataFrame, csv_path: str, gzip_path: str) -> DataFrame:
     """Write the consolidated rows as headed CSV and as a gzip export; return the rows.
 
-    The rows are checkpointed once (written to the shared checkpoint folder), so the
-    ledgers are processed once for both exports and the result no longer depends on
-    the raw inputs' lineage.
+    The rows are written once as a Parquet table in the shared folder, so the ledgers
+    are processed once for both exports and the result no longer depends on the raw
+    inputs' lineage.
     """
-    stable = checkpointed(consolidated.select(*ledger.CONSOLIDATED_COLUMNS))
+    stable = materialized(consolidated.select(*ledger.CONSOLIDATED_COLUMNS), "consolidated")
     files.write_csv(stable, csv_path)
     files.write_gzip_csv(stable, gzip_path)
     return stable
@@ -65,10 +65,10 @@ def write_star_tables(
     """Write the dimension, the fact table partitioned by period, and the summary with a load time.
 
     Returns the path of each table written (``tables`` picks which). The consolidated
-    rows are checkpointed once and feed both the facts and the summary.
+    rows are stored once (Parquet, shared folder) and feed both the facts and the summary.
     """
     paths = {t: posixpath.join(out_dir, t) for t in tables}
-    stable = checkpointed(consolidated)
+    stable = materialized(consolidated, "consolidated")
     if "entities" in paths:
         files.write_parquet(entities.select(*ENTITIES.fieldNames()), paths["entities"])
     if "expenses" in paths:
@@ -94,7 +94,7 @@ def refresh_expense_warehouse(registry_rows: DataFrame, ledger_rows: DataFrame,
     spark = registry_rows.sparkSession
     entities = registry.current_operators(registry_rows)
     enriched = ledger.enrich_ledger_rows(ledger.typed_ledger_rows(ledger_rows), entities)
-    stable = checkpointed(ledger.consolidate(enriched))
+    stable = materialized(ledger.consolidate(enriched), "consolidated")
     paths = {t: posixpath.join(out_dir, t) for t in ("consolidated", "summary", "entities", "expenses")}
     files.write_parquet(stable.select(*ledger.CONSOLIDATED_COLUMNS), paths["consolidated"])
     files.write_parquet(summary.expense_summary(stable).withColumn("loaded_at", F.current_timestamp()), paths["summary"])
@@ -162,7 +162,7 @@ def append_typed_csv(spark: SparkSession, csv_path: str, table_path: str) -> Dat
     appended. New ids start above the table's current maximum.
     """
     schema = struct(registro_ans=STRING, data_evento=DATE, valor=MONEY, descricao_conta=STRING)
-    loaded = checkpointed(files.load_typed_csv(spark, csv_path, schema))
+    loaded = materialized(files.load_typed_csv(spark, csv_path, schema), "typed_load")
     try:
         start = spark.read.parquet(table_path).agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
     except Exception:

@@ -64,3 +64,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return posixpath.join(shared_folder(spark), "ledgerflow", job, uuid.uuid4().hex)
+
+
+def materialized(df: DataFrame, label: str = "stage") -> DataFrame:
+    """``df`` written once as a Parquet table in a fresh shared folder, and read back.
+
+    For large intermediate results that feed several writes: the upstream work runs
+    once, lineage stops at the table, and the stored copy is compressed and columnar
+    (a checkpoint stores rows uncompressed). Use :func:`checkpointed` instead where the
+    partition layout itself must be kept.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.schemas import BOOL, INT, LEDGER_FIELDS, LONG, STRING, TIMESTAMP, struct
 from ledgerflow.sources.delimited import parse_groups, read_headers, union_groups
-from ledgerflow.session import checkpointed
+from ledgerflow.session import materialized
 
 STATUS_SCHEMA = struct(url=STRING, fetched_at=TIMESTAMP, readable=BOOL, csv_members=INT, member=STRING, member_bytes=LONG)
 LINES_SCHEMA = struct(url=STRING, fetched_at=TIMESTAMP, member=STRING, line_no=LONG, line=STRING)
@@ -179,17 +179,17 @@ def parse_member_lines(lines: DataFrame, file_col: str = "url") -> DataFrame:
 def ingest_ledger_archives(archives: DataFrame) -> DataFrame:
     """Raw ledger rows from the chosen CSV member of each url's latest fetch.
 
-    The extracted lines are checkpointed (written to the shared checkpoint folder) so
+    The extracted lines are written once as a Parquet table in the shared folder, so
     the archives are unzipped once and lineage stops there; unreadable archives and
     archives without a CSV contribute no rows.
     """
-    lines = checkpointed(member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line"))
+    lines = materialized(member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line"), "archive_lines")
     return parse_member_lines(lines)
 
 
 def ingest_with_members(archives: DataFrame) -> DataFrame:
     """Like :func:`ingest_ledger_archives`, also carrying the chosen member's name."""
-    lines = checkpointed(member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line"))
+    lines = materialized(member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line"), "archive_lines")
     members = lines.select("url", "member").distinct()
     return parse_member_lines(lines).join(F.broadcast(members), "url")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.sources.tables import stream_source
 from ledgerflow.schemas import LEDGER_ARCHIVES, LEDGER_FIELDS
 from ledgerflow.sources import archives
-from ledgerflow.session import checkpointed
+from ledgerflow.session import materialized
 
 
 # Files taken per micro-batch: bounds a batch's size while files keep landing.
@@ -45,7 +45,7 @@ def ingest_batch(batch: DataFrame, lines_path: str, status_path: str) -> None:
         .partitionBy("fetch_key").parquet(status_path)
     )
     newest = archives.latest_fetches(batch)
-    lines = checkpointed(archives.member_lines(newest).select("url", "member", "line_no", "line"))
+    lines = materialized(archives.member_lines(newest).select("url", "member", "line_no", "line"), "archive_lines")
     parsed = archives.parse_member_lines(lines)
     # A url whose latest fetch yields no rows must still lose its earlier rows: it gets
     # one marker row (null line_no) so its partition is rewritten; readers skip markers.
