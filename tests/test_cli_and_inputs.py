@@ -1,0 +1,25 @@
+"""The command line, and the input reader's spreading rule."""
+
+from __future__ import annotations
+
+import os
+
+from ledgerflow.__main__ import main
+from ledgerflow.sources.tables import spread_small_input
+
+
+def test_cli_writes_a_result(spark, sf001, scratch):
+    out = os.path.join(scratch, "top_growth")
+    main(["top_growth", "--tables", sf001, "--show", "0", "--output", out])
+    rows = spark.read.parquet(out).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5]
+
+
+def test_spreading_only_under_partitioned_inputs(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 10_000, numPartitions=cores * 2)
+    assert spread_small_input(many) is many
+    one = spark.range(0, 10_000, numPartitions=1)
+    spread = spread_small_input(one)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread.collect()) == list(range(10_000))
