@@ -11,11 +11,11 @@ import re
 
 import pytest
 
-from ledgerflow.plans import downloads, ledgers, outputs, reports, warehouse
+from ledgerflow.plans import downloads, ledgers, outputs, reports, steps, warehouse
 
 JOBS = [
     getattr(module, name)
-    for module in (warehouse, ledgers, outputs, reports, downloads)
+    for module in (warehouse, ledgers, outputs, reports, downloads, steps)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))

@@ -8,7 +8,7 @@ from ledgerflow.operators import analytics, ledger, registry, reports, summary,
 from ledgerflow.plans import ledgers, outputs
 from ledgerflow.plans import reports as report_jobs
 from ledgerflow.plans import warehouse as warehouse_jobs
-from ledgerflow.plans import streams
+from ledgerflow.plans import steps, streams
 from ledgerflow.streaming import ledger_stream
 from tests.helpers import duckdb_rows, multiset
 
@@ -60,6 +60,19 @@ CASES = [
     (ledgers.operator_quarter_changes, summary.OPERATOR_QUARTER_CHANGES_SQL),
     (ledgers.account_class_totals, summary.ACCOUNT_CLASS_TOTALS_SQL),
     (ledgers.registry_field_changes, registry.REGISTRY_FIELD_CHANGES_SQL),
+    (steps.drop_unknown_entities, steps.DROP_UNKNOWN_ENTITIES_SQL),
+    (steps.keep_positive, steps.KEEP_POSITIVE_SQL),
+    (steps.flag_above_threshold, steps.FLAG_ABOVE_THRESHOLD_SQL),
+    (steps.rows_at_period_bounds, steps.ROWS_AT_PERIOD_BOUNDS_SQL),
+    (steps.group_stats, steps.GROUP_STATS_SQL),
+    (steps.grand_total, steps.GRAND_TOTAL_SQL),
+    (steps.total_by_state, steps.TOTAL_BY_STATE_SQL),
+    (steps.page_metadata, steps.PAGE_METADATA_SQL),
+    (steps.period_bounds, steps.PERIOD_BOUNDS_SQL),
+    (steps.distinct_entities_by_state, steps.DISTINCT_ENTITIES_BY_STATE_SQL),
+    (steps.parse_localized_amount, steps.PARSE_LOCALIZED_AMOUNT_SQL),
+    (steps.trim_keys, steps.TRIM_KEYS_SQL),
+    (steps.file_periods, steps.FILE_PERIODS_SQL),
 ]
 
 
