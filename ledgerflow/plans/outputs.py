@@ -50,9 +50,9 @@ def write_summary_csv(summary_df: DataFrame, path: str) -> DataFrame:
 def fact_rows(consolidated: DataFrame) -> DataFrame:
     """Fact rows for the star schema: a unique 64-bit id plus entity, period, amount, description.
 
-    ``monotonically_increasing_id`` is unique across the table (gaps allowed). The input
-    should be materialized (checkpointed or written) so a retried task sees the same
-    rows in the same order and reassigns the same ids.
+    ``monotonically_increasing_id`` is unique across the table (gaps allowed): each id
+    carries its partition index, and a retried partition recomputes and rewrites all of
+    its rows, so ids stay unique whichever attempt commits.
     """
     return consolidated.select(
         F.monotonically_increasing_id().alias("id"), "entity_id", "period", "amount", "description"
@@ -68,7 +68,8 @@ def write_star_tables(
     rows are stored once (Parquet, shared folder) and feed both the facts and the summary.
     """
     paths = {t: posixpath.join(out_dir, t) for t in tables}
-    stable = materialized(consolidated, "consolidated")
+    # Stored once only when two tables read the rows; the facts alone read them once.
+    stable = materialized(consolidated, "consolidated") if {"expenses", "summary"} <= set(paths) else consolidated
     if "entities" in paths:
         files.write_parquet(entities.select(*ENTITIES.fieldNames()), paths["entities"])
     if "expenses" in paths:
