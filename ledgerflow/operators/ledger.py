@@ -131,9 +131,7 @@ def rejected_ledger_rows(enriched: DataFrame) -> DataFrame:
 
 def misdated_ledger_rows(typed: DataFrame) -> DataFrame:
     """Rows whose own balance date lies in another quarter than their file's."""
-    return typed.filter(
-        F.col("balance_date").isNotNull() & ~quarter_start("balance_date").eqNullSafe(F.col("period"))
-    ).select("source_file", "line_no", "entity_id", "period", "balance_date")
+    return typed.filter(is_misdated()).select("source_file", "line_no", "entity_id", "period", "balance_date")
 
 
 def repeated_ledger_lines(ledger_rows: DataFrame) -> DataFrame:
@@ -170,6 +168,11 @@ def account_quarter_totals(typed: DataFrame) -> DataFrame:
     )
 
 
+def is_misdated() -> Column:
+    """True when a row's own balance date lies in another quarter than its file's."""
+    return F.col("balance_date").isNotNull() & ~quarter_start("balance_date").eqNullSafe(F.col("period"))
+
+
 def quarter_quality_report(enriched: DataFrame) -> DataFrame:
     """Per quarter of ledger files: arrived, distinct keys, unmatched, consolidated and misdated rows.
 
@@ -177,7 +180,7 @@ def quarter_quality_report(enriched: DataFrame) -> DataFrame:
     aggregates, so the ledgers are scanned and shuffled once.
     """
     kept = is_kept()
-    misdated = F.col("balance_date").isNotNull() & ~quarter_start("balance_date").eqNullSafe(F.col("period"))
+    misdated = is_misdated()
     return enriched.groupBy("period").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.when(F.col("entity_id") != "", F.col("entity_id"))).alias("distinct_entities"),

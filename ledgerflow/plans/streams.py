@@ -34,3 +34,13 @@ def stream_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_stream.stream_archive_ingest_from(
         spark, table_path(tables_dir, "ledger_archives"), new_run_folder(spark, "stream_archive_ingest")
     )
+
+
+def stream_quarter_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-quarter quality counts kept up to date while ledger rows stream in."""
+    return ledger_stream.stream_quarter_quality_from(
+        spark,
+        table_path(tables_dir, "ledger_rows"),
+        read_table(spark, tables_dir, "registry_rows"),
+        new_run_folder(spark, "stream_quarter_quality_report"),
+    )

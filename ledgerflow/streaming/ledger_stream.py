@@ -91,6 +91,54 @@ def run_entity_quarter_totals(
     return writer.start()
 
 
+
+def quality_counts_stream(ledger_stream: DataFrame, entities: DataFrame) -> DataFrame:
+    """Running quality counts per (period, entity_id) over a ledger stream.
+
+    Streaming aggregations cannot count distinct values exactly, so the state keeps one
+    row per quarter and operator key; rolling that small table up per quarter gives the
+    distinct operators and every other count of the quarter report.
+    """
+    enriched = ledger.enrich_ledger_rows(ledger.typed_ledger_rows(ledger_stream), entities)
+    kept = ledger.is_kept()
+    return enriched.groupBy("period", "entity_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("matched")).alias("unmatched_rows"),
+        F.count_if(kept).alias("consolidated_rows"),
+        F.sum(F.when(kept, F.col("amount"))).alias("consolidated_amount"),
+        F.count_if(ledger.is_misdated()).alias("misdated_rows"),
+    )
+
+
+def quarter_report_from_counts(counts: DataFrame) -> DataFrame:
+    """The per-quarter quality report from per-(period, entity_id) counts."""
+    return counts.groupBy("period").agg(
+        F.sum("rows").alias("rows"),
+        F.count_if(F.col("entity_id") != "").alias("distinct_entities"),
+        F.sum("unmatched_rows").alias("unmatched_rows"),
+        F.sum("consolidated_rows").alias("consolidated_rows"),
+        F.coalesce(F.sum("consolidated_amount"), F.lit(0)).cast("decimal(20,2)").alias("consolidated_amount"),
+        F.sum("misdated_rows").alias("misdated_rows"),
+    )
+
+
+def run_quarter_quality(
+    ledger_stream: DataFrame, entities: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True
+):
+    """Keep the per-quarter quality report in ``sink_path``; returns the query.
+
+    Each micro-batch rewrites the small report from the checkpointed per-key state, so a
+    replayed batch after a restart writes the same report and counts nothing twice.
+    """
+    counts = quality_counts_stream(ledger_stream, entities)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        quarter_report_from_counts(batch).write.mode("overwrite").parquet(sink_path)
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
 def stream_ledger_ingest_from(spark: SparkSession, ledger_path: str, registry_rows: DataFrame, out_dir: str) -> DataFrame:
     """Run the ledger ingest stream to completion over ``ledger_path``; return the sink's rows."""
     sink = posixpath.join(out_dir, "consolidated")
@@ -130,3 +178,16 @@ STREAM_LEDGER_INGEST_SQL = (
 STREAM_ENTITY_QUARTER_TOTALS_SQL = _sql.ledger_ctes("consolidated") + """
 SELECT entity_id, period, CAST(sum(amount) AS DECIMAL(20,2)) AS total, count(*) AS rows
 FROM consolidated GROUP BY entity_id, period"""
+
+
+def stream_quarter_quality_from(spark: SparkSession, ledger_path: str, registry_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Run the quality-report stream to completion over ``ledger_path``; return the report."""
+    sink = posixpath.join(out_dir, "report")
+    query = run_quarter_quality(
+        read_ledger_stream(spark, ledger_path, FILES_PER_TRIGGER), registry.current_operators(registry_rows), sink,
+        posixpath.join(out_dir, "checkpoint"),
+    )
+    query.awaitTermination()
+    return spark.read.parquet(sink).select(
+        "period", "rows", "distinct_entities", "unmatched_rows", "consolidated_rows", "consolidated_amount", "misdated_rows"
+    )

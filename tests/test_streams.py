@@ -83,3 +83,18 @@ def test_archive_stream_replaces_refetched_urls(spark, sf001, scratch):
     assert multiset(stored.select(*want.columns).collect()) == multiset(want.collect())
     status = spark.read.parquet(os.path.join(out, "status"))
     assert status.count() == arch.select("url", "fetched_at").distinct().count()
+
+
+def test_quality_stream_matches_batch_report(spark, sf001, scratch):
+    ledger_rows = read_table(spark, sf001, "ledger_rows")
+    ents = registry.current_operators(read_table(spark, sf001, "registry_rows"))
+    batches = split_into_files(ledger_rows, os.path.join(scratch, "staging"), 3)
+    watched = os.path.join(scratch, "incoming")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    land(batches[:1], watched)
+    ledger_stream.run_quarter_quality(ledger_stream.read_ledger_stream(spark, watched, 1), ents, sink, ckpt).awaitTermination()
+    land(batches[1:], watched)
+    ledger_stream.run_quarter_quality(ledger_stream.read_ledger_stream(spark, watched, 1), ents, sink, ckpt).awaitTermination()
+    got = spark.read.parquet(sink)
+    want = ledger.quarter_quality_report(inputs.enriched_ledger(spark, sf001))
+    assert multiset(got.select(*want.columns).collect()) == multiset(want.collect())
