@@ -160,6 +160,40 @@ def account_class_totals(consolidated: DataFrame) -> DataFrame:
     )
 
 
+
+def state_segment_quarter_totals(consolidated: DataFrame) -> DataFrame:
+    """Consolidated total, rows and distinct operators per (state, business type, period)."""
+    return consolidated.groupBy("state", "segment", "period").agg(
+        F.sum("amount").cast(MONEY).alias("total"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("entity_id").alias("entities"),
+    )
+
+
+def operator_expense_share(consolidated: DataFrame) -> DataFrame:
+    """Each operator's consolidated total per (state, period) and its share of the state's total.
+
+    Totals are reduced per operator first; the per-state totals (one row per state and
+    quarter) join back on a null-safe key, so no window gathers a state in one task.
+    """
+    per_entity = consolidated.groupBy("state", "period", "entity_id").agg(
+        F.sum("amount").cast(MONEY).alias("total"), F.max("name").alias("name")
+    )
+    per_state = per_entity.groupBy("state", "period").agg(F.sum("total").cast(MONEY).alias("state_total"))
+    joined = per_entity.join(
+        per_state.withColumnsRenamed({"state": "_s", "period": "_p"}),
+        F.col("state").eqNullSafe(F.col("_s")) & F.col("period").eqNullSafe(F.col("_p")),
+    )
+    return joined.select(
+        "state",
+        "period",
+        "entity_id",
+        "name",
+        "total",
+        "state_total",
+        (F.col("total").cast("double") / F.col("state_total").cast("double")).alias("share"),
+    )
+
 # ---- Reference SQL (DuckDB, over the input tables as views), one per summary query.
 
 EXPENSE_SUMMARY_SQL = _sql.ledger_ctes("summary") + "\nSELECT name, state, total, mean, stddev, position FROM summary"
@@ -198,3 +232,15 @@ ACCOUNT_CLASS_TOTALS_SQL = _sql.ledger_ctes("consolidated") + f"""
 SELECT period, CASE WHEN {_sql.strip_sql('account')} <> '' THEN substr({_sql.strip_sql('account')}, 1, 1) END AS account_class,
        count(*) AS rows, count(DISTINCT entity_id) AS entities, CAST(sum(amount) AS DECIMAL(20,2)) AS total
 FROM consolidated GROUP BY 1, 2"""
+
+STATE_SEGMENT_QUARTER_TOTALS_SQL = _sql.ledger_ctes("consolidated") + """
+SELECT state, segment, period, CAST(sum(amount) AS DECIMAL(20,2)) AS total, count(*) AS rows, count(DISTINCT entity_id) AS entities
+FROM consolidated GROUP BY state, segment, period"""
+
+OPERATOR_EXPENSE_SHARE_SQL = _sql.ledger_ctes("consolidated") + """,
+e AS (SELECT state, period, entity_id, CAST(sum(amount) AS DECIMAL(20,2)) AS total, max(name) AS name
+      FROM consolidated GROUP BY state, period, entity_id),
+s AS (SELECT state, period, CAST(sum(total) AS DECIMAL(20,2)) AS state_total FROM e GROUP BY state, period)
+SELECT e.state, e.period, e.entity_id, e.name, e.total, s.state_total,
+       CAST(e.total AS DOUBLE) / CAST(s.state_total AS DOUBLE) AS share
+FROM e JOIN s ON e.state IS NOT DISTINCT FROM s.state AND e.period IS NOT DISTINCT FROM s.period"""

@@ -127,3 +127,13 @@ def account_class_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attributes changed between consecutive registry versions of each operator."""
     return registry.registry_field_changes(table(spark, tables_dir, "registry_rows"))
+
+
+def state_segment_quarter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidated expenses per state, business type and quarter."""
+    return summary.state_segment_quarter_totals(inputs.consolidated(spark, tables_dir))
+
+
+def operator_expense_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each operator's share of its state's consolidated total per quarter."""
+    return summary.operator_expense_share(inputs.consolidated(spark, tables_dir))
