@@ -11,17 +11,29 @@ from __future__ import annotations
 
 import argparse
 
-from ledgerflow.plans import downloads, ledgers, outputs, reports, streams, warehouse
+from ledgerflow.plans import downloads, ledgers, outputs, reports, steps, streams, warehouse
 from ledgerflow.session import build_session
 
-JOB_MODULES = (warehouse, ledgers, outputs, reports, downloads, streams)
+JOB_MODULES = (warehouse, ledgers, outputs, reports, downloads, streams, steps)
+
+
+def _is_job(fn, module) -> bool:
+    code = getattr(fn, "__code__", None)
+    return (
+        callable(fn)
+        and getattr(fn, "__module__", "") == module.__name__
+        and code is not None
+        and code.co_varnames[:2] == ("spark", "tables_dir")
+    )
 
 
 def find_job(name: str):
-    for module in JOB_MODULES:
-        fn = getattr(module, name, None) or getattr(module, f"{name}_job", None)
-        if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
-            return fn
+    """The (spark, tables_dir) job called ``name`` (or ``name_job``) in the plans modules."""
+    for candidate in (f"{name}_job", name):
+        for module in JOB_MODULES:
+            fn = getattr(module, candidate, None)
+            if _is_job(fn, module):
+                return fn
     raise SystemExit(f"unknown job {name!r}")
 
 
