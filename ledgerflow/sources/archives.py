@@ -59,13 +59,31 @@ def pick_member(content: bytes | None) -> tuple[bool, int, str | None, int | Non
     return True, count, (best.filename if best else None), (best.file_size if best else None)
 
 
-def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _first_fetches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeated (url, fetched_at) rows within a task: copies of one fetch.
+
+    The rows are spread by that key first, so every copy of a fetch lands in the same
+    task and a per-task set of seen keys removes copies globally, without sorting rows
+    that carry whole archives.
+    """
+    seen: set = set()
     for pdf in batches:
+        keys = list(zip(pdf["url"], pdf["fetched_at"]))
+        keep = []
+        for key in keys:
+            keep.append(key not in seen)
+            seen.add(key)
+        if any(keep):
+            yield pdf[keep]
+
+
+def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in _first_fetches(batches):
         picked = [pick_member(c) for c in pdf["content"]]
         yield pd.DataFrame(
             {
-                "url": pdf["url"],
-                "fetched_at": pdf["fetched_at"],
+                "url": pdf["url"].to_numpy(),
+                "fetched_at": pdf["fetched_at"].to_numpy(),
                 "readable": [p[0] for p in picked],
                 "csv_members": pd.array([p[1] for p in picked], dtype="int32"),
                 "member": [p[2] for p in picked],
@@ -84,17 +102,17 @@ def _spread(archives: DataFrame) -> DataFrame:
 
 
 def unique_fetches(archives: DataFrame) -> DataFrame:
-    """One row per (url, fetched_at), spread over tasks by that key.
+    """Archive rows spread over tasks by (url, fetched_at), copies of a fetch together.
 
-    Rows equal in both are copies of the same fetch. The copies are dropped after the
-    spread, on rows already clustered by the key, so the archive bytes cross the
-    network once.
+    Rows equal in both keys are copies of the same fetch; the Python steps drop them
+    inside each task (see _first_fetches), so the archive bytes cross the network once
+    and are never sorted.
     """
-    return _spread(archives).dropDuplicates(["url", "fetched_at"])
+    return _spread(archives)
 
 
 def latest_fetches(archives: DataFrame) -> DataFrame:
-    """The latest fetch of each url, one row each, spread over tasks.
+    """The latest fetch of each url, spread over tasks (copies dropped in the Python step).
 
     The newest fetch time per url is found from the key columns alone; the archive
     rows are then filtered by a semi join against that small table.
@@ -129,7 +147,7 @@ def _member_lines(url, fetched_at, content: bytes) -> Iterator[tuple]:
 
 def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["url", "fetched_at", "member", "line_no", "line"]
-    for pdf in batches:
+    for pdf in _first_fetches(batches):
         for url, fetched_at, content in zip(pdf["url"], pdf["fetched_at"], pdf["content"]):
             buf = []
             for row in _member_lines(url, fetched_at, content):
