@@ -105,3 +105,13 @@ def test_download_jobs_on_tables(spark, sf001):
     assert registry.count() == registry.select("entity_id").distinct().count()
     rows = downloads.consolidate_latest_archives(spark, sf001)
     assert rows.filter("amount <= 0").count() == 0 and rows.filter("name = 'DESCONHECIDO'").count() == 0
+
+
+def test_copies_of_a_fetch_count_once(spark, sf001):
+    from ledgerflow.sources.tables import read_table
+
+    arch = read_table(spark, sf001, "ledger_archives")
+    doubled = arch.unionByName(arch)
+    assert sorted(map(tuple, archives.archive_status(doubled).collect())) == sorted(map(tuple, archives.archive_status(arch).collect()))
+    once = sorted(map(tuple, archives.ingest_ledger_archives(arch).collect()))
+    assert sorted(map(tuple, archives.ingest_ledger_archives(doubled).collect())) == once
