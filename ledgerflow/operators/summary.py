@@ -194,6 +194,38 @@ def operator_expense_share(consolidated: DataFrame) -> DataFrame:
         (F.col("total").cast("double") / F.col("state_total").cast("double")).alias("share"),
     )
 
+
+def segment_growth(consolidated: DataFrame) -> DataFrame:
+    """Growth of consolidated expenses per business type between the first and last quarter.
+
+    first and last are the earliest and latest non-null periods over all consolidated
+    rows (a scalar subquery). Rows on those two quarters are reduced per business type;
+    a type needs rows on both and a positive first total. growth_pct is rounded half
+    away from zero once, on whole cents. Ranked by growth descending, then type.
+    """
+    bounds = consolidated.agg(F.struct(F.min("period").alias("f"), F.max("period").alias("l"))).scalar()
+    on_first = F.col("period") == bounds.getField("f")
+    on_last = F.col("period") == bounds.getField("l")
+    per_segment = (
+        consolidated.filter(on_first | on_last)
+        .groupBy("segment")
+        .agg(
+            F.sum(F.when(on_first, F.col("amount"))).cast(MONEY).alias("first_total"),
+            F.sum(F.when(on_last, F.col("amount"))).cast(MONEY).alias("last_total"),
+            F.max(on_first).alias("_has_first"),
+            F.max(on_last).alias("_has_last"),
+        )
+        .filter(F.col("_has_first") & F.col("_has_last") & (F.col("first_total") > 0))
+    )
+    with_growth = per_segment.select(
+        "segment",
+        "first_total",
+        "last_total",
+        pct_change_round_half_away(F.col("first_total"), F.col("last_total")).cast(MONEY).alias("growth_pct"),
+    )
+    order = [F.col("growth_pct").desc_nulls_last(), F.col("segment").asc_nulls_last()]
+    return with_positions(with_growth, order, "rank").select("rank", "segment", "first_total", "last_total", "growth_pct")
+
 # ---- Reference SQL (DuckDB, over the input tables as views), one per summary query.
 
 EXPENSE_SUMMARY_SQL = _sql.ledger_ctes("summary") + "\nSELECT name, state, total, mean, stddev, position FROM summary"
@@ -244,3 +276,14 @@ s AS (SELECT state, period, CAST(sum(total) AS DECIMAL(20,2)) AS state_total FRO
 SELECT e.state, e.period, e.entity_id, e.name, e.total, s.state_total,
        CAST(e.total AS DOUBLE) / CAST(s.state_total AS DOUBLE) AS share
 FROM e JOIN s ON e.state IS NOT DISTINCT FROM s.state AND e.period IS NOT DISTINCT FROM s.period"""
+
+SEGMENT_GROWTH_SQL = _sql.ledger_ctes("consolidated") + f""",
+b AS (SELECT min(period) AS f, max(period) AS l FROM consolidated),
+g AS (SELECT c.segment, CAST(sum(CASE WHEN c.period = b.f THEN c.amount END) AS DECIMAL(20,2)) AS first_total,
+             CAST(sum(CASE WHEN c.period = b.l THEN c.amount END) AS DECIMAL(20,2)) AS last_total,
+             bool_or(c.period = b.f) AS hf, bool_or(c.period = b.l) AS hl
+      FROM consolidated c, b WHERE c.period = b.f OR c.period = b.l GROUP BY c.segment),
+q AS (SELECT segment, first_total, last_total, {_sql.pct_change_sql('first_total', 'last_total')} AS growth_pct
+      FROM g WHERE hf AND hl AND first_total > 0)
+SELECT CAST(row_number() OVER (ORDER BY growth_pct DESC NULLS LAST, segment ASC NULLS LAST) AS INTEGER) AS rank,
+       segment, first_total, last_total, growth_pct FROM q"""

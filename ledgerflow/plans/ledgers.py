@@ -137,3 +137,8 @@ def state_segment_quarter_totals(spark: SparkSession, tables_dir: str) -> DataFr
 def operator_expense_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each operator's share of its state's consolidated total per quarter."""
     return summary.operator_expense_share(inputs.consolidated(spark, tables_dir))
+
+
+def segment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth per business type between the first and last consolidated quarter."""
+    return summary.segment_growth(inputs.consolidated(spark, tables_dir))

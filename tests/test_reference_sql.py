@@ -62,6 +62,7 @@ CASES = [
     (ledgers.registry_field_changes, registry.REGISTRY_FIELD_CHANGES_SQL),
     (ledgers.state_segment_quarter_totals, summary.STATE_SEGMENT_QUARTER_TOTALS_SQL),
     (ledgers.operator_expense_share, summary.OPERATOR_EXPENSE_SHARE_SQL),
+    (ledgers.segment_growth, summary.SEGMENT_GROWTH_SQL),
     (steps.drop_unknown_entities, steps.DROP_UNKNOWN_ENTITIES_SQL),
     (steps.keep_positive, steps.KEEP_POSITIVE_SQL),
     (steps.flag_above_threshold, steps.FLAG_ABOVE_THRESHOLD_SQL),
