@@ -24,22 +24,41 @@ HREF = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 ENTITIES = (("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&"))
 
 
-NUMERIC_REF = r"&#([0-9]{1,3}|[xX][0-9a-fA-F]{1,2});"
+NUMERIC_REF = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+
+
+def _byte_hex(c):
+    return F.lpad(F.hex(c), 2, "0")
+
+
+def _utf8_char(cp):
+    """The character of code point ``cp`` (an int column), built from its UTF-8 bytes."""
+    def tail(shift: int):
+        return _byte_hex(F.lit(0x80).bitwiseOR(F.shiftright(cp, shift).bitwiseAND(F.lit(0x3F))))
+
+    hexed = (
+        F.when(cp < 0x80, _byte_hex(cp))
+        .when(cp < 0x800, F.concat(_byte_hex(F.lit(0xC0).bitwiseOR(F.shiftright(cp, 6))), tail(0)))
+        .when(cp < 0x10000, F.concat(_byte_hex(F.lit(0xE0).bitwiseOR(F.shiftright(cp, 12))), tail(6), tail(0)))
+        .otherwise(F.concat(_byte_hex(F.lit(0xF0).bitwiseOR(F.shiftright(cp, 18))), tail(12), tail(6), tail(0)))
+    )
+    return F.decode(F.unhex(hexed), "UTF-8")
 
 
 def _decode_numeric_refs(c):
-    """Decode numeric character references below 256 (&#47;, &#x2F;); others stay as text.
+    """Decode numeric character references (&#47;, &#x2F;, &#8364;); invalid ones stay as text.
 
     The href is split around the references and the pieces are joined back with each
-    reference's character, all with native array functions.
+    reference's character, all with native array and bit functions.
     """
     pieces = F.split(c, NUMERIC_REF)
     codes = F.regexp_extract_all(c, F.lit(NUMERIC_REF), 1)
 
     def char_of(code):
-        value = F.when(code.startswith("x") | code.startswith("X"), F.conv(F.substring(code, 2, 2), 16, 10)).otherwise(code)
-        number = value.cast("int")
-        return F.when(number < 256, F.char(number)).otherwise(F.concat(F.lit("&#"), code, F.lit(";")))
+        value = F.when(code.startswith("x") | code.startswith("X"), F.conv(F.substring(code, 2, 6), 16, 10)).otherwise(code)
+        cp = value.cast("int")
+        valid = cp.between(1, 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
+        return F.when(valid, _utf8_char(cp)).otherwise(F.concat(F.lit("&#"), code, F.lit(";")))
 
     chars = F.concat(F.transform(codes, char_of), F.array(F.lit("")))
     return F.array_join(F.flatten(F.zip_with(pieces, chars, lambda p, ch: F.array(p, ch))), "")

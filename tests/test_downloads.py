@@ -26,11 +26,13 @@ def test_extract_links_vector(spark):
         '<!-- <a href="hidden.zip">h</a> --><script>var s = \'<a href="s.zip">s</a>\';</script>'
         '<A HREF="e.zip">upper</A><a href="f&amp;g.zip">amp</a><area href="z.zip">'
         '<a href="h&#47;i&#x2F;j.zip">refs</a><a href="k&#233;.ZIP">latin</a>'
+        '<a href="m&#8364;&#x1F600;.zip">wide</a><a href="n&#xD800;.zip">surrogate</a>'
     )
     df = listings.extract_links(pages(spark, [("http://h/d/", 200, html), ("http://h/x/", 404, html)]), ".zip")
     got = [(r["position"], r["link"]) for r in df.orderBy("position").collect()]
     assert got == [(1, "http://h/d/a.ZIP"), (2, "http://o/b.zip"), (3, "http://h/d//c.zip"), (4, "http://h/d/e.zip"), (5, "http://h/d/f&g.zip"),
-                   (6, "http://h/d/h/i/j.zip"), (7, "http://h/d/k\u00e9.ZIP")]
+                   (6, "http://h/d/h/i/j.zip"), (7, "http://h/d/k\u00e9.ZIP"),
+                   (8, "http://h/d/m\u20ac\U0001F600.zip"), (9, "http://h/d/n&#xD800;.zip")]
 
 
 def test_registry_link_and_years(spark):
