@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -223,24 +225,31 @@ def load_ranks(df: DataFrame, ranks_path: str) -> str:
     return ranks_path.rsplit("/", 1)[-1]
 
 
-def encode_documents(documents: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``documents`` with one more column: the token ids of ``text`` as array<int>.
+def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """Token ids of every document, one row per input row.
 
-    A null text has no ids. An existing column named like ``ids`` is replaced.
+    Returns doc_id, n_tokens, ids (array<int>) and decodes: whether the ids give the text
+    again. A null text counts as empty.
     """
-    name, kept = load_ranks(documents, ranks_path), [c for c in documents.columns if c != ids]
-    rows = documents.select(*(F.col(f"`{c}`") for c in kept))
+    name = load_ranks(documents, ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _worker_bpe(name)
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                value = row.column(kept.index(text))[0].as_py() or ""
-                found = pa.array([list(chain.from_iterable(bpe.encode_blocks(value)))], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*row.columns, found], [*kept, ids])
+            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
+                ids, same = [], []
+                for text in part.column(1).to_pylist():
+                    found = array("i")
+                    for block in bpe.encode_blocks(text or ""):
+                        found.extend(block)
+                    ids.append(np.frombuffer(found, np.int32) if found else np.empty(0, np.int32))
+                    same.append("".join(bpe.decode_blocks(found)) == (text or ""))
+                columns = [part.column(0), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decodes"])
 
-    return rows.mapInArrow(encode, rows.schema.add(ids, "array<int>"))
+    rows = documents.select("doc_id", "text")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids array<int>, decodes boolean"
+    return rows.mapInArrow(encode, schema)
 
 
 def encoding_digests(documents: DataFrame, ranks_path: str) -> DataFrame:

@@ -141,11 +141,15 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     both = first.join(pairs.hint("shuffle_hash"), "a").join(second, "b").select("a", "b", "text_a", "text_b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, last, bag = WordHashes(), None, None
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                keep.append(similarity(bag_of(a.as_py(), hashes), bag_of(b.as_py(), hashes)) >= min_similarity)
+            for a, key, b in zip(batch.column(2), batch.column(1), batch.column(3), strict=True):
+                if key != last:  # pairs with one leader come one after the other
+                    last, bag = key, bag_of(b.as_py(), hashes)
+                words, size = len(a.as_py().split()), bag[1].sum() + SHINGLE_WORDS - 1
+                close = min(words, size) >= min_similarity * (max(words, size) - SHINGLE_WORDS)  # else the bags differ too much in size
+                keep.append(close and similarity(bag_of(a.as_py(), hashes), bag) >= min_similarity)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return both.mapInArrow(verify, "a binary, b binary")

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, decontamination, licenses, line_spread, near_duplicates, quality, token_counts, toxicity
+from ledgerflow.llm import byte_bpe, decontamination, licenses, line_spread, near_duplicates, passages, quality, suffixes, token_counts, toxicity
+
+from ledgerflow.llm.anchors import removed_units
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +74,16 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies that every document belongs to."""
     return near_duplicates.duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 that also start elsewhere."""
+    found = suffixes.repeated_bytes(_table(spark, tables_dir, "documents"))
+    n_spans = F.size("spans").cast("long")
+    return found.select("doc_id", F.col("n_units").alias("n_bytes"), removed_units().alias("n_removed"), n_spans.alias("n_spans"), "kept_sha256")
+
+
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 50-word passages of earlier documents."""
+    found = passages.repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.col("n_units").alias("n_words"), removed_units().alias("n_removed"), "kept_sha256")
