@@ -24,8 +24,12 @@ def parse_amount(c: Column | str) -> Column:
     normalized = F.translate(F.replace(strip_ws(col), F.lit("."), F.lit("")), ",", ".")
     # Casting text to decimal(15,2) rounds half away from zero on the exact digits and
     # gives null on overflow; the pattern keeps out what the rule does not call a number.
+    # A value below half a cent is 0; an exponent that far down isn't worth expanding.
+    exponent = F.regexp_extract(normalized, "[eE]([+-]?[0-9]+)$", 1).try_cast("decimal(38,0)")
+    expandable = F.coalesce(exponent, F.lit(0)) >= -(F.length(normalized) + 3)
+    tiny = normalized.rlike("[eE]-[0-9]{39,}$")
     return F.coalesce(
-        F.when(normalized.rlike(NUMBER_PATTERN), normalized.try_cast("decimal(15,2)")),
+        F.when(normalized.rlike(NUMBER_PATTERN) & expandable & ~tiny, normalized.try_cast("decimal(15,2)")),
         F.lit(0).cast("decimal(15,2)"),
     )
 

@@ -127,13 +127,14 @@ def operator_quarter_changes(consolidated: DataFrame) -> DataFrame:
         .agg(F.sum("amount").cast(MONEY).alias("total"), F.max("name").alias("name"))
     )
     w = Window.partitionBy("entity_id").orderBy("period")
-    prev_total = F.lag("total").over(w)
+    follows = F.add_months(F.lag("period").over(w), 3) == F.col("period")
+    prev_total = F.when(follows, F.lag("total").over(w))
     return per_quarter.select(
         "entity_id",
         "name",
         "period",
         "total",
-        F.lag("period").over(w).alias("previous_period"),
+        F.when(follows, F.lag("period").over(w)).alias("previous_period"),
         prev_total.alias("previous_total"),
         (F.col("total") - prev_total).cast(MONEY).alias("change"),
         F.when(prev_total > 0, pct_change_round_half_away(prev_total, F.col("total"))).cast(MONEY).alias("change_pct"),
@@ -195,36 +196,53 @@ def operator_expense_share(consolidated: DataFrame) -> DataFrame:
     )
 
 
+def _growth(totals: DataFrame, key: str) -> DataFrame:
+    """First and last total and growth of each ``key``, from totals per key and period.
+
+    first and last are the earliest and latest non-null periods of the whole table, which is
+    small by now: one row per key and period. A key needs rows in both.
+    """
+    bounds = totals.agg(F.struct(F.min("period").alias("f"), F.max("period").alias("l"))).scalar()
+    on_first, on_last = F.col("period") == bounds["f"], F.col("period") == bounds["l"]
+    grown = totals.groupBy(key).agg(
+        F.sum(F.when(on_first, F.col("total"))).cast(MONEY).alias("first_total"),
+        F.sum(F.when(on_last, F.col("total"))).cast(MONEY).alias("last_total"),
+        F.max(on_first).alias("_has_first"),
+        F.max(on_last).alias("_has_last"),
+    )
+    growth = pct_change_round_half_away(F.col("first_total"), F.col("last_total")).cast(MONEY)
+    return grown.filter("_has_first AND _has_last AND first_total > 0").select(key, "first_total", "last_total", growth.alias("growth_pct"))
+
+
 def segment_growth(consolidated: DataFrame) -> DataFrame:
     """Growth of consolidated expenses per business type between the first and last quarter.
 
-    first and last are the earliest and latest non-null periods over all consolidated
-    rows (a scalar subquery). Rows on those two quarters are reduced per business type;
-    a type needs rows on both and a positive first total. growth_pct is rounded half
+    A type needs rows in both quarters and a positive first total. growth_pct is rounded half
     away from zero once, on whole cents. Ranked by growth descending, then type.
     """
-    bounds = consolidated.agg(F.struct(F.min("period").alias("f"), F.max("period").alias("l"))).scalar()
-    on_first = F.col("period") == bounds.getField("f")
-    on_last = F.col("period") == bounds.getField("l")
-    per_segment = (
-        consolidated.filter(on_first | on_last)
-        .groupBy("segment")
-        .agg(
-            F.sum(F.when(on_first, F.col("amount"))).cast(MONEY).alias("first_total"),
-            F.sum(F.when(on_last, F.col("amount"))).cast(MONEY).alias("last_total"),
-            F.max(on_first).alias("_has_first"),
-            F.max(on_last).alias("_has_last"),
-        )
-        .filter(F.col("_has_first") & F.col("_has_last") & (F.col("first_total") > 0))
-    )
-    with_growth = per_segment.select(
-        "segment",
-        "first_total",
-        "last_total",
-        pct_change_round_half_away(F.col("first_total"), F.col("last_total")).cast(MONEY).alias("growth_pct"),
-    )
+    totals = checkpointed(consolidated.groupBy("segment", "period").agg(F.sum("amount").alias("total")))
     order = [F.col("growth_pct").desc_nulls_last(), F.col("segment").asc_nulls_last()]
-    return with_positions(with_growth, order, "rank").select("rank", "segment", "first_total", "last_total", "growth_pct")
+    return with_positions(_growth(totals, "segment"), order, "rank").select("rank", "segment", "first_total", "last_total", "growth_pct")
+
+
+def state_growth(consolidated: DataFrame) -> DataFrame:
+    """Growth of consolidated expenses per state between the first and last quarter.
+
+    first_total and last_total cover all operators of the state; operators_both counts those with
+    rows of that state in both quarters. A null state is a state of its own. Ranked by growth
+    descending, then state.
+    """
+    per_operator = checkpointed(consolidated.groupBy("state", "period", "entity_id").agg(F.sum("amount").alias("total")))
+    totals = per_operator.groupBy("state", "period").agg(F.sum("total").alias("total"))
+    bounds = per_operator.agg(F.struct(F.min("period").alias("f"), F.max("period").alias("l"))).scalar()
+    ends = per_operator.filter("entity_id IS NOT NULL").filter((F.col("period") == bounds["f"]) | (F.col("period") == bounds["l"]))
+    spans = ends.groupBy("state", "entity_id").agg(((F.min("period") == bounds["f"]) & (F.max("period") == bounds["l"])).alias("both"))
+    both = spans.groupBy(F.col("state").alias("_state")).agg(F.count_if("both").alias("operators_both"))
+    grown = _growth(totals, "state").join(both, F.col("state").eqNullSafe(F.col("_state")), "left")
+    grown = grown.withColumn("operators_both", F.coalesce("operators_both", F.lit(0).cast("long")))
+    order = [F.col("growth_pct").desc_nulls_last(), F.col("state").asc_nulls_last()]
+    return with_positions(grown, order, "rank").select("rank", "state", "first_total", "last_total", "growth_pct", "operators_both")
+
 
 # ---- Reference SQL (DuckDB, over the input tables as views), one per summary query.
 
@@ -253,8 +271,8 @@ FROM consolidated WHERE NOT tax_id_valid GROUP BY entity_id"""
 OPERATOR_QUARTER_CHANGES_SQL = _sql.ledger_ctes("consolidated") + f""",
 q AS (SELECT entity_id, period, CAST(sum(amount) AS DECIMAL(20,2)) AS total, max(name) AS name
       FROM consolidated WHERE period IS NOT NULL GROUP BY entity_id, period),
-l AS (SELECT *, lag(period) OVER (PARTITION BY entity_id ORDER BY period) AS previous_period,
-             lag(total) OVER (PARTITION BY entity_id ORDER BY period) AS previous_total FROM q)
+l AS (SELECT q.*, p.period AS previous_period, p.total AS previous_total
+      FROM q LEFT JOIN q p ON p.entity_id IS NOT DISTINCT FROM q.entity_id AND p.period + INTERVAL 3 MONTH = q.period)
 SELECT entity_id, name, period, total, previous_period, previous_total,
        CAST(total - previous_total AS DECIMAL(20,2)) AS change,
        CASE WHEN previous_total > 0 THEN {_sql.pct_change_sql('previous_total', 'total')} END AS change_pct
@@ -287,3 +305,16 @@ q AS (SELECT segment, first_total, last_total, {_sql.pct_change_sql('first_total
       FROM g WHERE hf AND hl AND first_total > 0)
 SELECT CAST(row_number() OVER (ORDER BY growth_pct DESC NULLS LAST, segment ASC NULLS LAST) AS INTEGER) AS rank,
        segment, first_total, last_total, growth_pct FROM q"""
+
+STATE_GROWTH_SQL = _sql.ledger_ctes("consolidated") + f""",
+b AS (SELECT min(period) AS f, max(period) AS l FROM consolidated),
+o AS (SELECT c.state, c.entity_id, bool_or(c.period = b.f) AND bool_or(c.period = b.l) AS both_ends
+      FROM consolidated c, b GROUP BY c.state, c.entity_id),
+n AS (SELECT state, count(entity_id) FILTER (both_ends) AS operators_both FROM o GROUP BY state),
+g AS (SELECT c.state, CAST(sum(CASE WHEN c.period = b.f THEN c.amount END) AS DECIMAL(20,2)) AS first_total,
+             CAST(sum(CASE WHEN c.period = b.l THEN c.amount END) AS DECIMAL(20,2)) AS last_total
+      FROM consolidated c, b GROUP BY c.state),
+q AS (SELECT g.state, first_total, last_total, {_sql.pct_change_sql('first_total', 'last_total')} AS growth_pct, operators_both
+      FROM g JOIN n ON g.state IS NOT DISTINCT FROM n.state WHERE first_total > 0 AND last_total IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY growth_pct DESC NULLS LAST, state ASC NULLS LAST) AS INTEGER) AS rank,
+       state, first_total, last_total, growth_pct, operators_both FROM q"""

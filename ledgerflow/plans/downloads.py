@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import ledger
 from ledgerflow.plans.inputs import table
 from ledgerflow.plans.outputs import export_consolidated
-from ledgerflow.session import checkpointed, new_run_folder
+from ledgerflow.session import checkpointed, materialized, new_run_folder
 from ledgerflow.sources import archives, files, ledger_files, listings
 
 
@@ -54,8 +54,8 @@ def archive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discover_ledger_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest three usable quarterly archives; the status of every archive tried is written too."""
-    status = checkpointed(archives.archive_status(table(spark, tables_dir, "ledger_archives")))
-    kept, tried = listings.discover_ledger_archives(table(spark, tables_dir, "listing_pages"), status)
+    pages = table(spark, tables_dir, "listing_pages")
+    kept, tried = listings.discover_ledger_archives(pages, _candidate_status(pages, table(spark, tables_dir, "ledger_archives")))
     out = new_run_folder(spark, "discover_ledger_archives")
     files.write_parquet(tried, posixpath.join(out, "archive_status"))
     return kept
@@ -67,10 +67,22 @@ def ingest_ledger_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     Unreadable archives are reported in the status table written next to the run's
     outputs, and skipped.
     """
-    arch = table(spark, tables_dir, "ledger_archives")
     out = new_run_folder(spark, "ingest_ledger_archives")
-    files.write_parquet(archives.archive_status(arch), posixpath.join(out, "archive_status"))
-    return archives.ingest_ledger_archives(arch)
+    rows, report = archives.ingest_ledger_archives(table(spark, tables_dir, "ledger_archives"))
+    files.write_parquet(report, posixpath.join(out, "archive_status"))
+    return rows
+
+
+def archive_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the ledger CSV of every downloaded archive could be read in full, and its line counts."""
+    fetches = archives.unique_fetches(table(spark, tables_dir, "ledger_archives"))
+    return archives.load_report(materialized(archives.member_lines(fetches), "archive_lines"))
+
+
+def _candidate_status(pages: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Status of the archives that the newest year folders link to; no others are opened."""
+    links = listings.candidate_archives(pages).select(F.col("link").alias("url")).distinct()
+    return checkpointed(archives.archive_status(fetched.join(links.hint("shuffle_hash"), "url", "left_semi")))
 
 
 def consolidate_latest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,13 +90,13 @@ def consolidate_latest_archives(spark: SparkSession, tables_dir: str) -> DataFra
     consolidated into clean positive expense rows (also written as CSV and gzip CSV).
 
     Side outputs, written next to the exports: the located registry link and the
-    status of every archive.
+    status of every archive it linked to.
     """
     out = new_run_folder(spark, "consolidate_latest_archives")
     pages = table(spark, tables_dir, "listing_pages")
     all_archives = table(spark, tables_dir, "ledger_archives")
     files.write_parquet(listings.locate_registry_file(pages), posixpath.join(out, "registry_link"))
-    status = checkpointed(archives.archive_status(all_archives))
+    status = _candidate_status(pages, all_archives)
     files.write_parquet(status, posixpath.join(out, "archive_status"))
     kept, _ = listings.discover_ledger_archives(pages, status)
     chosen = all_archives.join(F.broadcast(kept.select(F.col("link").alias("url"))), "url", "left_semi")

@@ -142,3 +142,8 @@ def operator_expense_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth per business type between the first and last consolidated quarter."""
     return summary.segment_growth(inputs.consolidated(spark, tables_dir))
+
+
+def state_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth per state between the first and last consolidated quarter, with the operators in both."""
+    return summary.state_growth(inputs.consolidated(spark, tables_dir))

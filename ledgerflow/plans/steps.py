@@ -14,6 +14,7 @@ from ledgerflow.functions import sql_rules as _sql
 from ledgerflow.operators import analytics, ledger, registry, reports, summary
 from ledgerflow.plans import inputs
 from ledgerflow.plans.inputs import table
+from ledgerflow.schemas import STRING_LIST, STRING_MAP, struct
 from ledgerflow.sources import delimited, ledger_files, listings
 
 
@@ -29,7 +30,7 @@ def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty fields and null tokens as null.
     """
     lines = table(spark, tables_dir, "source_lines")
-    groups = delimited.parse_groups(lines, delimited.read_headers(lines))
+    groups = delimited.parse_groups(lines)
     schema = lines.select("path", "line_no").schema
     return delimited.union_groups([g.rows for g in groups], schema)
 
@@ -37,19 +38,16 @@ def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw file's header names, unquoted, stripped and upper-cased, in file order."""
     lines = table(spark, tables_dir, "source_lines")
-    headers = delimited.read_headers(lines)
-    rows = [(path, delimited.split_header(h)) for path, h in sorted(headers.items())]
-    return spark.createDataFrame(rows, "path string, names array<string>")
+    return delimited.describe_headers(delimited.file_headers(lines), lambda names: (names,), struct(names=STRING_LIST))
 
 
 def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each registry file, the column each name fragment binds to (first match, left to right)."""
     lines = table(spark, tables_dir, "source_lines").filter(F.col("path").contains(ledger_files.REGISTRY_FOLDER))
-    rows = []
-    for path, header in sorted(delimited.read_headers(lines).items()):
-        bound = ledger_files.bind_by_fragment(delimited.split_header(header))
-        rows += [(path, target, column) for target, column in bound.items()]
-    return spark.createDataFrame(rows, "path string, field string, column string")
+    bound = delimited.describe_headers(
+        delimited.file_headers(lines), lambda names: (ledger_files.bind_by_fragment(names),), struct(bound=STRING_MAP)
+    )
+    return bound.select("path", F.explode("bound").alias("field", "column"))
 
 
 def drop_blank_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ BINARY = T.BinaryType()
 MONEY = T.DecimalType(15, 2)
 TOTAL = T.DecimalType(20, 2)
 STRING_LIST = T.ArrayType(T.StringType())
+STRING_MAP = T.MapType(T.StringType(), T.StringType())
 
 
 def struct(**fields: T.DataType) -> T.StructType:

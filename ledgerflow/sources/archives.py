@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schemas import BOOL, INT, LEDGER_FIELDS, LONG, STRING, TIMESTAMP, struct
-from ledgerflow.sources.delimited import parse_groups, read_headers, union_groups
+from ledgerflow.sources.delimited import field_count, file_headers, parse_groups, union_groups
 from ledgerflow.session import materialized
 
 STATUS_SCHEMA = struct(url=STRING, fetched_at=TIMESTAMP, readable=BOOL, csv_members=INT, member=STRING, member_bytes=LONG)
-LINES_SCHEMA = struct(url=STRING, fetched_at=TIMESTAMP, member=STRING, line_no=LONG, line=STRING)
+LINES_SCHEMA = struct(url=STRING, fetched_at=TIMESTAMP, member=STRING, status=STRING, line_no=LONG, line=STRING)
 
 # The functions below run on executors inside mapInPandas. Pickling this module by
 # value ships them with the task, so executors need no installed copy of the package.
@@ -46,19 +46,18 @@ def pick_member(content: bytes | None) -> tuple[bool, int, str | None, int | Non
     in archive order wins ties. Other members are never chosen, however large.
     """
     try:
-        infos = zipfile.ZipFile(io.BytesIO(content or b"")).infolist()
+        count, best = largest_csv(zipfile.ZipFile(io.BytesIO(content or b"")).infolist())
     except READ_ERRORS:
         return False, 0, None, None
-    best = None
-    count = 0
-    for info in infos:
-        if info.filename.lower().endswith(".csv") and not info.is_dir():
-            count += 1
-            if best is None or info.file_size > best.file_size:
-                best = info
     return True, count, (best.filename if best else None), (best.file_size if best else None)
 
 
+def largest_csv(infos: list[zipfile.ZipInfo]) -> tuple[int, zipfile.ZipInfo | None]:
+    """Number of CSV members, and the largest; the first of equal ones."""
+    found = [i for i in infos if i.filename.lower().endswith(".csv") and not i.is_dir()]
+    return len(found), max(found, key=lambda i: i.file_size, default=None)
+
+
 def _first_fetches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Drop repeated (url, fetched_at) rows within a task: copies of one fetch.
 
@@ -115,10 +114,11 @@ def latest_fetches(archives: DataFrame) -> DataFrame:
     """The latest fetch of each url, spread over tasks (copies dropped in the Python step).
 
     The newest fetch time per url is found from the key columns alone; the archive
-    rows are then filtered by a semi join against that small table.
+    rows are then filtered by a semi join that hashes that small table, so rows that carry
+    whole archives are never sorted.
     """
     newest = archives.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    return unique_fetches(archives.join(newest, ["url", "fetched_at"], "left_semi"))
+    return unique_fetches(archives.join(newest.hint("shuffle_hash"), ["url", "fetched_at"], "left_semi"))
 
 
 def archive_status(archives: DataFrame) -> DataFrame:
@@ -128,40 +128,48 @@ def archive_status(archives: DataFrame) -> DataFrame:
 
 
 def _member_lines(url, fetched_at, content: bytes) -> Iterator[tuple]:
+    """A row with the archive's status, then one per line of its chosen member."""
     readable, _, member, _ = pick_member(content)
     if not readable or member is None:
+        yield url, fetched_at, None, "no_csv" if readable else "unreadable", None, None
         return
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
-            # Read the member through once so a corrupt member yields nothing at all.
-            with z.open(member) as check:
+            # The chosen entry itself: another one may have the same name. It is read through
+            # once, which checks its size and checksum, so a corrupt member yields no lines.
+            info = largest_csv(z.infolist())[1]
+            with z.open(info) as check:
                 while check.read(1 << 20):
                     pass
-            with z.open(member) as raw:
+            yield url, fetched_at, member, "loaded", None, None
+            with z.open(info) as raw:
                 text = io.TextIOWrapper(raw, encoding="latin-1", newline=None)
                 for i, line in enumerate(text, start=1):
-                    yield url, fetched_at, member, i, line.rstrip("\n")
+                    yield url, fetched_at, member, None, i, line.rstrip("\n")
     except READ_ERRORS:
-        return
+        yield url, fetched_at, member, "failed", None, None
 
 
 def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["url", "fetched_at", "member", "line_no", "line"]
+    cols = LINES_SCHEMA.fieldNames()
     for pdf in _first_fetches(batches):
         for url, fetched_at, content in zip(pdf["url"], pdf["fetched_at"], pdf["content"]):
             buf = []
             for row in _member_lines(url, fetched_at, content):
                 buf.append(row)
                 if len(buf) >= BATCH_LINES:
-                    yield pd.DataFrame(buf, columns=cols)
+                    yield pd.DataFrame(buf, columns=cols).astype({"line_no": "Int64"})
                     buf = []
             if buf:
-                yield pd.DataFrame(buf, columns=cols)
+                yield pd.DataFrame(buf, columns=cols).astype({"line_no": "Int64"})
 
 
 def member_lines(fetches: DataFrame) -> DataFrame:
     """Text lines of each archive's chosen CSV member (Latin-1), numbered from 1 (the header).
 
+    Each archive has one more row, without a line number: its status ('loaded', 'failed',
+    'no_csv' or 'unreadable'). So status and lines come from one pass over the bytes.
+
     ``fetches`` should be spread by key (see :func:`latest_fetches`) so archives unzip in
     parallel, one archive per task where sizes call for it.
     """
@@ -178,11 +186,10 @@ def parse_member_lines(lines: DataFrame, file_col: str = "url") -> DataFrame:
     """Parse extracted member lines by header into the six ledger fields (null where absent).
 
     ``lines`` should be materialized (checkpointed or written) first: the headers are
-    read from it, then every distinct header gets one scan.
+    read from it, then every distinct header gets one scan. Status rows give no rows.
     """
-    headers = read_headers(lines, file_col=file_col)
     frames = []
-    for g in parse_groups(lines, headers, file_col=file_col):
+    for g in parse_groups(lines, file_col=file_col):
         present = {n.lower(): n for n in g.names}
         frames.append(
             g.rows.select(
@@ -194,32 +201,42 @@ def parse_member_lines(lines: DataFrame, file_col: str = "url") -> DataFrame:
     return union_groups(frames, INGESTED_SCHEMA)
 
 
-def ingest_ledger_archives(archives: DataFrame) -> DataFrame:
-    """Raw ledger rows from the chosen CSV member of each url's latest fetch.
+def ingest_ledger_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw ledger rows from the chosen CSV member of each url's latest fetch, and the load report.
 
     The extracted lines are written once as a Parquet table in the shared folder, so
     the archives are unzipped once and lineage stops there; unreadable archives and
     archives without a CSV contribute no rows.
     """
-    lines = materialized(member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line"), "archive_lines")
-    return parse_member_lines(lines)
+    lines = materialized(member_lines(latest_fetches(archives)), "archive_lines")
+    return parse_member_lines(lines), load_report(lines)
 
 
 def ingest_with_members(archives: DataFrame) -> DataFrame:
-    """Like :func:`ingest_ledger_archives`, also carrying the chosen member's name."""
-    lines = materialized(member_lines(latest_fetches(archives)).select("url", "member", "line_no", "line"), "archive_lines")
-    members = lines.select("url", "member").distinct()
-    return parse_member_lines(lines).join(F.broadcast(members), "url")
+    """The rows of :func:`ingest_ledger_archives`, also carrying the chosen member's name."""
+    lines = materialized(member_lines(latest_fetches(archives)), "archive_lines")
+    members = lines.filter(F.col("status") == "loaded").select("url", "member")
+    return parse_member_lines(lines).join(members, "url")
 
 
-def read_archive_files(spark, path: str) -> DataFrame:
-    """Archives stored as files (e.g. a folder of downloaded .zip files), as (url, fetched_at, content).
+def load_report(lines: DataFrame) -> DataFrame:
+    """What came of every archive: its status, and how many data lines were kept or dropped.
 
-    Uses Spark's binaryFile source: one file per row, each file read by one task.
+    ``lines`` comes from :func:`member_lines`. A line with more fields than the header is dropped.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.[zZ][iI][pP]")
-        .load(path)
-        .select(F.col("path").alias("url"), F.col("modificationTime").alias("fetched_at"), "content")
+    keyed = lines.withColumn("fetch", F.struct("url", "fetched_at"))
+    headers = file_headers(keyed, "fetch").select("fetch", field_count("header").alias("header_fields"))
+    data = keyed.filter("line_no > 1").select("fetch", field_count("line").alias("fields")).join(headers, "fetch")
+    counts = data.groupBy("fetch").agg(
+        F.count_if(F.col("fields") <= F.col("header_fields")).alias("kept_lines"),
+        F.count_if(F.col("fields") > F.col("header_fields")).alias("dropped_lines"),
+    )
+    zero = F.lit(0).cast("long")
+    return keyed.filter("line_no IS NULL").join(counts, "fetch", "left").select(
+        "url",
+        "fetched_at",
+        "member",
+        "status",
+        F.coalesce("kept_lines", zero).alias("kept_lines"),
+        F.coalesce("dropped_lines", zero).alias("dropped_lines"),
     )

@@ -1,10 +1,10 @@
 """Delimited text files held as one row per text line: (file, line_no, line).
 
-Each file carries its own header (quoted or not, any case, padded names, columns in
-any order), so files are grouped by their header text and each distinct header gets
-one scan that parses its lines with Spark's CSV parser (``from_csv``) and binds the
-fields by name. The groups are then unioned by name. Only the header lines (one per
-file) are read on the driver; the data lines stay distributed.
+Each file carries its own header (quoted or not, any case, padded names, columns in any
+order). Files with the same header text share a layout. Only the distinct layouts are read on
+the driver; which file has which header stays a table. Each layout gets one scan that parses
+its lines with Spark's CSV parser (``from_csv``) and binds the fields by name, and the parts are
+unioned by name.
 
 Parsing rules, matching a lenient CSV reader: ';'-separated, fields quoted with '"'
 and doubled quotes inside; a line with more fields than its header is dropped, a
@@ -15,7 +15,8 @@ their white space.
 from __future__ import annotations
 
 import csv
-from collections import OrderedDict
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,10 +25,9 @@ from pyspark.sql import types as T
 
 from ledgerflow.functions.text import NULL_TOKENS, null_if_token
 
-# A quoted field, doubled quotes inside; removing these leaves only structural separators.
-# Possessive quantifiers keep the match linear even for a long field whose closing quote
-# is missing.
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+# A quoted field, doubled quotes inside; a quote opens a field only at its start. Possessive
+# quantifiers keep the match linear even for a long field whose closing quote is missing.
+QUOTED_FIELD = r'(^|%s)"(?:[^"]++|"")*+"'
 
 
 def split_header(line: str, sep: str = ";", quote: str = '"') -> list[str]:
@@ -39,55 +39,65 @@ def split_header(line: str, sep: str = ";", quote: str = '"') -> list[str]:
 def field_count(line: Column | str, sep: str = ";") -> Column:
     """Number of fields in a line, separators inside quoted fields not counted."""
     text = F.col(line) if isinstance(line, str) else line
-    bare = F.regexp_replace(text, QUOTED_FIELD, "")
+    bare = F.regexp_replace(text, QUOTED_FIELD % re.escape(sep), "$1")
     return F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1
 
 
 @dataclass
 class HeaderGroup:
-    """The files sharing one header, and their parsed data lines."""
+    """The parsed data lines of all files that share one header."""
 
     names: list[str]
-    files: list[str]
     rows: DataFrame
 
 
-def read_headers(lines: DataFrame, file_col: str = "path", line_no_col: str = "line_no", text_col: str = "line") -> dict[str, str]:
-    """File -> header line (its line 1). One small row per file reaches the driver."""
-    heads = lines.filter(F.col(line_no_col) == 1).select(file_col, text_col).collect()
-    return {r[0]: r[1] for r in heads}
+def file_headers(lines: DataFrame, file_col: str = "path", line_no_col: str = "line_no", text_col: str = "line") -> DataFrame:
+    """Each file with its header line (line 1): ``file_col`` and header."""
+    return lines.filter(F.col(line_no_col) == 1).groupBy(file_col).agg(F.max(text_col).alias("header"))
+
+
+def layouts(headers: DataFrame) -> list[str]:
+    """The distinct header lines, sorted: one for each way in which files are laid out."""
+    return sorted(row.header for row in headers.select("header").distinct().collect() if row.header is not None)
+
+
+def describe_headers(headers: DataFrame, describe: Callable[[list[str]], tuple], schema: T.StructType) -> DataFrame:
+    """Each file with what ``describe`` says about the names in its header, as further columns."""
+    rows = [(header, *describe(split_header(header))) for header in layouts(headers)]
+    table = headers.sparkSession.createDataFrame(rows, T.StructType([T.StructField("header", T.StringType()), *schema.fields]))
+    return headers.join(table, "header").drop("header")
 
 
 def parse_groups(
     lines: DataFrame,
-    headers: dict[str, str],
+    accept: Callable[[list[str]], bool] = lambda names: True,
     file_col: str = "path",
     line_no_col: str = "line_no",
     text_col: str = "line",
     sep: str = ";",
     null_tokens: tuple[str, ...] = NULL_TOKENS,
 ) -> list[HeaderGroup]:
-    """Parse the data lines (line_no > 1) of the given files, one scan per distinct header.
+    """Parse the data lines (line_no > 1) of all files whose header ``accept`` takes, one scan per layout.
 
     Each group's rows have ``file_col``, ``line_no_col`` and one string column per
     distinct header name (the first of repeated names wins).
     """
-    by_header: OrderedDict[str, list[str]] = OrderedDict()
-    for path in sorted(headers):
-        by_header.setdefault(headers[path], []).append(path)
+    headers = file_headers(lines, file_col, line_no_col, text_col)
+    body = lines.filter(F.col(line_no_col) > 1).select(file_col, line_no_col, text_col).join(headers, file_col)
     options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     groups = []
-    for header, files in by_header.items():
+    for header in layouts(headers):
         names = split_header(header, sep)
+        if not accept(names):
+            continue
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-        body = lines.filter(F.col(file_col).isin(files) & (F.col(line_no_col) > 1))
-        body = body.filter(field_count(F.col(text_col), sep) <= len(names))
-        parsed = body.select(file_col, line_no_col, F.from_csv(F.col(text_col), schema.simpleString(), options).alias("_r"))
+        own = body.filter((F.col("header") == header) & (field_count(F.col(text_col), sep) <= len(names)))
+        parsed = own.select(file_col, line_no_col, F.from_csv(F.col(text_col), schema.simpleString(), options).alias("_r"))
         seen: dict[str, int] = {}
         for i, name in enumerate(names):
             seen.setdefault(name, i)
         cols = [null_if_token(F.col(f"_r._c{i}"), null_tokens).alias(name) for name, i in seen.items()]
-        groups.append(HeaderGroup(list(seen), files, parsed.select(file_col, line_no_col, *cols)))
+        groups.append(HeaderGroup(list(seen), parsed.select(file_col, line_no_col, *cols)))
     return groups
 
 
@@ -104,11 +114,6 @@ def union_groups(frames: list[DataFrame], empty_schema: T.StructType) -> DataFra
     return out
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Column names stripped of surrounding white space and upper-cased."""
-    return df.toDF(*[c.strip().upper() for c in df.columns])
-
-
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename by ``mapping``; other columns pass through and absent names are ignored."""
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})

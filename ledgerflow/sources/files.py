@@ -23,13 +23,15 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# Reader options matching CSV_WRITE_OPTIONS; multiLine accepts quoted line breaks.
+# Reader options matching CSV_WRITE_OPTIONS; multiLine accepts quoted line breaks. An empty
+# field without quotes is null and "" is empty text, as long as nullValue can't occur as text.
 CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "nullValue": "\u0001",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",

@@ -4,14 +4,13 @@ and the current registry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.schemas import DATE, INT, LONG, MONEY, STRING, STRING_LIST, struct
-
+from ledgerflow.schemas import INT, LONG, STRING, STRING_LIST, struct
 from ledgerflow.functions import is_valid_cnpj, parse_amount, period_from_path, strip_ws
 from ledgerflow.operators.registry import latest_per_key
-from ledgerflow.sources.delimited import field_count, parse_groups, read_headers, split_header, union_groups
+from ledgerflow.sources.delimited import describe_headers, field_count, file_headers, parse_groups, project_available, rename_columns, union_groups
 
 LEDGER_FOLDER = "/demonstracoes_contabeis/"
 REGISTRY_FOLDER = "/operadoras_ativas/"
@@ -21,7 +20,7 @@ AMOUNT_COLUMN = "VL_SALDO_FINAL"
 # Name fragments that locate the registry's columns, and the entity column each fills.
 REGISTRY_TOKENS = (("REGISTRO", "entity_id"), ("CNPJ", "tax_id"), ("RAZAO", "name"), ("UF", "state"), ("MODALIDADE", "segment"))
 
-FILE_STATUS_SCHEMA = struct(path=STRING, status=STRING, missing=STRING_LIST, header_fields=INT)
+FILE_STATUS_SCHEMA = struct(status=STRING, missing=STRING_LIST, header_fields=INT)
 
 
 def classify_header(names: list[str]) -> tuple[str, list[str]]:
@@ -34,15 +33,6 @@ def classify_header(names: list[str]) -> tuple[str, list[str]]:
     return "accepted", missing
 
 
-def _header_table(spark: SparkSession, headers: dict[str, str]) -> DataFrame:
-    rows = []
-    for path, header in sorted(headers.items()):
-        names = split_header(header)
-        status, missing = classify_header(names)
-        rows.append((path, status, missing, len(names)))
-    return spark.createDataFrame(rows, FILE_STATUS_SCHEMA)
-
-
 def ledger_lines(source_lines: DataFrame, folder: str = LEDGER_FOLDER) -> DataFrame:
     return source_lines.filter(F.col("path").contains(folder))
 
@@ -50,21 +40,16 @@ def ledger_lines(source_lines: DataFrame, folder: str = LEDGER_FOLDER) -> DataFr
 def ledger_file_status(source_lines: DataFrame, folder: str = LEDGER_FOLDER) -> DataFrame:
     """Per ledger file: status, missing required columns, data lines and kept lines.
 
-    The header table (one row per file) is built from the collected header lines and
-    broadcast; line counts are one distributed aggregation over the data lines.
+    Files and their headers stay a table; line counts are one aggregation over the data lines.
     """
     lines = ledger_lines(source_lines, folder)
-    headers = read_headers(lines)
-    spark = source_lines.sparkSession
-    table = _header_table(spark, headers)
+    table = describe_headers(file_headers(lines), lambda names: (*classify_header(names), len(names)), FILE_STATUS_SCHEMA)
     data = lines.filter(F.col("line_no") > 1).select("path", field_count("line").alias("_fields"))
+    kept = (F.col("status") == "accepted") & (F.col("_fields") <= F.col("header_fields"))
     counts = (
-        data.join(F.broadcast(table.select("path", "status", "header_fields")), "path")
+        data.join(table.select("path", "status", "header_fields"), "path")
         .groupBy("path")
-        .agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count_if((F.col("status") == "accepted") & (F.col("_fields") <= F.col("header_fields"))).alias("kept_lines"),
-        )
+        .agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(kept).alias("kept_lines"))
     )
     return table.join(counts, "path", "left").select(
         "path",
@@ -75,11 +60,8 @@ def ledger_file_status(source_lines: DataFrame, folder: str = LEDGER_FOLDER) ->
     )
 
 
-LEDGER_FILE_ROWS = struct(path=STRING, line_no=LONG, entity_id=STRING, account=STRING, description=STRING, amount=MONEY, period=DATE)
-
-
-def _named(row_cols: list[str], name: str):
-    return F.col(name) if name in row_cols else F.lit(None).cast("string")
+# Ledger columns that are read, and the names they get.
+LEDGER_COLUMNS = {"REG_ANS": "entity_id", "CD_CONTA_CONTABIL": "account", "DESCRICAO": "description", "VL_SALDO_FINAL": "amount"}
 
 
 def load_ledger_files(source_lines: DataFrame, folder: str = LEDGER_FOLDER) -> DataFrame:
@@ -88,23 +70,20 @@ def load_ledger_files(source_lines: DataFrame, folder: str = LEDGER_FOLDER) -> D
     entity_id is REG_ANS stripped of white space, amount the pt-BR amount rule on
     VL_SALDO_FINAL, period the quarter named in the path. Absent columns are null.
     """
-    lines = ledger_lines(source_lines, folder)
-    headers = read_headers(lines)
-    accepted = {p: h for p, h in headers.items() if classify_header(split_header(h))[0] == "accepted"}
-    frames = []
-    for g in parse_groups(lines, accepted):
-        frames.append(
-            g.rows.select(
-                "path",
-                "line_no",
-                strip_ws(_named(g.names, "REG_ANS")).alias("entity_id"),
-                _named(g.names, "CD_CONTA_CONTABIL").alias("account"),
-                _named(g.names, "DESCRICAO").alias("description"),
-                parse_amount(_named(g.names, "VL_SALDO_FINAL")).alias("amount"),
-                period_from_path("path").alias("period"),
-            )
-        )
-    return union_groups(frames, LEDGER_FILE_ROWS)
+    groups = parse_groups(ledger_lines(source_lines, folder), lambda names: classify_header(names)[0] == "accepted")
+    wanted = ["path", "line_no", *LEDGER_COLUMNS.values()]
+    frames = [project_available(rename_columns(g.rows, LEDGER_COLUMNS), wanted) for g in groups]
+    rows = union_groups(frames, struct(path=STRING, line_no=LONG, **dict.fromkeys(LEDGER_COLUMNS.values(), STRING)))
+    rows = rows.withColumns({c: F.lit(None).cast("string") for c in wanted if c not in rows.columns})
+    return rows.select(
+        "path",
+        "line_no",
+        strip_ws("entity_id").alias("entity_id"),
+        "account",
+        "description",
+        parse_amount("amount").alias("amount"),
+        period_from_path("path").alias("period"),
+    )
 
 
 def bind_by_fragment(names: list[str], tokens=REGISTRY_TOKENS) -> dict[str, str]:
@@ -125,9 +104,8 @@ def load_registry_file(source_lines: DataFrame, folder: str = REGISTRY_FOLDER) -
     lines dropped); the line with the highest line_no wins whole, nulls included.
     """
     lines = source_lines.filter(F.col("path").contains(folder))
-    headers = read_headers(lines)
     frames = []
-    for g in parse_groups(lines, headers):
+    for g in parse_groups(lines):
         bound = bind_by_fragment(g.names)
         frames.append(
             g.rows.select(

@@ -1,30 +1,31 @@
 """Fetched directory listing pages: file links, the registry link, year folders and the
 newest usable ledger archives.
 
-Link extraction is a set of native regular-expression steps over the page text, not an
-HTML parser: comments and script bodies are removed first, then every real anchor's
-href (double-, single- or un-quoted) is taken in document order. Links are the page
-URL concatenated with the href (no path normalisation) unless the href starts with
-'http'.
+Links come from native regular expressions over the page text, not from an HTML parser. One
+pattern finds comments, scripts and anchors in document order, so that none is mistaken for a
+part of another, and an anchor's attributes are read one after the other, with their quotes.
+Links are the page URL concatenated with the href (no path normalisation) unless the href
+starts with 'http'.
 """
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ranking import top_k
 
-COMMENTS = r"(?s)<!--.*?-->"
-SCRIPTS = r"(?is)<script\b[^>]*>.*?</script\s*>"
-ANCHOR_ATTRS = r"(?is)<a(\s[^>]*)?>"
-HREF = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-
-# Named character entities decoded in an href, as (entity, character); '&amp;' goes last.
-ENTITIES = (("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&"))
-
-
-NUMERIC_REF = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+# A comment, a script with its text, or the opening tag of an anchor; '>' may stand within quotes.
+ELEMENTS = r"""(?is)<!--.*?-->|<script\b[^>]*+>.*?</script\s*+>|<a(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+# An attribute: its name and its value, with quotes if it has any.
+ATTRIBUTE = r"""(?s)([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+# A character reference: a number, a hexadecimal number, or a name.
+REFERENCE = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
+# All characters that have a name in HTML, by name.
+NAMED = json.dumps({name[:-1]: char for name, char in html5.items() if name.endswith(";")})
 
 
 def _byte_hex(c):
@@ -45,43 +46,40 @@ def _utf8_char(cp):
     return F.decode(F.unhex(hexed), "UTF-8")
 
 
-def _decode_numeric_refs(c):
-    """Decode numeric character references (&#47;, &#x2F;, &#8364;); invalid ones stay as text.
+def decode_references(c):
+    """Decode all character references in one pass, so that '&#38;lt;' gives '&lt;'.
 
-    The href is split around the references and the pieces are joined back with each
-    reference's character, all with native array and bit functions.
+    The text is split around the references and joined again with their characters. Unknown
+    names and numbers that are no character stay as they are.
     """
-    pieces = F.split(c, NUMERIC_REF)
-    codes = F.regexp_extract_all(c, F.lit(NUMERIC_REF), 1)
+    pieces = F.split(c, REFERENCE)
+    codes = F.regexp_extract_all(c, F.lit(REFERENCE), 1)
+    names = F.from_json(F.lit(NAMED), "map<string,string>")
 
     def char_of(code):
-        value = F.when(code.startswith("x") | code.startswith("X"), F.conv(F.substring(code, 2, 6), 16, 10)).otherwise(code)
-        cp = value.cast("int")
-        valid = cp.between(1, 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
-        return F.when(valid, _utf8_char(cp)).otherwise(F.concat(F.lit("&#"), code, F.lit(";")))
+        digits = F.regexp_replace(code, "^#[xX]?0*", "")
+        number = F.when(F.length(digits) <= 7, F.when(code.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(digits)).try_cast("int")
+        valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+        char = F.when(code.startswith("#"), F.when(valid, _utf8_char(number))).otherwise(F.try_element_at(names, code))
+        return F.coalesce(char, F.concat(F.lit("&"), code, F.lit(";")))
 
     chars = F.concat(F.transform(codes, char_of), F.array(F.lit("")))
     return F.array_join(F.flatten(F.zip_with(pieces, chars, lambda p, ch: F.array(p, ch))), "")
 
 
-def _decode_entities(c):
-    c = _decode_numeric_refs(c)
-    for entity, char in ENTITIES:
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    return c
-
-
 def page_anchors(pages: DataFrame) -> DataFrame:
     """Every real anchor of every 200 page, in document order: (page_url, anchor_pos, href).
 
-    href is null for an anchor without one.
+    href is null for an anchor without one; of several, the first counts.
     """
     ok = pages.filter(F.col("status") == 200)
-    text = F.regexp_replace(F.regexp_replace(F.col("html"), COMMENTS, ""), SCRIPTS, "")
-    anchors = ok.select(F.col("url").alias("page_url"), F.posexplode(F.regexp_extract_all(text, F.lit(ANCHOR_ATTRS), 1)).alias("anchor_pos", "attrs"))
-    has_href = F.regexp_extract(F.col("attrs"), HREF, 0) != ""
-    raw = F.concat(*[F.regexp_extract(F.col("attrs"), HREF, i) for i in (1, 2, 3)])
-    return anchors.select("page_url", "anchor_pos", F.when(has_href, _decode_entities(raw)).alias("href"))
+    anchors = F.filter(F.regexp_extract_all("html", F.lit(ELEMENTS), 0), lambda tag: tag.rlike(r"(?i)^<a[\s/>]"))
+    tags = ok.select(F.col("url").alias("page_url"), F.posexplode(anchors).alias("anchor_pos", "tag"))
+    attributes = F.substring(F.col("tag"), 3, 1 << 30)
+    found = F.arrays_zip(F.regexp_extract_all(attributes, F.lit(ATTRIBUTE), 1).alias("name"), F.regexp_extract_all(attributes, F.lit(ATTRIBUTE), 2).alias("value"))
+    hrefs = tags.select("page_url", "anchor_pos", F.get(F.filter(found, lambda a: F.lower(a["name"]) == "href"), 0)["value"].alias("value"))
+    value = F.regexp_replace("value", r"""(?s)^(["'])(.*)\1$""", "$2")
+    return hrefs.select("page_url", "anchor_pos", F.when(F.col("value").isNotNull(), decode_references(value)).alias("href"))
 
 
 def link_for(page_url, href):
@@ -130,20 +128,26 @@ def year_folders(pages: DataFrame, root_suffix: str = "/demonstracoes_contabeis/
     )
 
 
+def candidate_archives(pages: DataFrame, n_years: int = 3) -> DataFrame:
+    """The '.zip' links in the newest year folders, with year and year_rank."""
+    zips = extract_links(pages, ".zip").select(F.col("page_url").alias("year_url"), "link")
+    return zips.join(F.broadcast(year_folders(pages, n=n_years)), "year_url")
+
+
 def discover_ledger_archives(pages: DataFrame, status: DataFrame, n_years: int = 3, n_archives: int = 3) -> tuple[DataFrame, DataFrame]:
     """The newest ``n_archives`` usable archives, walking years and links in descending order.
 
     ``status`` is the archive status table (see ``archives.archive_status``). A link is
     usable when the latest fetch of exactly that URL has a CSV member; unusable links
-    use no slot. Returns (kept: rank, year, link) and the status rows of every link tried.
+    use no slot. Returns (kept: rank, year, link) and the status rows of every link tried:
+    the walk stops at the last archive kept.
     """
-    years = year_folders(pages, n=n_years)
-    zips = extract_links(pages, ".zip").select(F.col("page_url").alias("year_url"), "link")
-    candidates = zips.join(F.broadcast(years), "year_url")
     newest = status.groupBy("url").agg(F.max_by(F.struct("fetched_at", "member"), "fetched_at").alias("_s"))
     usable = newest.select(F.col("url").alias("link"), F.col("_s.member").isNotNull().alias("usable"))
-    walked = candidates.join(usable, "link", "left").withColumn("usable", F.coalesce("usable", F.lit(False)))
+    walked = candidate_archives(pages, n_years).join(usable, "link", "left").withColumn("usable", F.coalesce("usable", F.lit(False)))
     order = [F.col("year_rank").asc(), F.col("link").desc()]
-    kept = top_k(walked.filter("usable"), order, n_archives, "rank").select("rank", "year", "link")
-    tried = status.join(candidates.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
-    return kept, tried
+    found = top_k(walked.filter("usable"), order, n_archives, "rank")
+    last = found.filter(F.col("rank") == n_archives).agg(F.max(F.struct("year_rank", "link"))).scalar()
+    reached = last.isNull() | (F.col("year_rank") < last["year_rank"]) | ((F.col("year_rank") == last["year_rank"]) & (F.col("link") >= last["link"]))
+    tried = status.join(walked.filter(reached).select(F.col("link").alias("url")).distinct(), "url", "left_semi")
+    return found.select("rank", "year", "link"), tried

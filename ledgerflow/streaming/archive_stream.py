@@ -45,7 +45,7 @@ def ingest_batch(batch: DataFrame, lines_path: str, status_path: str) -> None:
         .partitionBy("fetch_key").parquet(status_path)
     )
     newest = archives.latest_fetches(batch)
-    lines = materialized(archives.member_lines(newest).select("url", "member", "line_no", "line"), "archive_lines")
+    lines = materialized(archives.member_lines(newest), "archive_lines")
     parsed = archives.parse_member_lines(lines)
     # A url whose latest fetch yields no rows must still lose its earlier rows: it gets
     # one marker row (null line_no) so its partition is rewritten; readers skip markers.
