@@ -68,7 +68,7 @@ def ingest_ledger_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs, and skipped.
     """
     out = new_run_folder(spark, "ingest_ledger_archives")
-    rows, report = archives.ingest_ledger_archives(table(spark, tables_dir, "ledger_archives"))
+    rows, report = archives.ingest_with_report(table(spark, tables_dir, "ledger_archives"))
     files.write_parquet(report, posixpath.join(out, "archive_status"))
     return rows
 

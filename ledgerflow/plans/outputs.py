@@ -2,9 +2,8 @@
 warehouse refresh, quarter replacement, registry upserts and typed CSV loads.
 
 Each job has a library form that takes explicit output paths, and a (spark, tables_dir)
-form that writes below a fresh folder in the shared checkpoint location. Every write
-overwrites its target through Spark's commit protocol, so reruns replace outputs
-whole and a stopped run leaves no partial files behind.
+form that writes below a fresh folder in the shared checkpoint location. Tables that are
+read again later are replaced by publishing a new version; other outputs are overwritten.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from ledgerflow.functions import sql_rules as _sql
 from ledgerflow.operators import ledger, registry, summary, warehouse
 from ledgerflow.plans import inputs
 from ledgerflow.schemas import CONSOLIDATED, DATE, ENTITIES, EXPENSE_FACTS, MONEY, STRING, SUMMARY, SUMMARY_TABLE, struct
-from ledgerflow.session import checkpointed, materialized, new_run_folder
+from ledgerflow.session import materialized, new_run_folder
 from ledgerflow.sources import files
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, stored_table
 
 SUMMARY_ORDER = ["position"]
 
@@ -88,22 +87,22 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 def refresh_expense_warehouse(registry_rows: DataFrame, ledger_rows: DataFrame, out_dir: str) -> DataFrame:
     """Consolidate, summarise and write the four tables; one row per table with its stored row count.
 
-    Tables: 'consolidated', 'summary', 'entities', 'expenses'. Every table is overwritten
-    whole, so a rerun (also after a stop midway) leaves the same contents; empty ledgers
-    still give all four tables.
+    Tables: 'consolidated', 'summary', 'entities', 'expenses'. Every table is replaced
+    whole and in one step, so a stop midway leaves the old contents readable and a rerun
+    gives the full result; empty ledgers still give all four tables.
     """
     spark = registry_rows.sparkSession
     entities = registry.current_operators(registry_rows)
     enriched = ledger.enrich_ledger_rows(ledger.typed_ledger_rows(ledger_rows), entities)
     stable = materialized(ledger.consolidate(enriched), "consolidated")
     paths = {t: posixpath.join(out_dir, t) for t in ("consolidated", "summary", "entities", "expenses")}
-    files.write_parquet(stable.select(*ledger.CONSOLIDATED_COLUMNS), paths["consolidated"])
-    files.write_parquet(summary.expense_summary(stable).withColumn("loaded_at", F.current_timestamp()), paths["summary"])
-    files.write_parquet(entities, paths["entities"])
-    files.write_parquet(fact_rows(stable), paths["expenses"], partition_by=["period"])
+    files.publish(stable.select(*ledger.CONSOLIDATED_COLUMNS), paths["consolidated"])
+    files.publish(summary.expense_summary(stable).withColumn("loaded_at", F.current_timestamp()), paths["summary"])
+    files.publish(entities, paths["entities"])
+    files.publish(fact_rows(stable), paths["expenses"], partition_by=["period"])
     schemas = {"consolidated": CONSOLIDATED, "summary": SUMMARY_TABLE, "entities": ENTITIES, "expenses": EXPENSE_FACTS}
     counts = [
-        spark.read.schema(schemas[t]).parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        spark.read.schema(schemas[t]).parquet(files.published(spark, p)).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         for t, p in paths.items()
     ]
     out = counts[0]
@@ -129,9 +128,10 @@ def merge_quarters(existing: DataFrame, new: DataFrame, table_path: str, initial
         return df.withColumn("quarter_key", _quarter_key(F.col("quarter"), F.col("source"))).drop("quarter")
 
     if initialize:
-        keyed(existing).write.mode("overwrite").partitionBy("quarter_key").parquet(table_path)
+        files.write_parquet(keyed(existing), table_path, ["quarter_key"])
     (
         keyed(new)
+        .hint("rebalance", "quarter_key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("quarter_key")
@@ -145,14 +145,12 @@ def merge_quarters(existing: DataFrame, new: DataFrame, table_path: str, initial
 def upsert_dimension(entities: DataFrame, dimension_path: str) -> DataFrame:
     """Merge the current registry into the dimension table at ``dimension_path`` by key.
 
-    The merged rows are checkpointed before the table is overwritten, since the merge
-    reads the table it replaces. Applying it again with the same registry is a no-op.
+    The merge reads the current version and writes a new one, so a stopped write loses
+    nothing. Applying it again with the same registry is a no-op.
     """
     spark = entities.sparkSession
-    current = spark.read.parquet(dimension_path)
-    merged = checkpointed(warehouse.upsert_entities(current, entities))
-    files.write_parquet(merged, dimension_path)
-    return spark.read.parquet(dimension_path)
+    current = spark.read.parquet(files.published(spark, dimension_path))
+    return spark.read.parquet(files.publish(warehouse.upsert_entities(current, entities), dimension_path))
 
 
 def append_typed_csv(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
@@ -164,10 +162,8 @@ def append_typed_csv(spark: SparkSession, csv_path: str, table_path: str) -> Dat
     """
     schema = struct(registro_ans=STRING, data_evento=DATE, valor=MONEY, descricao_conta=STRING)
     loaded = materialized(files.load_typed_csv(spark, csv_path, schema), "typed_load")
-    try:
-        start = spark.read.parquet(table_path).agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
-    except Exception:
-        start = 0
+    existing = stored_table(spark, table_path)
+    start = existing.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0] if existing is not None else 0
     with_ids = loaded.select((F.monotonically_increasing_id() + F.lit(start)).alias("id"), *schema.fieldNames())
     with_ids.write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path).select("id", *schema.fieldNames())

@@ -201,8 +201,13 @@ def parse_member_lines(lines: DataFrame, file_col: str = "url") -> DataFrame:
     return union_groups(frames, INGESTED_SCHEMA)
 
 
-def ingest_ledger_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raw ledger rows from the chosen CSV member of each url's latest fetch, and the load report.
+def ingest_ledger_archives(archives: DataFrame) -> DataFrame:
+    """Raw ledger rows from the chosen CSV member of each url's latest fetch."""
+    return ingest_with_report(archives)[0]
+
+
+def ingest_with_report(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`ingest_ledger_archives`, and what came of each archive.
 
     The extracted lines are written once as a Parquet table in the shared folder, so
     the archives are unzipped once and lineage stops there; unreadable archives and

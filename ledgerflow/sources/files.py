@@ -8,7 +8,10 @@ a rerun replace the folder whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+import time
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 # Writer options that keep every field as it is: doubled quotes inside quoted fields,
@@ -65,23 +68,41 @@ def write_sorted_csv(df: DataFrame, path: str, order: list) -> None:
     write_csv(df.orderBy(*order), path)
 
 
-def write_json_lines(df: DataFrame, path: str, order: list | None = None) -> None:
-    """Overwrite ``path`` with JSON-lines part files (one object per row), optionally ordered."""
-    out = df.orderBy(*order) if order else df
-    out.write.mode("overwrite").json(path)
-
-
 def write_text_lines(lines: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the single string column of ``lines`` as text part files."""
     lines.write.mode("overwrite").text(path)
 
 
+def _writer(df: DataFrame, partition_by: list[str] | None) -> DataFrameWriter:
+    """A Parquet writer; rows of one partition folder are gathered first, so it gets few files.
+
+    Spark splits a folder's rows over several tasks again if they are many.
+    """
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with Parquet, optionally partitioned (one folder per value)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _writer(df, partition_by).mode("overwrite").parquet(path)
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Replace the table at ``path`` in one step, whatever happens on the way; returns the version's path.
+
+    The rows go to a new version folder below ``path``. It counts once its ``_SUCCESS`` file is
+    there, which Spark writes last, so a stopped write leaves the table as it was. Older versions
+    stay until the owner of the table removes them.
+    """
+    version = posixpath.join(path, "_versions", f"{time.time_ns():020d}")
+    _writer(df, partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version)
+    return version
+
+
+def published(spark: SparkSession, path: str) -> str:
+    """Where the current contents of a table lie: its newest finished version, else ``path`` itself."""
+    versions = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_versions", "*", "_SUCCESS"))
+    found = versions.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(versions)
+    return max((f.getPath().getParent().toString() for f in found or ()), default=path)
 
 
 def load_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import INPUT_SCHEMAS
@@ -39,3 +40,13 @@ def stream_source(path: str) -> tuple[str, dict[str, str]]:
     if "://" not in local and os.path.isfile(local):
         return os.path.dirname(local) or ".", {"pathGlobFilter": os.path.basename(local)}
     return path, {}
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet. Any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

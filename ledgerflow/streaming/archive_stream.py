@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.tables import stream_source
+from ledgerflow.sources.tables import stored_table, stream_source
 from ledgerflow.schemas import LEDGER_ARCHIVES, LEDGER_FIELDS
 from ledgerflow.sources import archives
 from ledgerflow.session import materialized
@@ -26,36 +26,26 @@ def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(folder)
 
 
-def _url_key(url_col):
-    return F.sha2(url_col, 256)
+def ingest_batch(batch: DataFrame, batch_id: int, lines_path: str, status_path: str) -> None:
+    """Ingest one micro-batch of archive rows: their status, and the lines of each url's latest fetch.
 
+    Both tables have one folder per batch, so a batch that is replayed rewrites its own folder and
+    nothing else. Rows carry their fetch time; readers take the latest fetch of each url.
+    """
+    lines = materialized(archives.member_lines(archives.latest_fetches(batch)), "archive_lines")
+    fetched = lines.filter("line_no IS NULL").select("url", "fetched_at")
+    rows = archives.parse_member_lines(lines).join(fetched, "url")
+    rows.write.mode("overwrite").parquet(posixpath.join(lines_path, f"batch={batch_id}"))
+    archives.load_report(lines).write.mode("overwrite").parquet(posixpath.join(status_path, f"batch={batch_id}"))
 
-def ingest_batch(batch: DataFrame, lines_path: str, status_path: str) -> None:
-    """Ingest one micro-batch of archive rows.
 
-    Status rows are written per fetch and the parsed lines per url, both into tables
-    partitioned by key with dynamic partition overwrite: a url fetched again replaces
-    exactly its own partition, and a replayed batch rewrites the same partitions.
-    """
-    status = archives.archive_status(batch).withColumn(
-        "fetch_key", F.sha2(F.concat_ws("|", "url", F.col("fetched_at").cast("string")), 256)
-    )
-    (
-        status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fetch_key").parquet(status_path)
-    )
-    newest = archives.latest_fetches(batch)
-    lines = materialized(archives.member_lines(newest), "archive_lines")
-    parsed = archives.parse_member_lines(lines)
-    # A url whose latest fetch yields no rows must still lose its earlier rows: it gets
-    # one marker row (null line_no) so its partition is rewritten; readers skip markers.
-    empty = newest.select("url").join(parsed.select("url").distinct(), "url", "left_anti")
-    markers = empty.select("url", F.lit(None).cast("long").alias("line_no"), *[F.lit(None).cast("string").alias(f) for f in LEDGER_FIELDS])
-    rows = parsed.unionByName(markers).withColumn("url_key", _url_key(F.col("url")))
-    (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("url_key").parquet(lines_path)
-    )
+def latest_lines(spark: SparkSession, lines_path: str, status_path: str) -> DataFrame:
+    """Ingested rows of the latest fetch of every url; a latest fetch without rows gives none."""
+    status, lines = stored_table(spark, status_path), stored_table(spark, lines_path)
+    if status is None or lines is None:
+        return spark.createDataFrame([], archives.INGESTED_SCHEMA)
+    newest = status.groupBy("url").agg(F.max(F.struct("fetched_at", "batch")).alias("_n")).select("url", "_n.*")
+    return lines.join(newest, ["url", "fetched_at", "batch"], "left_semi").select("url", "line_no", *LEDGER_FIELDS)
 
 
 def run_archive_ingest(archive_stream: DataFrame, out_dir: str, available_now: bool = True):
@@ -64,7 +54,7 @@ def run_archive_ingest(archive_stream: DataFrame, out_dir: str, available_now: b
     status_path = posixpath.join(out_dir, "status")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, lines_path, status_path)
+        ingest_batch(batch, batch_id, lines_path, status_path)
 
     writer = archive_stream.writeStream.foreachBatch(each).option(
         "checkpointLocation", posixpath.join(out_dir, "checkpoint")
@@ -77,9 +67,4 @@ def stream_archive_ingest_from(spark: SparkSession, archives_path: str, out_dir:
     """Run the archive ingest stream to completion; return the ingested rows."""
     query = run_archive_ingest(read_archive_stream(spark, archives_path, FILES_PER_TRIGGER), out_dir)
     query.awaitTermination()
-    lines_path = posixpath.join(out_dir, "lines")
-    try:
-        stored = spark.read.parquet(lines_path)
-    except Exception:
-        return spark.createDataFrame([], archives.INGESTED_SCHEMA)
-    return stored.filter(F.col("line_no").isNotNull()).select("url", "line_no", *LEDGER_FIELDS)
+    return latest_lines(spark, posixpath.join(out_dir, "lines"), posixpath.join(out_dir, "status"))

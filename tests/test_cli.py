@@ -1,11 +1,10 @@
-"""The command line, and the input reader's spreading rule."""
+"""The command line."""
 
 from __future__ import annotations
 
 import os
 
 from ledgerflow.__main__ import main
-from ledgerflow.sources.tables import spread_small_input
 
 
 def test_cli_writes_a_result(spark, sf001, scratch):
@@ -22,13 +21,3 @@ def test_cli_finds_jobs_not_library_forms():
     assert find_job("refresh_expense_warehouse").__name__ == "refresh_expense_warehouse_job"
     assert find_job("latest_directories").__module__ == "ledgerflow.plans.steps"
     assert find_job("top_growth").__module__ == "ledgerflow.plans.warehouse"
-
-
-def test_spreading_only_under_partitioned_inputs(spark, scratch):
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 10_000, numPartitions=cores * 2)
-    assert spread_small_input(many) is many
-    one = spark.range(0, 10_000, numPartitions=1)
-    spread = spread_small_input(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(10_000))

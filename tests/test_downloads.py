@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import warnings
 import zipfile
+from html.parser import HTMLParser
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import downloads
-from ledgerflow.sources import archives, listings
+from ledgerflow.sources import archives, ledger_files, listings
+from tests.helpers import source_lines
 
 TS = dt.datetime(2025, 1, 1)
 
@@ -117,3 +121,57 @@ def test_copies_of_a_fetch_count_once(spark, sf001):
     assert sorted(map(tuple, archives.archive_status(doubled).collect())) == sorted(map(tuple, archives.archive_status(arch).collect()))
     once = sorted(map(tuple, archives.ingest_ledger_archives(arch).collect()))
     assert sorted(map(tuple, archives.ingest_ledger_archives(doubled).collect())) == once
+
+
+class Anchors(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.hrefs = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            self.hrefs.append(dict(reversed(attrs)).get("href"))
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<a href="relat&oacute;rio.csv">x</a><a href="pa&ccedil;o&period;csv">x</a>',
+        '<a href="x&#38;lt;y.csv">x</a><a href="z&#00000046;csv">x</a><a href="&#x000000000041;.csv">x</a>',
+        '<a class="c"href="a.csv">x</a><a title="a > b" href="b.csv">x</a>',
+        '<a title=" href=fake.csv " href="real.csv">x</a><a data-href="no.csv">x</a><A HREF = \'c.csv\'>x</A>',
+        '<script>if (a <!-- b) {}</script><a href="kept.csv">x</a><!-- <a href="no.csv"> --><a href=d.csv>x</a>',
+        "<a\nhref='e.csv'\ntitle='>'>x</a><abbr href=no.csv>x</abbr><a>x</a><a href>x</a>",
+    ],
+)
+def test_anchors_agree_with_an_html_parser(spark, html):
+    parser = Anchors()
+    parser.feed(html)
+    found = listings.page_anchors(pages(spark, [("http://h/", 200, html)])).orderBy("anchor_pos").collect()
+    assert [r["href"] or None for r in found] == [h or None for h in parser.hrefs]
+
+
+def test_the_chosen_member_is_read_and_damage_reported(spark):
+    # Made-up archives: two members of one name, and one whose bytes are damaged.
+    buf = io.BytesIO()
+    with warnings.catch_warnings(), zipfile.ZipFile(buf, "w") as z:
+        warnings.simplefilter("ignore")
+        z.writestr("a.csv", "REG_ANS;DATA\n1;x\n2;y\n3;z;long\n")
+        z.writestr("a.csv", "REG_ANS\n9\n")
+    damaged = bytearray(buf.getvalue())
+    damaged[damaged.index(b"1;x")] ^= 1
+    arch = spark.createDataFrame([("twice", TS, buf.getvalue()), ("damaged", TS, bytes(damaged)), ("none", TS, zip_bytes({"a.txt": b""})), ("junk", TS, None)],
+                                 "url string, fetched_at timestamp, content binary")
+    rows, report = archives.ingest_with_report(arch)
+    assert sorted((r["url"], r["line_no"], r["reg_ans"]) for r in rows.collect()) == [("twice", 2, "1"), ("twice", 3, "2")]
+    got = {r["url"]: (r["member"], r["status"], r["kept_lines"], r["dropped_lines"]) for r in report.collect()}
+    assert got == {"twice": ("a.csv", "loaded", 2, 1), "damaged": ("a.csv", "failed", 0, 0), "none": (None, "no_csv", 0, 0), "junk": (None, "unreadable", 0, 0)}
+
+
+def test_a_quote_within_a_field_quotes_nothing(spark):
+    # Made-up file: the second line has four fields, one more than the header.
+    text = 'REG_ANS;DESCRICAO;VL_SALDO_FINAL\nx 5";y;z 6";w\n1;"a;b ""c""";2,00\n2;d 5";3,00'
+    lines = source_lines(spark, {"/demonstracoes_contabeis/2024/1T2024.csv": text})
+    got = sorted((r["line_no"], r["entity_id"], r["description"]) for r in ledger_files.load_ledger_files(lines).collect())
+    assert got == [(3, "1", 'a;b "c"'), (4, "2", 'd 5"')]
+    assert ledger_files.ledger_file_status(lines).first()["kept_lines"] == 2

@@ -58,6 +58,7 @@ CASES = [
     (streams.stream_ledger_ingest, ledger_stream.STREAM_LEDGER_INGEST_SQL),
     (streams.stream_entity_quarter_totals, ledger_stream.STREAM_ENTITY_QUARTER_TOTALS_SQL),
     (ledgers.operator_quarter_changes, summary.OPERATOR_QUARTER_CHANGES_SQL),
+    (ledgers.state_growth, summary.STATE_GROWTH_SQL),
     (ledgers.account_class_totals, summary.ACCOUNT_CLASS_TOTALS_SQL),
     (ledgers.registry_field_changes, registry.REGISTRY_FIELD_CHANGES_SQL),
     (ledgers.state_segment_quarter_totals, summary.STATE_SEGMENT_QUARTER_TOTALS_SQL),

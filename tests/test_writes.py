@@ -7,6 +7,7 @@ import os
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import warehouse
 from ledgerflow.plans import outputs
@@ -100,3 +101,43 @@ def test_typed_load_fails_on_bad_row(spark, scratch):
     with pytest.raises(Exception):
         outputs.append_typed_csv(spark, bad, table)
     assert spark.read.parquet(table).count() == 4
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark, scratch):
+    rows = [(text, text, text, None, text, D("1.00"), True, None) for text in ("", None, " ", "x")]
+    df = spark.createDataFrame(rows, CONSOLIDATED)
+    for write in (files.write_csv, files.write_gzip_csv):
+        write(df, os.path.join(scratch, "out"))
+        assert multiset(files.read_csv(spark, os.path.join(scratch, "out"), CONSOLIDATED).collect()) == multiset(rows)
+    files.write_csv(df.select("name", "amount"), os.path.join(scratch, "typed"))
+    loaded = files.load_typed_csv(spark, os.path.join(scratch, "typed"), df.select("name", "amount").schema)
+    assert multiset(loaded.select("name").collect()) == multiset([("",), (None,), (" ",), ("x",)])
+
+
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, scratch):
+    path = os.path.join(scratch, "table")
+    assert files.published(spark, path) == path
+    files.publish(spark.range(5), path)
+    broken = spark.range(100).select(F.when(F.col("id") > 90, F.raise_error(F.lit("stopped on purpose"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        files.publish(broken, path)
+    assert spark.read.parquet(files.published(spark, path)).count() == 5
+    files.publish(spark.range(7), path)
+    assert spark.read.parquet(files.published(spark, path)).count() == 7
+
+
+def test_a_partition_folder_gets_one_small_file(spark, scratch):
+    path = os.path.join(scratch, "parts")
+    files.write_parquet(spark.range(0, 800, numPartitions=8).select("id", (F.col("id") % 4).alias("part")), path, ["part"])
+    assert [sum(n.endswith(".parquet") for n in os.listdir(os.path.join(path, f"part={i}"))) for i in range(4)] == [1] * 4
+
+
+def test_ids_start_afresh_only_without_a_table(spark, scratch):
+    from ledgerflow.sources.tables import stored_table
+
+    assert stored_table(spark, os.path.join(scratch, "none")) is None
+    os.makedirs(os.path.join(scratch, "broken"))
+    with open(os.path.join(scratch, "broken", "a.parquet"), "w") as f:
+        f.write("made up: not Parquet")
+    with pytest.raises(Exception):
+        stored_table(spark, os.path.join(scratch, "broken"))
