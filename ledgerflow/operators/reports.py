@@ -187,3 +187,7 @@ SELECT position, name, state, total,
        CAST(sum(total) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
          / CAST(sum(total) OVER () AS DOUBLE) AS cumulative_share
 FROM summary"""
+
+SEARCH_ENTITIES_SQL = _sql.ledger_ctes("summary") + """
+SELECT name, state, total, mean, stddev, position FROM summary
+WHERE lower(name) LIKE '%saude%' OR lower(name) LIKE '%saúde%'"""

@@ -54,15 +54,6 @@ def audit_key_constraints(
     )
 
 
-def upsert_operators(operators: DataFrame, entities: DataFrame) -> DataFrame:
-    """Registry rows replace or insert dimension rows by exact key; retired operators stay.
-
-    Columns: entity_id, tax_id, name, segment, state, origin ('registry' or 'warehouse').
-    Applying the same upsert to its own output gives the same table.
-    """
-    return upsert_entities(operators_as_entities(operators), entities)
-
-
 def warehouse_facts(expense_entries: DataFrame) -> DataFrame:
     """Existing warehouse facts in the merged layout, with their quarter."""
     return expense_entries.select(
@@ -87,18 +78,6 @@ def ledger_facts(consolidated: DataFrame) -> DataFrame:
     )
 
 
-def replace_quarters(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Existing facts of quarters the new facts don't cover, plus every new fact.
-
-    Both inputs are in the merged layout (see :func:`warehouse_facts`). A fact with no
-    quarter (null date) is never replaced. The new quarters form a one-row-per-quarter
-    table, so the anti join broadcasts it.
-    """
-    quarters = new.select("quarter").filter(F.col("quarter").isNotNull()).distinct()
-    kept = existing.join(F.broadcast(quarters), "quarter", "left_anti")
-    return kept.unionByName(new)
-
-
 def operators_as_entities(operators: DataFrame) -> DataFrame:
     """The warehouse dimension in entity layout (entity_id, tax_id, name, segment, state)."""
     return operators.select(

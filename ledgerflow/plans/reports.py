@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import reports, summary
 from ledgerflow.plans import inputs
 from ledgerflow.plans.outputs import write_summary_csv
-from ledgerflow.session import checkpointed, new_run_folder
+from ledgerflow.session import new_run_folder
 from ledgerflow.sources import files
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The expense summary, checkpointed: it is small (one row per name and state) and
-    report jobs read it more than once, so the ledgers are processed once."""
-    return checkpointed(summary.expense_summary(inputs.consolidated(spark, tables_dir)))
+    """The expense summary. Numbering its rows has already stored them, so report jobs can read
+    it more than once without processing the ledgers again."""
+    return summary.expense_summary(inputs.consolidated(spark, tables_dir))
 
 
 def stored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def list_entities(
     return reports.list_entities(stored_summary(spark, tables_dir), page, page_limit, search)
 
 
+def search_entities(spark: SparkSession, tables_dir: str, search: str = "sa[uú]de") -> DataFrame:
+    """All summary rows whose legal name has a match for ``search``, ignoring case."""
+    return reports.search_by_name(_summary(spark, tables_dir), search)
+
+
 def expense_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand total and per-state totals; the ordered state object is written as JSON too."""
     stats = reports.expense_statistics(_summary(spark, tables_dir))

@@ -135,19 +135,19 @@ def group_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of all summary totals (0 for an empty summary), one row."""
-    s = summary.expense_summary(inputs.consolidated(spark, tables_dir))
+    s = group_stats(spark, tables_dir)
     return s.agg(F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(20,2)").alias("grand_total"))
 
 
 def total_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary totals re-aggregated per state."""
-    s = summary.expense_summary(inputs.consolidated(spark, tables_dir))
+    s = group_stats(spark, tables_dir)
     return s.groupBy("state").agg(F.sum("total").cast("decimal(20,2)").alias("state_total"))
 
 
 def page_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match count and page count of the first summary page (one row)."""
-    return reports.page_metadata(summary.expense_summary(inputs.consolidated(spark, tables_dir)))
+    return reports.page_metadata(group_stats(spark, tables_dir))
 
 
 def distinct_entities_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

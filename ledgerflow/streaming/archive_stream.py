@@ -27,14 +27,14 @@ def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, lines_path: str, status_path: str) -> None:
-    """Ingest one micro-batch of archive rows: their status, and the lines of each url's latest fetch.
+    """Ingest one micro-batch of archive rows: the status of every fetch, and each url's latest lines.
 
     Both tables have one folder per batch, so a batch that is replayed rewrites its own folder and
     nothing else. Rows carry their fetch time; readers take the latest fetch of each url.
     """
-    lines = materialized(archives.member_lines(archives.latest_fetches(batch)), "archive_lines")
-    fetched = lines.filter("line_no IS NULL").select("url", "fetched_at")
-    rows = archives.parse_member_lines(lines).join(fetched, "url")
+    lines = materialized(archives.member_lines(archives.unique_fetches(batch)), "archive_lines")
+    newest = lines.filter("line_no IS NULL").groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    rows = archives.parse_member_lines(lines.join(newest, ["url", "fetched_at"], "left_semi")).join(newest, "url")
     rows.write.mode("overwrite").parquet(posixpath.join(lines_path, f"batch={batch_id}"))
     archives.load_report(lines).write.mode("overwrite").parquet(posixpath.join(status_path, f"batch={batch_id}"))
 

@@ -11,7 +11,6 @@ from ledgerflow.functions import sql_rules as _sql
 from ledgerflow.operators import ledger, registry
 from ledgerflow.sources.tables import stream_source
 from ledgerflow.schemas import LEDGER_ROWS
-from ledgerflow.sources.tables import read_table, table_path
 
 
 # Files taken per micro-batch: bounds a batch's size while files keep landing.
@@ -161,14 +160,6 @@ def stream_entity_quarter_totals_from(spark: SparkSession, ledger_path: str, reg
     return spark.read.parquet(sink).select("entity_id", "period", "total", "rows")
 
 
-def ledger_table_path(tables_dir: str) -> str:
-    return table_path(tables_dir, "ledger_rows")
-
-
-def registry_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "registry_rows")
-
-
 # Reference SQL (DuckDB): what the stream's sinks hold once the whole table has arrived.
 STREAM_LEDGER_INGEST_SQL = (
     _sql.ledger_ctes("consolidated")

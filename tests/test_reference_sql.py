@@ -53,6 +53,7 @@ CASES = [
     (report_jobs.expense_statistics, reports.EXPENSE_STATISTICS_SQL),
     (report_jobs.state_chart_top10, reports.STATE_CHART_TOP10_SQL),
     (report_jobs.list_entities, reports.LIST_ENTITIES_SQL),
+    (report_jobs.search_entities, reports.SEARCH_ENTITIES_SQL),
     (report_jobs.formatted_summary_report, reports.FORMATTED_SUMMARY_REPORT_SQL),
     (report_jobs.pareto_summary, reports.PARETO_SUMMARY_SQL),
     (streams.stream_ledger_ingest, ledger_stream.STREAM_LEDGER_INGEST_SQL),
