@@ -29,6 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = materialized(_star(_star(links, small=False), small=True), "links")
         # stars: every node points to one other, which points nowhere
-        points_on = links.join(links.select(F.col("a").alias("b")), "b", "left_semi")
-        if points_on.isEmpty() and links.groupBy("a").count().filter("count > 1").isEmpty():
+        out, into = F.lit(1).alias("out"), F.lit(0).alias("out")
+        ends = links.select(F.col("a").alias("node"), out).unionByName(links.select(F.col("b").alias("node"), into))
+        counts = ends.groupBy("node").agg(F.sum("out").alias("out"), F.count_if(F.col("out") == 0).alias("into"))
+        if counts.filter("out > 1 OR (out > 0 AND into > 0)").isEmpty():
             return links

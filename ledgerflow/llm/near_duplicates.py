@@ -6,10 +6,11 @@ of its weight: a point at height u counts if u is below the weight. A register k
 earliest time. Two texts agree in a register with a chance equal to their weighted Jaccard
 similarity, and points later than the time by which all registers are filled are never made.
 
-Texts that agree in a whole band of registers are candidates. In each band's bucket, one
-document is compared with all others, on the bags themselves. A bucket whose documents are in
-one class by then is done; the others go on with more leaders. So a bucket of n copies costs n
-comparisons, not n squared, and no link between two classes is missed.
+Texts that agree in a whole band of registers are candidates. In each band's bucket one text
+leads and is compared with the members of other classes, on the bags themselves: the one that
+shares most buckets with others, which is likely what the others were copied from. New leaders
+follow as long as they find links, so a bucket of n copies costs a few times n comparisons, not
+n squared. Small buckets are compared in full.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: 20 bands of 5 registers find a pair of similarity 0.8 with a chance of 99.96 percent.
 BANDS, BAND_REGISTERS = 20, 5
-CACHE_WORDS = 300_000
+#: Buckets of up to so many texts are compared in full; larger ones as long as leaders find links.
+SMALL_BUCKET = 4
+CACHE_WORDS = 200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -158,26 +161,30 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
 def text_classes(texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Links from distinct texts to the text that stands for their class (columns a and b)."""
     bands = materialized(_bands(texts), "bands")
-    crowded = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    members = materialized(bands.join(crowded, "band").withColumn("class", F.col("text_key")), "members")
-    classes, parts = None, 1
-    while classes is None or not members.isEmpty():
-        # one leader for each part of a bucket; it is compared with all members of other classes
-        part = F.pmod(F.xxhash64("text_key", F.lit(parts)), F.lit(parts))
-        leaders = members.groupBy("band", part.alias("part")).agg(F.min(F.struct("text_key", "class")).alias("leader"))
-        leaders = materialized(leaders.select("band", "leader"), "leaders")
-        pairs = members.join(leaders, "band").filter("class <> leader.class")
+    crowded = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = materialized(bands.join(crowded, "band"), "members")
+    # the text that shares most buckets with others is the likeliest source of a bucket's copies
+    central = shared.groupBy("text_key").agg(F.sum("n").alias("company"))
+    members = materialized(shared.join(central, "text_key").select("band", "text_key", "company", F.col("text_key").alias("class")), "members")
+    classes = texts.select(F.col("text_key").alias("a"), F.col("text_key").alias("b")).limit(0)
+    while not members.isEmpty():
+        # the leader of each bucket is compared with all members of other classes
+        leaders = members.groupBy("band").agg(F.max(F.struct("company", "text_key", "class")).alias("leader"))
+        led = materialized(members.join(materialized(leaders, "leaders"), "band").filter("text_key <> leader.text_key"), "led")
+        pairs = led.filter("class <> leader.class")
         pairs = pairs.select(F.greatest("text_key", "leader.text_key").alias("a"), F.least("text_key", "leader.text_key").alias("b")).distinct()
-        links = _similar(pairs, texts, min_similarity)
-        classes = connected_components(links if classes is None else classes.unionByName(links))
-        # leaders are done, and so are buckets whose other members are all in one class
-        done = leaders.select("band", F.col("leader.text_key").alias("text_key"))
-        rest = members.select("band", "text_key").join(done, ["band", "text_key"], "left_anti")
-        rest = rest.join(classes.withColumnsRenamed({"a": "text_key", "b": "class"}), "text_key", "left")
-        rest = materialized(rest.withColumn("class", F.coalesce("class", "text_key")), "members")
-        mixed = rest.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
-        members = materialized(rest.join(mixed.select("band"), "band"), "members")
-        parts *= 4
+        links = materialized(_similar(pairs, texts, min_similarity), "links")
+        if not links.isEmpty():
+            classes = connected_components(classes.unionByName(links))
+        now = classes.withColumnsRenamed({"a": "text_key", "b": "new"})
+        of_leader = classes.withColumnsRenamed({"a": "leader_key", "b": "leader_new"})
+        led = led.withColumn("leader_key", F.col("leader.text_key")).join(now, "text_key", "left").join(of_leader, "leader_key", "left")
+        led = led.withColumns({"new": F.coalesce("new", "text_key"), "leader_new": F.coalesce("leader_new", "leader_key")})
+        rest = materialized(led.withColumn("joined", (F.col("class") != F.col("leader.class")) & (F.col("new") == F.col("leader_new"))), "members")
+        # leaders are done; so are buckets in one class, and large ones whose leader found nothing new
+        open_ = rest.groupBy("band").agg(F.min("new").alias("low"), F.max("new").alias("high"), F.count(F.lit(1)).alias("n"), F.max("joined").alias("joined"))
+        open_ = open_.filter("low <> high").filter(F.col("joined") | (F.col("n") < SMALL_BUCKET)).select("band")
+        members = materialized(rest.join(open_, "band").select("band", "text_key", "company", F.col("new").alias("class")), "members")
     return classes
 
 
