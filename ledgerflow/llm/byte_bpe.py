@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.pieces import BLOCK, split_pieces, text_blocks
 
 #: Entries a worker keeps before it starts afresh: states of the transducer, encoded pieces.
-MAX_STATES = 150_000
-MAX_PIECES = 200_000
+MAX_STATES = 90_000
+MAX_PIECES = 110_000
 #: Bytes read after which the tokens that are certain by then are emitted.
 LOOKAHEAD = 4096
 #: Later than any merge.
@@ -102,7 +102,7 @@ class BpeTransducer:
                     before, a = a, self._halves(a)[1]
                 else:  # of equal merges the left one comes first
                     before, b = b + 1, self._halves(b)[0]
-            if len(self._neighbours) > 4 * self.max_states:
+            if len(self._neighbours) > 2 * self.max_states:
                 self._neighbours.clear()
             self._neighbours[left, right] = known
         return known
