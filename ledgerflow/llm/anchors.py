@@ -130,7 +130,8 @@ def repeated_runs(texts: DataFrame, unit: Unit) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found[i : i + 10_000], strict=True)], names)
 
     found = materialized(texts.select("text_key", "text").mapInArrow(seeds, "text_key binary, seed long"), "seeds")
-    repeated = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("seed")
+    # stored first, so that the join can split a seed that very many texts have
+    repeated = materialized(found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("seed"), "repeated-seeds")
     wanted = found.join(repeated, "seed").groupBy("text_key").agg(F.collect_set("seed").alias("seeds"))
     candidates = texts.select("text_key", "text", "first_doc").join(wanted.hint("shuffle_hash"), "text_key")
     schema = "text_key binary, doc long, seed long, first long, n long, anchor long, run binary"
@@ -173,7 +174,9 @@ def cut(documents: DataFrame, texts: DataFrame, unit: Unit, runs: DataFrame, own
     spans (removed units from start up to end, in order and apart) and kept_sha256.
     """
     ranges = single.groupBy("run_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    found = runs.select("text_key", "doc", "first", "n", "run_key").join(owners.select("run_key", "owner"), "run_key").join(ranges, "run_key", "left")
+    # stored first, so that the join can split a run that very many texts have
+    known = materialized(owners.select("run_key", "owner").join(ranges, "run_key", "left"), "owners")
+    found = runs.select("text_key", "doc", "first", "n", "run_key").join(known, "run_key")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n").alias("end")))
     found = found.withColumn("ranges", F.when(F.col("doc") > F.col("owner"), whole).otherwise(F.col("ranges"))).filter("ranges IS NOT NULL")
     shift = lambda r: F.struct((r["start"] + F.col("first")).alias("start"), (r["end"] + F.col("first") + unit.window - 1).alias("end"))
