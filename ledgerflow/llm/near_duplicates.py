@@ -11,11 +11,18 @@ leads and is compared with the members of other classes, on the bags themselves:
 shares most buckets with others, which is likely what the others were copied from. New leaders
 follow as long as they find links, so a bucket of n copies costs a few times n comparisons, not
 n squared. Small buckets are compared in full.
+
+Texts that no leader settles, such as pages made from one template, are joined on their rarest
+shingles. Two similar texts must share one of those, and its place among the shingles of both
+bounds what they can have in common, so no such pair is missed. Pages of one template that are
+0.65 similar or more mostly pass this bound: a large group of them can cost up to the square of
+its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +40,8 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 20, 5
 #: Buckets of up to so many texts are compared in full; larger ones as long as leaders find links.
 SMALL_BUCKET = 4
+#: Counters that tell frequent shingles from rare ones; shingles share them by hash.
+COUNTERS = 1 << 20
 CACHE_WORDS = 200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -158,6 +167,76 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     return both.mapInArrow(verify, "a binary, b binary")
 
 
+def elements(bag: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A number for each shingle of a bag; the second of two equal ones has another number than the first."""
+    keys, counts = bag
+    earlier = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(keys, counts) + earlier.astype(np.uint64) * _STEP)
+
+
+def _rarest(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The rarest shingles of every text, one of which any similar text must have as well.
+
+    Returns text_key, shingle, at (rarer shingles in the text) and size (all its shingles).
+    Shingles that only one text has are left out.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, n = WordHashes(), np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                np.add.at(n, (elements(bag_of(text, hashes)) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["counter", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).filter("n > 1").toArrow()
+    frequency = np.ones(COUNTERS, np.int64)
+    frequency[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                rows, found = [], [np.empty((3, 0), np.int64)]
+                for row, text in enumerate(part.column(1).to_pylist()):
+                    own = elements(bag_of(text, hashes))
+                    often = shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]
+                    line = np.lexsort((own, often))[: int((1 - min_similarity) * len(own) + 1e-6) + 1]
+                    at = np.flatnonzero(often[line] > 1)
+                    rows.append(np.full(len(at), row))
+                    found.append(np.stack([own[line[at]].view(np.int64), at, np.full(len(at), len(own))]))
+                columns = [pa.array(column) for column in np.concatenate(found, axis=1)]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(np.concatenate(rows))), *columns], ["text_key", "shingle", "at", "size"])
+
+    return texts.select("text_key", "text").mapInArrow(select, "text_key binary, shingle long, at long, size long")
+
+
+def _settled(classes: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The classes with all links between the given texts.
+
+    For each shingle, the text with the fewest rarer ones is compared first: it joins most copies
+    to one class. Then all pairs that are still apart follow.
+    """
+    rare = materialized(_rarest(texts, min_similarity), "rare-shingles")
+    # at the first shingle that two texts share, all others they share are still to come
+    left = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
+    apart = (F.col("class") != F.col("other.class")) & (left >= min_similarity / (1 + min_similarity) * (F.col("size") + F.col("other.size")) - 1e-6)
+    for first in (True, False):
+        own = rare.join(classes.withColumnsRenamed({"a": "text_key", "b": "class"}), "text_key", "left").withColumn("class", F.coalesce("class", "text_key"))
+        mixed = own.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min(F.struct("at", "size", "text_key", "class")).alias("other"))
+        # stored first, so that the join can split a shingle that very many texts have
+        mixed = materialized(mixed.filter("low <> high").select("shingle", "other"), "mixed-shingles")
+        own = materialized(own.join(mixed.select("shingle"), "shingle"), "rare-shingles")
+        others = mixed if first else own.select("shingle", F.struct("at", "size", "text_key", "class").alias("other"))
+        pairs = own.join(others, (own["shingle"] == others["shingle"]) & apart & (F.lit(first) | (F.col("text_key") > F.col("other.text_key"))))
+        pairs = pairs.select(F.greatest("text_key", "other.text_key").alias("a"), F.least("text_key", "other.text_key").alias("b")).distinct()
+        links = materialized(_similar(pairs, texts, min_similarity), "links")
+        if not links.isEmpty():
+            classes = connected_components(classes.unionByName(links))
+    return classes
+
+
 def text_classes(texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Links from distinct texts to the text that stands for their class (columns a and b)."""
     bands = materialized(_bands(texts), "bands")
@@ -167,6 +246,7 @@ def text_classes(texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
     central = shared.groupBy("text_key").agg(F.sum("n").alias("company"))
     members = materialized(shared.join(central, "text_key").select("band", "text_key", "company", F.col("text_key").alias("class")), "members")
     classes = texts.select(F.col("text_key").alias("a"), F.col("text_key").alias("b")).limit(0)
+    unsettled = []
     while not members.isEmpty():
         # the leader of each bucket is compared with all members of other classes
         leaders = members.groupBy("band").agg(F.max(F.struct("company", "text_key", "class")).alias("leader"))
@@ -181,11 +261,16 @@ def text_classes(texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
         led = led.withColumn("leader_key", F.col("leader.text_key")).join(now, "text_key", "left").join(of_leader, "leader_key", "left")
         led = led.withColumns({"new": F.coalesce("new", "text_key"), "leader_new": F.coalesce("leader_new", "leader_key")})
         rest = materialized(led.withColumn("joined", (F.col("class") != F.col("leader.class")) & (F.col("new") == F.col("leader_new"))), "members")
-        # leaders are done; so are buckets in one class, and large ones whose leader found nothing new
+        # leaders are done, and so are buckets in one class; large ones whose leader found nothing new are left for later
         open_ = rest.groupBy("band").agg(F.min("new").alias("low"), F.max("new").alias("high"), F.count(F.lit(1)).alias("n"), F.max("joined").alias("joined"))
-        open_ = open_.filter("low <> high").filter(F.col("joined") | (F.col("n") < SMALL_BUCKET)).select("band")
-        members = materialized(rest.join(open_, "band").select("band", "text_key", "company", F.col("new").alias("class")), "members")
-    return classes
+        open_ = open_.filter("low <> high").select("band", (F.col("joined") | (F.col("n") < SMALL_BUCKET)).alias("go_on"))
+        rest = materialized(rest.join(open_, "band").select("band", "text_key", "company", F.col("new").alias("class"), "go_on"), "members")
+        unsettled.append(rest.filter("NOT go_on").select("text_key"))
+        members = rest.filter("go_on").drop("go_on")
+    left = materialized(reduce(DataFrame.unionByName, unsettled).distinct(), "unsettled") if unsettled else None
+    if left is None or left.isEmpty():
+        return classes
+    return _settled(classes, materialized(texts.select("text_key", "text").join(left.hint("shuffle_hash"), "text_key"), "unsettled-texts"), min_similarity)
 
 
 def _keepers(documents: DataFrame, min_similarity: float) -> DataFrame:

@@ -35,6 +35,32 @@ def test_a_chain_of_copies_is_one_class(spark, prose):
     assert {r["class_id"] for r in near_duplicates.duplicate_classes(document_table(spark, rows)).collect()} == {0}
 
 
+def test_copies_are_found_among_pages_of_one_template(spark, prose):
+    pick, template, rows = np.random.default_rng(4), prose(31, 300).split(), []
+
+    def changed(words, n):
+        words = words[:]
+        for at in pick.choice(len(words), n, replace=False):
+            words[at] = f"own{pick.integers(1 << 40)}"
+        return words
+
+    for i in range(300):  # pages are about 0.7 similar, and each of the first 120 has a closer copy
+        page = changed(template, 5)
+        rows += [(i, " ".join(page), "a"), *([(1000 + i, " ".join(changed(page, 6)), "b")] if i < 120 else [])]
+    hashes = near_duplicates.WordHashes()
+    bags = {i: near_duplicates.bag_of(text, hashes) for i, text, _ in rows}
+    links = [(a, b) for a in bags for b in bags if a < b and near_duplicates.similarity(bags[a], bags[b]) >= 0.8]
+    expected = {i: i for i in bags}
+    for _ in links:
+        before = dict(expected)
+        for a, b in links:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+        if before == expected:
+            break
+    assert len(links) >= 40 and len(set(expected.values())) > 200
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(document_table(spark, rows)).collect()} == expected
+
+
 def test_registers_estimate_weighted_similarity():
     pick = np.random.default_rng(3)
     keys = np.unique(pick.integers(0, 1 << 63, 300).astype(np.uint64))
