@@ -30,6 +30,9 @@ BOILERPLATE = (
 )
 _boilerplate = re.compile("|".join(BOILERPLATE), re.IGNORECASE).search
 _symbol = re.compile("[#*$%&|<>]").findall
+#: Symbols in their ordinary use: with a number, as "and", and before a heading or a list item.
+_ordinary = re.compile(r"\$(?= ?\d)|(?<=\d)%|(?<=\d )%|#(?=\d)|(?<=[^\s#*$%&|<>] )&(?= [^\s#*$%&|<>])|(?<=[A-Z])&(?=[A-Z])|^\s*(?:#{1,6}|\*)(?= )").findall
+_between_words = re.compile(r"[^\s#*$%&|<>] [*|<>] [^\s#*$%&|<>]").search
 
 
 @dataclass(frozen=True)
@@ -84,8 +87,10 @@ def line_passes(line: str, rules: Rules) -> bool:
     parts = line.split(" ")
     words = len(parts)
     symbols = len(_symbol(line))
-    if symbols and symbols > rules.max_symbol_share * words:  # odd punctuation
-        return False
+    if symbols and symbols > rules.max_symbol_share * words:  # odd punctuation, unless the symbols have a use
+        symbols -= sum(len(use.strip()) for use in _ordinary(line))
+        if symbols > rules.max_symbol_share * words and not (symbols == 1 and _between_words(line)):
+            return False
     if line.count("!") > rules.max_exclamation_share * words and words > 3:
         return False
     if words > 3 and sum(map(eq, parts, islice(parts, 1, None))) > rules.max_stutter_share * words:  # the same word again and again

@@ -25,6 +25,16 @@ def test_verdicts(text, kept):
     assert quality.clean_text(text)[1].kept is kept
 
 
+@pytest.mark.parametrize("line", ["Sales rose 5% last year.", "It costs $20.", "Research & development", "# Heading", "### Details", "* First item", "AT&T grew.", "We are #1 again.", "Weather | The Daily"])
+def test_short_clean_lines_may_hold_a_symbol(line):
+    assert quality.line_passes(line, quality.Rules())
+
+
+@pytest.mark.parametrize("line", ["win$ now", "## $$ ##", "Home | News | Sport", "Home > News > Sport", "buy *** this", "<div> text"])
+def test_short_lines_of_odd_punctuation_fail(line):
+    assert not quality.line_passes(line, quality.Rules())
+
+
 def test_failing_lines_go_and_the_rest_stays(spark):
     body = "A first paragraph that reads like a text and says one thing or another, at some length, as they do."
     text = f"{body}\nAll rights reserved.\n\n{body}"
