@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import posixpath
 
-from ledgerflow.operators import ledger, registry, summary
+from ledgerflow.operators import audits, ledger, registry, summary
 from ledgerflow.plans import inputs
 from ledgerflow.plans.inputs import table
 from ledgerflow.session import new_run_folder
@@ -147,3 +147,28 @@ def segment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth per state between the first and last consolidated quarter, with the operators in both."""
     return summary.state_growth(inputs.consolidated(spark, tables_dir))
+
+
+def expense_overstatement_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each operator's consolidated quarter total, split into what counts twice and true expenses."""
+    return audits.expense_overstatement_bridge(inputs.enriched_ledger(spark, tables_dir))
+
+
+def filing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of quarters for which a registered operator filed nothing."""
+    return audits.filing_gaps(table(spark, tables_dir, "registry_rows"), inputs.typed_ledger(spark, tables_dir))
+
+
+def reconcile_warehouse_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse facts against consolidated ledgers, for the quarters that both hold."""
+    return audits.reconcile_warehouse_quarters(table(spark, tables_dir, "expense_entries"), inputs.consolidated(spark, tables_dir))
+
+
+def misread_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidated rows whose decimal point was read as a thousands separator."""
+    return audits.misread_amounts(inputs.enriched_ledger(spark, tables_dir))
+
+
+def operator_loss_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Care costs as a share of premium revenue per operator and quarter."""
+    return audits.operator_loss_ratio(inputs.typed_ledger(spark, tables_dir), inputs.entities(spark, tables_dir))

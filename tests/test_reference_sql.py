@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.operators import analytics, ledger, registry, reports, summary, warehouse
+from ledgerflow.operators import analytics, audits, ledger, registry, reports, summary, warehouse
 from ledgerflow.plans import ledgers, outputs
 from ledgerflow.plans import reports as report_jobs
 from ledgerflow.plans import warehouse as warehouse_jobs
@@ -27,6 +27,11 @@ CASES = [
     (ledgers.unmatched_ledger_keys, ledger.UNMATCHED_LEDGER_KEYS_SQL),
     (ledgers.account_quarter_totals, ledger.ACCOUNT_QUARTER_TOTALS_SQL),
     (ledgers.quarter_quality_report, ledger.QUARTER_QUALITY_REPORT_SQL),
+    (ledgers.expense_overstatement_bridge, audits.EXPENSE_OVERSTATEMENT_BRIDGE_SQL),
+    (ledgers.filing_gaps, audits.FILING_GAPS_SQL),
+    (ledgers.reconcile_warehouse_quarters, audits.RECONCILE_WAREHOUSE_QUARTERS_SQL),
+    (ledgers.misread_amounts, audits.MISREAD_AMOUNTS_SQL),
+    (ledgers.operator_loss_ratio, audits.OPERATOR_LOSS_RATIO_SQL),
     (ledgers.expense_summary_rows, summary.EXPENSE_SUMMARY_SQL),
     (ledgers.quarterly_expense_summary, summary.QUARTERLY_EXPENSE_SUMMARY_SQL),
     (ledgers.state_quarter_totals, summary.STATE_QUARTER_TOTALS_SQL),
