@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, decontamination, licenses, line_spread, near_duplicates, passages, quality, suffixes, token_counts, toxicity
+from ledgerflow.llm import byte_bpe, decontamination, language_model, licenses, line_spread, near_duplicates, passages, quality, suffixes, token_counts, toxicity
 
 from ledgerflow.llm.anchors import removed_units
 
@@ -87,3 +87,9 @@ def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 50-word passages of earlier documents."""
     found = passages.repeated_passages(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.col("n_units").alias("n_words"), removed_units().alias("n_removed"), "kept_sha256")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of them is held out from the counts."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.document_scores(_table(spark, tables_dir, "documents"), held_out)

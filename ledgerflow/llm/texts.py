@@ -15,6 +15,20 @@ def text_key(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
 
+def bucketed(df: DataFrame, column: str, buckets: int, label: str) -> DataFrame:
+    """``df`` as a table in the shared folder, bucketed by a column.
+
+    Joining or grouping it by that column leaves its rows where they are. ``df`` should be
+    partitioned by the column already, so that each bucket is one file.
+    """
+    spark = df.sparkSession
+    name, path = f"{label}_{uuid.uuid4().hex}", new_run_folder(spark, label)
+    df.write.format("parquet").option("compression", "zstd").option("path", path).bucketBy(buckets, column).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the entry only: the files stay, and the plan has read what it needs
+    return table
+
+
 def distinct_texts(documents: DataFrame) -> DataFrame:
     """One row per distinct text: text_key, text, first_doc (smallest doc_id) and copies.
 
@@ -27,9 +41,4 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     last = F.lit((1 << 63) - 1)
     rows = documents.select(text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"))
     texts = rows.groupBy("text_key").agg(F.first("text").alias("text"), F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("copies"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name, path = f"texts_{uuid.uuid4().hex}", new_run_folder(spark, "texts")
-    texts.write.format("parquet").option("compression", "zstd").option("path", path).bucketBy(buckets, "text_key").saveAsTable(name)
-    table = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # the entry only: the files stay, and the plan has read what it needs
-    return table
+    return bucketed(texts, "text_key", int(spark.conf.get("spark.sql.shuffle.partitions")), "texts")
