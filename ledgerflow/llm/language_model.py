@@ -14,9 +14,11 @@ to the task that owns their hashes; the totals come back in the same order.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,22 @@ _BATCH = "batch long, doc_id array<{}>, held_out array<boolean>, sizes array<lon
 _SCORES = "doc_id {}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones: small numbers take little room."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), 1)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    """The numbers that :func:`pack` got."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
 class Batch:
     """Documents as one row of word numbers, each document closed by an end."""
 
@@ -50,26 +68,27 @@ class Batch:
         self.first, self.second = np.divmod(pairs, len(vocabulary))
 
     @classmethod
-    def of(cls, row: pa.Table) -> Batch:
-        """The batch in the first row of a table."""
-        value = {name: row.column(name)[0].as_py() for name in row.column_names}
-        vocabulary, tokens = np.frombuffer(value["vocabulary"], np.uint64), np.frombuffer(value["tokens"], np.int32)
-        return cls(value["doc_id"], value["held_out"], np.array(value["sizes"]), vocabulary, tokens.astype(np.int64))
-
-    def questions(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys of the words and then the pairs, the part of the corpus that owns each, and their order by part."""
-        keys = np.append(mix(self.vocabulary), mix(mix(self.vocabulary)[self.first] * _STEP + self.vocabulary[self.second]))
-        part = (keys % np.uint64(parts)).astype(np.int64)
-        part[len(self.vocabulary) :] += parts
-        return keys, part, np.argsort(part, kind="stable")
-
-    def totals(self, answers: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    def of(cls, row: dict) -> Batch:
+        """The batch in a row of the stored table."""
+        vocabulary = np.cumsum(unpack(row["vocabulary"], np.uint64), dtype=np.uint64)
+        return cls(row["doc_id"], row["held_out"], np.array(row["sizes"]), vocabulary, unpack(row["tokens"], np.int32).astype(np.int64))
+
+    def questions(self, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the words and then for the pairs: keys in order, where they stood, and the part that owns each."""
+        words = mix(self.vocabulary)
+        for keys in (words, mix(words[self.first] * _STEP + self.vocabulary[self.second])):
+            order = np.argsort(keys)
+            yield keys[order], order, ((keys[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+    def totals(self, answers: list[dict], parts: int) -> tuple[np.ndarray, np.ndarray]:
         """How often each word and each pair of this batch occurs in all training documents."""
-        _, _, order = self.questions(parts)
-        found = np.empty(len(order), np.int64)
-        rows = sorted(zip(answers["part"].to_pylist(), answers["counts"].to_pylist(), strict=True))
-        found[order] = np.frombuffer(b"".join(counts for _, counts in rows), np.int64)
-        return found[: len(self.vocabulary)], found[len(self.vocabulary) :]
+        answers = sorted(answers, key=lambda answer: answer["part"])
+        found = np.concatenate([unpack(answer["counts"], np.int64) for answer in answers])
+        out = []
+        for _, order, _ in self.questions(parts):
+            out.append(np.empty(len(order), np.int64))
+            out[-1][order], found = found[: len(order)], found[len(order) :]
+        return out[0], out[1]
 
 
 def _read(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -81,7 +100,7 @@ def _read(documents: DataFrame, held_out: Column) -> DataFrame:
 
         def packed() -> pa.RecordBatch:
             vocabulary, tokens = np.unique(np.concatenate(words), return_inverse=True)
-            row = [number, ids, held, sizes, vocabulary.tobytes(), tokens.astype(np.int32).tobytes()]
+            row = [number, ids, held, sizes, pack(np.diff(vocabulary, prepend=np.uint64(0))), pack(tokens.astype(np.int32))]
             kinds = [pa.int64(), pa.list_(kind), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([value], t) for value, t in zip(row, kinds, strict=True)], ["batch", "doc_id", "held_out", "sizes", "vocabulary", "tokens"])
 
@@ -104,32 +123,29 @@ def _read(documents: DataFrame, held_out: Column) -> DataFrame:
     return rows.mapInArrow(read, _BATCH.format(rows.schema["doc_id"].dataType.simpleString()))
 
 
-def _ask(table: pa.Table, parts: int) -> pa.Table:
+def _ask(row: dict, parts: int) -> pa.RecordBatch:
     """Distinct words and pairs of a batch with their numbers in training documents, by part."""
-    batch = Batch.of(table)
-    keys, part, order = batch.questions(parts)
-    counts = np.append(
-        np.bincount(batch.tokens[batch.train], minlength=len(batch.vocabulary)), np.bincount(batch.pair[batch.train], minlength=len(batch.first))
-    )
-    edges = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(order))
-    keys, counts = keys[order], counts[order].astype(np.int32)
-    spans = list(zip(edges[:-1], edges[1:], strict=True))
-    number = pa.array([table["batch"][0].as_py()] * len(spans), pa.int64())
-    columns = [number, pa.array(part[order][edges[:-1]]), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())]
-    return pa.table(columns, ["batch", "part", "keys", "counts"])
-
-
-def _answer(table: pa.Table) -> pa.Table:
-    """Totals of all words or pairs of one part, for each batch that asked."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.int32) for c in table["counts"].to_pylist()])
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, which, counts)
-    ends = np.cumsum([len(k) for k in keys])
-    answers = [a.tobytes() for a in np.split(totals[which], ends[:-1])]
-    once = [int((totals > 0).sum()), *[0] * (len(keys) - 1)], [int(totals.sum()), *[0] * (len(keys) - 1)]
-    return pa.table([table["batch"], table["part"], pa.array(answers, pa.binary()), *map(pa.array, once)], ["batch", "part", "counts", "types", "total"])
+    batch, found = Batch.of(row), []
+    for kind, (which, (keys, order, part)) in enumerate(zip((batch.tokens, batch.pair), batch.questions(parts), strict=True)):
+        counts = np.bincount(which[batch.train], minlength=len(keys))[order].astype(np.int32)
+        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            found.append((row["batch"], int(part[a]) + kind * parts, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b])))
+    kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary()
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)], ["batch", "part", "keys", "counts"])
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Totals of all words or pairs of each part, for every batch that asked; rows of a part follow each other."""
+    for part, group in groupby(_rows(batches), lambda row: row["part"]):
+        asked = [(row["batch"], np.cumsum(unpack(row["keys"], np.uint64), dtype=np.uint64), unpack(row["counts"], np.int32)) for row in group]
+        distinct, which = np.unique(np.concatenate([keys for _, keys, _ in asked]), return_inverse=True)
+        totals = np.zeros(len(distinct), np.int64)
+        np.add.at(totals, which, np.concatenate([counts for *_, counts in asked]))
+        ends, first = np.cumsum([len(keys) for _, keys, _ in asked]), np.arange(len(asked)) == 0
+        answers = [pack(a) for a in np.split(totals[which], ends[:-1])]
+        columns = [pa.array([n for n, *_ in asked]), pa.array([part] * len(asked)), pa.array(answers), pa.array(first * (totals > 0).sum()), pa.array(first * totals.sum())]
+        yield pa.RecordBatch.from_arrays(columns, ["batch", "part", "counts", "types", "total"])
 
 
 def _levels(share: np.ndarray) -> np.ndarray:
@@ -213,27 +229,29 @@ def document_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     parts = 1 + size // PART_BYTES
     buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + size // BUCKET_BYTES)
     batches = bucketed(_read(documents, held_out).repartition(buckets, "batch"), "batch", buckets, "batches")
-    asked = batches.groupBy("batch").applyInArrow(lambda table: _ask(table, parts), "batch long, part long, keys binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(_answer, "batch long, part long, counts binary, types long, total long")
-    answers = materialized(answers, "totals")
+    asked = batches.mapInArrow(lambda rows: (_ask(row, parts) for row in _rows(rows)), "batch long, part long, keys binary, counts binary")
+    asked = asked.repartition("part").sortWithinPartitions("part")
+    answers = materialized(asked.mapInArrow(_answer, "batch long, part long, counts binary, types long, total long"), "totals")
     of_words = answers.filter(F.col("part") < parts).agg(F.sum("types"), F.sum("total")).first()
     types, total = of_words[0] or 0, of_words[1] or 0
-    both = batches.groupBy("batch").cogroup(answers.select("batch", "part", "counts").groupBy("batch"))
+    replies = answers.groupBy("batch").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
+    both = batches.join(replies.hint("shuffle_hash"), "batch")
 
-    def held_out_counts(table: pa.Table, found: pa.Table) -> pa.Table:
-        batch = Batch.of(table)
-        return pa.table([pa.array(c) for c in _held_out_counts(batch, *batch.totals(found, parts), total)], ["cell", "n"])
+    def held_out_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(rows):
+            batch = Batch.of(row)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, _held_out_counts(batch, *batch.totals(row["answers"], parts), total))), ["cell", "n"])
 
     # at most 65 ranges of 256 by 256 levels, whatever the size of the corpus
-    cells = both.applyInArrow(held_out_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = both.mapInArrow(held_out_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     weights = mixture_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), 1 / (types + 1))
 
-    schema = _SCORES.format(documents.schema["doc_id"].dataType.simpleString())
-
-    def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        batch = Batch.of(table)
-        columns = _score(batch, *batch.totals(found, parts), total, types, weights)
-        kind = table.schema.field("doc_id").type.value_type
-        return pa.table([pa.array(columns[0], kind), *map(pa.array, columns[1:])], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in rows:
+            kind = table.schema.field("doc_id").type.value_type
+            for row in table.to_pylist():
+                batch = Batch.of(row)
+                ids, *columns = _score(batch, *batch.totals(row["answers"], parts), total, types, weights)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, kind), *map(pa.array, columns)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return both.applyInArrow(score, schema)
+    return both.mapInArrow(score, _SCORES.format(documents.schema["doc_id"].dataType.simpleString()))
