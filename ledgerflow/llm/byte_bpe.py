@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.pieces import BLOCK, split_pieces, text_blocks
 
 #: Entries a worker keeps before it starts afresh: states of the transducer, encoded pieces.
-MAX_STATES = 90_000
-MAX_PIECES = 110_000
+MAX_STATES = 180_000
+MAX_PIECES = 160_000
 #: Bytes read after which the tokens that are certain by then are emitted.
 LOOKAHEAD = 4096
 #: Later than any merge.
@@ -44,14 +44,15 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class _State:
     """What decides how the encoding goes on after some byte.
 
-    ``rest`` is the longest end of the text so far with which a token could begin.
-    ``starts`` has, for each such end, its offset in ``rest`` and the closing token before it.
+    ``starts`` has, for every end of the text so far with which a token could begin, longest
+    first, that beginning (by its number in the vocabulary's prefix tree) and the closing token
+    before it.
     """
 
-    __slots__ = ("rest", "starts", "next")
+    __slots__ = ("starts", "next")
 
-    def __init__(self, rest: bytes, starts: tuple[tuple[int, int | None], ...]):
-        self.rest, self.starts = rest, starts
+    def __init__(self, starts: tuple[tuple[int, int | None], ...]):
+        self.starts = starts
         self.next: dict[int, tuple[int, _State]] = {}
 
 
@@ -62,15 +63,35 @@ class BpeTransducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
-        self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
+        self._grow_prefixes()
         self.max_states = max_states
         self._neighbours: dict[tuple[int, int], bool] = {}
         self._parts: dict[int, tuple[int, int]] = {}
         self._restart()
 
     def _restart(self) -> None:
-        self.start = _State(b"", ((0, None),))
-        self.states = {(b"", self.start.starts): self.start}
+        self.start = _State(((0, None),))
+        self.states = {self.start.starts: self.start}
+
+    def _grow_prefixes(self) -> None:
+        """Number all beginnings of tokens, the empty one being 0.
+
+        ``longer`` leads from a beginning and a byte (as 256 * number + byte) to the next one.
+        """
+        self.longer: dict[int, int] = {}
+        self.depths, self.token_at, self.open = [0], [None], bytearray(b"\1")
+        for token, rank in self.ranks.items():
+            at = 0
+            for byte in token:
+                self.open[at] = 1
+                step = at << 8 | byte
+                if (ahead := self.longer.get(step)) is None:
+                    ahead = self.longer[step] = len(self.depths)
+                    self.depths.append(self.depths[at] + 1)
+                    self.token_at.append(None)
+                    self.open.append(0)
+                at = ahead
+            self.token_at[at] = rank
 
     def _halves(self, rank: int) -> tuple[int, int]:
         """The two tokens whose merge makes this one."""
@@ -109,19 +130,21 @@ class BpeTransducer:
 
     def _step(self, state: _State, byte: int) -> tuple[int, _State]:
         """Work out one transition: the closing token at this byte, and the state after it."""
-        rest, last, open_starts = state.rest + bytes((byte,)), None, []
+        last, starts = None, []
         for at, before in state.starts:
-            text = rest[at:]
-            token = self.ranks.get(text) if last is None else None
-            if token is not None and self._can_follow(before, token):
-                last = token
-            if text in self.openings:
-                open_starts.append((at, before))
-        first = open_starts[0][0] if open_starts else len(rest)
-        key = (rest[first:], (*((at - first, before) for at, before in open_starts), (len(rest) - first, last)))
+            ahead = self.longer.get(at << 8 | byte)
+            if ahead is None:
+                continue
+            if last is None:
+                token = self.token_at[ahead]
+                if token is not None and self._can_follow(before, token):
+                    last = token
+            if self.open[ahead]:
+                starts.append((ahead, before))
+        key = (*starts, (0, last))
         target = self.states.get(key)
         if target is None:
-            target = self.states[key] = _State(*key)
+            target = self.states[key] = _State(key)
         state.next[byte] = step = (last, target)
         return step
 
@@ -140,7 +163,7 @@ class BpeTransducer:
             token, state = state.next.get(byte) or self._step(state, byte)
             closing.append(token)
             if len(closing) >= LOOKAHEAD:
-                ends = (len(closing) - len(state.rest) + at for at, _ in state.starts)
+                ends = (len(closing) - self.depths[at] for at, _ in state.starts)
                 agreed = set.intersection(*(set(self._back(closing, end)) for end in ends))
                 if agreed:
                     yield [closing[end - 1] for end in self._back(closing, max(agreed))][::-1]
