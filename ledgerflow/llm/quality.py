@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 
-#: Phrases of page furniture; a short line with one of them is boilerplate.
-BOILERPLATE = (
-    "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
-    "enable javascript", "lorem ipsum", "click here", "read more", "sign up", "log in", "subscribe to", "skip to content",
-    "share this", "powered by", "back to top", "todos los derechos reservados", "tous droits réservés", "alle rechte vorbehalten",
+#: What buttons and links of a page say, and words that go with them; a line of nothing else is boilerplate.
+BUTTONS = (
+    "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service", "enable javascript", "click here",
+    "read more", "sign up", "log in", "subscribe", "skip to content", "share this", "back to top",
 )
-_boilerplate = re.compile("|".join(BOILERPLATE), re.IGNORECASE).search
+BESIDE = ("our newsletter", "newsletter", "contact us", "about us", "home", "here", "now", "today", "and", "or", "to", "for")
+#: Notices at the foot of a page; a short line that is half or more of one is boilerplate.
+NOTICES = ("all rights reserved", "lorem ipsum", "powered by", "todos los derechos reservados", "tous droits réservés", "alle rechte vorbehalten")
+_links = re.compile("|".join(BUTTONS), re.IGNORECASE).search
+_buttons = re.compile(r"(?:\W*\b(?:" + "|".join(BUTTONS + BESIDE) + r")\b)+\W*", re.IGNORECASE).fullmatch
+_notices = re.compile("|".join(NOTICES), re.IGNORECASE).findall
 _symbol = re.compile("[#*$%&|<>]").findall
 #: Symbols in their ordinary use: with a number, as "and", and before a heading or a list item.
 _ordinary = re.compile(r"\$(?= ?\d)|(?<=\d)%|(?<=\d )%|#(?=\d)|(?<=[^\s#*$%&|<>] )&(?= [^\s#*$%&|<>])|(?<=[A-Z])&(?=[A-Z])|^\s*(?:#{1,6}|\*)(?= )").findall
@@ -82,6 +86,13 @@ def repeated_words(words: list, size: int = 5) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
+def is_boilerplate(line: str, words: int) -> bool:
+    """Whether a short line is a button, a link or a notice rather than a sentence that mentions one."""
+    if _links(line) and _buttons(line):
+        return True
+    return 2 * sum(len(notice.split()) for notice in _notices(line)) >= max(1, words)
+
+
 def line_passes(line: str, rules: Rules) -> bool:
     """Whether a line with at least one word reads like running text."""
     parts = line.split(" ")
@@ -97,7 +108,7 @@ def line_passes(line: str, rules: Rules) -> bool:
         return False
     if sum(map(line.count, ("|", " > ", "»", "•", " · "))) >= rules.min_menu_links and line.count(".") < words / 20:  # navigation
         return False
-    return words > rules.max_boilerplate_words or not _boilerplate(line)
+    return words > rules.max_boilerplate_words or not is_boilerplate(line, words)
 
 
 def clean_text(text: str, rules: Rules = Rules()) -> tuple[str, Report]:

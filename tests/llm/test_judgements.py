@@ -35,6 +35,16 @@ def test_short_lines_of_odd_punctuation_fail(line):
     assert not quality.line_passes(line, quality.Rules())
 
 
+@pytest.mark.parametrize("line", ["He likes to read more books every year.", "I could not log in yesterday.", "They sign up.", "She read the privacy policy twice.", "All rights of tenants are reserved in the new law."])
+def test_sentences_may_mention_what_pages_say(line):
+    assert quality.line_passes(line, quality.Rules())
+
+
+@pytest.mark.parametrize("line", ["Read more »", "Log in | Sign up", "Click here to subscribe to our newsletter", "Privacy Policy", "(c) 2020 Acme. All rights reserved.", "Powered by Acme", "Lorem ipsum dolor sit"])
+def test_buttons_and_notices_fail(line):
+    assert not quality.line_passes(line, quality.Rules())
+
+
 def test_failing_lines_go_and_the_rest_stays(spark):
     body = "A first paragraph that reads like a text and says one thing or another, at some length, as they do."
     text = f"{body}\nAll rights reserved.\n\n{body}"
@@ -72,16 +82,89 @@ def test_severity_orders_held_out_texts(spark, prose):
     assert toxicity.severity(documents, nothing).filter("toxic OR expected_severity <> 0").count() == 0
 
 
-def test_licences_by_ordered_sentences(spark):
-    s = licenses.SENTENCES
-    wrapped = s["mit-grant"].replace(" ", "\n", 30)
-    texts = {
-        1: f"Copyright me\n{wrapped}\n\n{s['mit-notice']}\n{s['as-is']}",
-        2: f"{s['bsd-grant']} 1. {s['bsd-source']} 2. {s['bsd-binary']}",
-        3: f"{s['bsd-grant']} 1. {s['bsd-source']} 2. {s['bsd-binary']} 3. {s['bsd-endorse']} Released under the MIT Licence.",
-        4: f"{s['bsd-binary']} {s['bsd-source']}",
-        5: "This text is about licences, and released under pressure.",
-        6: None,
-    }
-    found = licenses.license_scan(document_table(spark, [(i, text, "a") for i, text in texts.items()])).collect()
-    assert {r["doc_id"]: r["licenses"] for r in found} == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: ["BSD-3-Clause", "MIT"], 4: [], 5: [], 6: []}
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+   * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+   * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution."""
+ENDORSE = """
+   * Neither the name of Google Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission."""
+GNU = """
+# {name} is free software{mark} you can redistribute it and/or modify
+# it under the terms of the GNU {kind} Public License as published by
+# the Free Software Foundation{mark2} either version {version} of the License, or
+# (at your option) any later version.
+#
+# {name} is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {kind} Public License for more details."""
+APACHE = """ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0"""
+
+
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        (f"Copyright (c) 2021 Jane Doe\n\n{MIT}", ["MIT"]),
+        (BSD, ["BSD-2-Clause"]),
+        (BSD + ENDORSE, ["BSD-3-Clause"]),
+        (APACHE, ["Apache-2.0"]),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+        ("Licensed under the Apache License 2.0.", ["Apache-2.0"]),
+        (GNU.format(name="This program", kind="General", version=3, mark=":", mark2=","), ["GPL-3.0-or-later"]),
+        (GNU.format(name="Frobnicate", kind="General", version=2, mark=";", mark2=";"), ["GPL-2.0-or-later"]),
+        (GNU.format(name="This library", kind="Lesser General", version="2.1", mark=";", mark2=";"), ["LGPL-2.1-or-later"]),
+        (GNU.format(name="This program", kind="Affero General", version=3, mark=":", mark2=","), ["AGPL-3.0-or-later"]),
+        ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.", ["GPL-2.0-only"]),
+        ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>", ["GPL-3.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        ("This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/", ["EPL-2.0"]),
+        ("// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt)", ["BSL-1.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\nTHE SOFTWARE IS", ["0BSD"]),
+        ("This software is provided 'as-is', without any express or implied\nwarranty.  In no event will the authors be held liable for any damages\narising from the use of this software.\n\nPermission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:", ["Zlib"]),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", ["CC-BY-NC-SA-4.0"]),
+        ("This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]),
+        ("To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to This Work.", ["CC0-1.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Released under the MIT licence. All rights reserved.", ["MIT", "All rights reserved"]),
+        ("Released under the 3-Clause BSD License", ["BSD-3-Clause"]),
+        ("This text is about licences, and released under pressure. Redistributions of source code are rare.", []),
+    ],
+)
+def test_published_licences_are_named(text, found):
+    assert licenses.LicenseRules().licenses(text) == found
+
+
+def test_licence_scan_of_a_table(spark):
+    rows = [(1, f"{BSD}{ENDORSE} {MIT}", "a"), (1, f"{BSD}{ENDORSE} {MIT}", "a"), (2, None, "b"), (3, "", None), (None, "word " * 300_000 + MIT * 2, "a")]
+    found = licenses.license_scan(document_table(spark, rows))
+    assert sorted((str(r["doc_id"]), r["licenses"], r["n_matches"]) for r in found.collect()) == [
+        ("1", ["BSD-3-Clause", "MIT"], 2), ("1", ["BSD-3-Clause", "MIT"], 2), ("2", [], 0), ("3", [], 0), ("None", ["MIT"], 2),
+    ]
+    assert licenses.license_scan(document_table(spark, rows).limit(0)).count() == 0
