@@ -125,7 +125,7 @@ SPELLINGS = {
 }
 _spelled = re.compile("|".join(sorted(SPELLINGS, key=len, reverse=True))).sub
 _words = re.compile(r"[a-z0-9]+").findall
-_word = re.compile(r"[A-Za-z0-9]+").finditer
+_word = re.compile(r"[a-z0-9]+").finditer
 
 
 def normalised(sentence: str) -> str:
@@ -150,14 +150,14 @@ class LicenseRules:
             words = [w for i, piece in enumerate(pieces) for w in ([f"(?:{PARTS[piece]})"] if i % 2 else normalised(piece).split())]
             self.patterns.append((name, re.compile(" ".join(words) + r"\b")))
             openings.add(tuple(words[:3]))
-        gap = r"[^A-Za-z0-9]+"
-        self.opening = re.compile(r"\b(?:" + "|".join(gap.join(o).replace("license", "licen[sc]e") for o in sorted(openings)) + r")\b", re.IGNORECASE)
+        gap = r"[^a-z0-9]+"
+        self.opening = re.compile(r"\b(?:" + "|".join(gap.join(o).replace("license", "licen[sc]e") for o in sorted(openings)) + r")\b")
         self.longest = 2 * max(map(len, sentences.values())) + 200
         self.rules = sorted(rules.items(), key=lambda rule: -len(rule[0]))
 
     def known(self, text: str) -> list[tuple[str, dict[str, str]]]:
         """Identifiers and variable parts of the known sentences in the text, in order; line breaks don't matter."""
-        found, end = [], 0
+        found, end, text = [], 0, text.lower()
         for start in self.opening.finditer(text):
             if start.start() < end:
                 continue
