@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerflow.llm.pieces import BLOCK, split_pieces, text_blocks
 
