@@ -55,7 +55,8 @@ def archive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discover_ledger_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest three usable quarterly archives; the status of every archive tried is written too."""
     pages = table(spark, tables_dir, "listing_pages")
-    kept, tried = listings.discover_ledger_archives(pages, _candidate_status(pages, table(spark, tables_dir, "ledger_archives")))
+    candidates = checkpointed(listings.candidate_archives(pages))
+    kept, tried = listings.discover_ledger_archives(candidates, _candidate_status(candidates, table(spark, tables_dir, "ledger_archives")))
     out = new_run_folder(spark, "discover_ledger_archives")
     files.write_parquet(tried, posixpath.join(out, "archive_status"))
     return kept
@@ -79,9 +80,9 @@ def archive_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.load_report(materialized(archives.member_lines(fetches), "archive_lines"))
 
 
-def _candidate_status(pages: DataFrame, fetched: DataFrame) -> DataFrame:
+def _candidate_status(candidates: DataFrame, fetched: DataFrame) -> DataFrame:
     """Status of the archives that the newest year folders link to; no others are opened."""
-    links = listings.candidate_archives(pages).select(F.col("link").alias("url")).distinct()
+    links = candidates.select(F.col("link").alias("url")).distinct()
     return checkpointed(archives.archive_status(fetched.join(links.hint("shuffle_hash"), "url", "left_semi")))
 
 
@@ -96,9 +97,10 @@ def consolidate_latest_archives(spark: SparkSession, tables_dir: str) -> DataFra
     pages = table(spark, tables_dir, "listing_pages")
     all_archives = table(spark, tables_dir, "ledger_archives")
     files.write_parquet(listings.locate_registry_file(pages), posixpath.join(out, "registry_link"))
-    status = _candidate_status(pages, all_archives)
+    candidates = checkpointed(listings.candidate_archives(pages))
+    status = _candidate_status(candidates, all_archives)
     files.write_parquet(status, posixpath.join(out, "archive_status"))
-    kept, _ = listings.discover_ledger_archives(pages, status)
+    kept, _ = listings.discover_ledger_archives(candidates, status)
     chosen = all_archives.join(F.broadcast(kept.select(F.col("link").alias("url"))), "url", "left_semi")
     rows = archives.ingest_with_members(chosen).withColumnRenamed("member", "source_file")
     entities = ledger_files.load_registry_file(table(spark, tables_dir, "source_lines"))

@@ -26,13 +26,10 @@ def latest_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw delimited file parsed by its own header and unioned by column name.
 
-    One scan per distinct header; long lines dropped, short lines padded with nulls,
+    All layouts are read in one scan; long lines dropped, short lines padded with nulls,
     empty fields and null tokens as null.
     """
-    lines = table(spark, tables_dir, "source_lines")
-    groups = delimited.parse_groups(lines)
-    schema = lines.select("path", "line_no").schema
-    return delimited.union_groups([g.rows for g in groups], schema)
+    return delimited.parse_fields(table(spark, tables_dir, "source_lines"), lambda names: {name: name for name in names})
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,10 +17,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.schemas import BOOL, INT, LEDGER_FIELDS, LONG, STRING, TIMESTAMP, struct
-from ledgerflow.sources.delimited import field_count, file_headers, parse_groups, union_groups
+from ledgerflow.sources.delimited import field_count, file_headers, parse_fields, with_columns
 from ledgerflow.session import materialized
 
 STATUS_SCHEMA = struct(url=STRING, fetched_at=TIMESTAMP, readable=BOOL, csv_members=INT, member=STRING, member_bytes=LONG)
@@ -139,8 +138,9 @@ def _member_lines(url, fetched_at, content: bytes) -> Iterator[tuple]:
             # once, which checks its size and checksum, so a corrupt member yields no lines.
             info = largest_csv(z.infolist())[1]
             with z.open(info) as check:
-                while check.read(1 << 20):
-                    pass
+                size = sum(map(len, iter(lambda: check.read(1 << 20), b"")))
+            if size != info.file_size:
+                raise zipfile.BadZipFile(f"{member} has {size} bytes instead of {info.file_size}")
             yield url, fetched_at, member, "loaded", None, None
             with z.open(info) as raw:
                 text = io.TextIOWrapper(raw, encoding="latin-1", newline=None)
@@ -176,29 +176,14 @@ def member_lines(fetches: DataFrame) -> DataFrame:
     return fetches.select("url", "fetched_at", "content").mapInPandas(_line_batches, LINES_SCHEMA)
 
 
-INGESTED_SCHEMA = T.StructType(
-    [T.StructField("url", T.StringType()), T.StructField("line_no", T.LongType())]
-    + [T.StructField(f, T.StringType()) for f in LEDGER_FIELDS]
-)
-
-
 def parse_member_lines(lines: DataFrame, file_col: str = "url") -> DataFrame:
     """Parse extracted member lines by header into the six ledger fields (null where absent).
 
     ``lines`` should be materialized (checkpointed or written) first: the headers are
-    read from it, then every distinct header gets one scan. Status rows give no rows.
+    read from it, then all lines in one scan. Status rows give no rows.
     """
-    frames = []
-    for g in parse_groups(lines, file_col=file_col):
-        present = {n.lower(): n for n in g.names}
-        frames.append(
-            g.rows.select(
-                file_col,
-                "line_no",
-                *[(F.col(present[f]) if f in present else F.lit(None).cast("string")).alias(f) for f in LEDGER_FIELDS],
-            )
-        )
-    return union_groups(frames, INGESTED_SCHEMA)
+    parsed = parse_fields(lines, lambda names: {f: f.upper() for f in LEDGER_FIELDS if f.upper() in names}, file_col=file_col)
+    return with_columns(parsed, LEDGER_FIELDS).select(file_col, "line_no", *LEDGER_FIELDS)
 
 
 def ingest_ledger_archives(archives: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 import csv
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,14 +42,6 @@ def field_count(line: Column | str, sep: str = ";") -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1
 
 
-@dataclass
-class HeaderGroup:
-    """The parsed data lines of all files that share one header."""
-
-    names: list[str]
-    rows: DataFrame
-
-
 def file_headers(lines: DataFrame, file_col: str = "path", line_no_col: str = "line_no", text_col: str = "line") -> DataFrame:
     """Each file with its header line (line 1): ``file_col`` and header."""
     return lines.filter(F.col(line_no_col) == 1).groupBy(file_col).agg(F.max(text_col).alias("header"))
@@ -68,50 +59,40 @@ def describe_headers(headers: DataFrame, describe: Callable[[list[str]], tuple],
     return headers.join(table, "header").drop("header")
 
 
-def parse_groups(
+def parse_fields(
     lines: DataFrame,
-    accept: Callable[[list[str]], bool] = lambda names: True,
+    bind: Callable[[list[str]], dict[str, str] | None],
     file_col: str = "path",
     line_no_col: str = "line_no",
     text_col: str = "line",
     sep: str = ";",
     null_tokens: tuple[str, ...] = NULL_TOKENS,
-) -> list[HeaderGroup]:
-    """Parse the data lines (line_no > 1) of all files whose header ``accept`` takes, one scan per layout.
-
-    Each group's rows have ``file_col``, ``line_no_col`` and one string column per
-    distinct header name (the first of repeated names wins).
+) -> DataFrame:
+    """The data lines (line_no > 1) of all files, each read by its own header, in one scan.
+
+    ``bind`` gets the names in a header and returns which of them each output column takes, or
+    None to leave such files out. Every line is split once; a small table tells for each file at
+    which places its columns stand. Returns ``file_col``, ``line_no_col`` and the output columns
+    as text, null where a file lacks one. Of repeated names the first counts. Lines with more
+    fields than their header are dropped, shorter ones end with nulls.
     """
     headers = file_headers(lines, file_col, line_no_col, text_col)
-    body = lines.filter(F.col(line_no_col) > 1).select(file_col, line_no_col, text_col).join(headers, file_col)
+    known = [(header, names, bound) for header in layouts(headers) if (bound := bind(names := split_header(header, sep))) is not None]
+    columns = list(dict.fromkeys(column for *_, bound in known for column in bound))
+    places = [(header, len(names), [names.index(bound[c]) if c in bound else None for c in columns]) for header, names, bound in known]
+    by_file = headers.join(headers.sparkSession.createDataFrame(places, "header string, header_fields int, places array<int>"), "header").drop("header")
+    width = max((len(names) for _, names, _ in known), default=1)
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-    groups = []
-    for header in layouts(headers):
-        names = split_header(header, sep)
-        if not accept(names):
-            continue
-        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-        own = body.filter((F.col("header") == header) & (field_count(F.col(text_col), sep) <= len(names)))
-        parsed = own.select(file_col, line_no_col, F.from_csv(F.col(text_col), schema.simpleString(), options).alias("_r"))
-        seen: dict[str, int] = {}
-        for i, name in enumerate(names):
-            seen.setdefault(name, i)
-        cols = [null_if_token(F.col(f"_r._c{i}"), null_tokens).alias(name) for name, i in seen.items()]
-        groups.append(HeaderGroup(list(seen), parsed.select(file_col, line_no_col, *cols)))
-    return groups
-
-
-def union_groups(frames: list[DataFrame], empty_schema: T.StructType) -> DataFrame:
-    """Union frames by column name (missing columns become null); empty input gives an empty frame."""
-    if not frames:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.getActiveSession()
-        return spark.createDataFrame([], empty_schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    body = lines.filter(F.col(line_no_col) > 1).select(file_col, line_no_col, F.col(text_col).alias("text")).join(by_file, file_col)
+    fits = body.filter(field_count("text", sep) <= F.col("header_fields")).withColumn("row", F.from_csv("text", schema, options))
+    fields = fits.select(file_col, line_no_col, "places", F.array(*(f"row._c{i}" for i in range(width))).alias("fields"))
+    return fields.select(file_col, line_no_col, *(null_if_token(F.get("fields", F.get("places", F.lit(i))), null_tokens).alias(c) for i, c in enumerate(columns)))
+
+
+def with_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with text columns of nulls for those of ``columns`` that it lacks."""
+    return df.withColumns({c: F.lit(None).cast("string") for c in columns if c not in df.columns})
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

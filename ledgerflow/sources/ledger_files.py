@@ -7,10 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.schemas import INT, LONG, STRING, STRING_LIST, struct
+from ledgerflow.schemas import INT, STRING, STRING_LIST, struct
 from ledgerflow.functions import is_valid_cnpj, parse_amount, period_from_path, strip_ws
 from ledgerflow.operators.registry import latest_per_key
-from ledgerflow.sources.delimited import describe_headers, field_count, file_headers, parse_groups, project_available, rename_columns, union_groups
+from ledgerflow.sources.delimited import describe_headers, field_count, file_headers, parse_fields, with_columns
 
 LEDGER_FOLDER = "/demonstracoes_contabeis/"
 REGISTRY_FOLDER = "/operadoras_ativas/"
@@ -70,11 +70,11 @@ def load_ledger_files(source_lines: DataFrame, folder: str = LEDGER_FOLDER) -> D
     entity_id is REG_ANS stripped of white space, amount the pt-BR amount rule on
     VL_SALDO_FINAL, period the quarter named in the path. Absent columns are null.
     """
-    groups = parse_groups(ledger_lines(source_lines, folder), lambda names: classify_header(names)[0] == "accepted")
-    wanted = ["path", "line_no", *LEDGER_COLUMNS.values()]
-    frames = [project_available(rename_columns(g.rows, LEDGER_COLUMNS), wanted) for g in groups]
-    rows = union_groups(frames, struct(path=STRING, line_no=LONG, **dict.fromkeys(LEDGER_COLUMNS.values(), STRING)))
-    rows = rows.withColumns({c: F.lit(None).cast("string") for c in wanted if c not in rows.columns})
+    def bind(names: list[str]) -> dict[str, str] | None:
+        accepted = classify_header(names)[0] == "accepted"
+        return {column: name for name, column in LEDGER_COLUMNS.items() if name in names} if accepted else None
+
+    rows = with_columns(parse_fields(ledger_lines(source_lines, folder), bind), list(LEDGER_COLUMNS.values()))
     return rows.select(
         "path",
         "line_no",
@@ -103,19 +103,7 @@ def load_registry_file(source_lines: DataFrame, folder: str = REGISTRY_FOLDER) -
     Columns bind by name fragment; entity_id is the stripped REGISTRO field (blank
     lines dropped); the line with the highest line_no wins whole, nulls included.
     """
-    lines = source_lines.filter(F.col("path").contains(folder))
-    frames = []
-    for g in parse_groups(lines):
-        bound = bind_by_fragment(g.names)
-        frames.append(
-            g.rows.select(
-                "path",
-                "line_no",
-                strip_ws(F.col(bound["entity_id"])).alias("entity_id"),
-                *[F.col(bound[c]).alias(c) for c in ("tax_id", "name", "segment", "state")],
-            )
-        )
-    schema = struct(path=STRING, line_no=LONG, entity_id=STRING, tax_id=STRING, name=STRING, segment=STRING, state=STRING)
-    rows = union_groups(frames, schema).filter(F.col("entity_id").isNotNull() & (F.col("entity_id") != ""))
+    parsed = parse_fields(source_lines.filter(F.col("path").contains(folder)), bind_by_fragment)
+    rows = with_columns(parsed, [target for _, target in REGISTRY_TOKENS]).withColumn("entity_id", strip_ws("entity_id")).filter("entity_id <> ''")
     latest = latest_per_key(rows, "entity_id", ["line_no", "path"], ["tax_id", "name", "segment", "state"])
     return latest.withColumn("tax_id_valid", is_valid_cnpj(F.col("tax_id")))

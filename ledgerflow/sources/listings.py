@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.ranking import top_k
 
-# A comment, a script with its text, or the opening tag of an anchor; '>' may stand within quotes.
-ELEMENTS = r"""(?is)<!--.*?-->|<script\b[^>]*+>.*?</script\s*+>|<a(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+# A comment, an element whose content is text, or the opening tag of an anchor; '>' may stand within quotes.
+ELEMENTS = r"""(?is)<!--.*?-->|<(script|style|title|textarea)\b[^>]*+>.*?</\1\s*+>|<a(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 # An attribute: its name and its value, with quotes if it has any.
 ATTRIBUTE = r"""(?s)([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-# A character reference: a number, a hexadecimal number, or a name.
-REFERENCE = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
-# All characters that have a name in HTML, by name.
-NAMED = json.dumps({name[:-1]: char for name, char in html5.items() if name.endswith(";")})
+# A character reference: a number, a hexadecimal number, or a name. The ';' at its end may be
+# missing, but then a name is one only if no letter, digit or '=' follows.
+REFERENCE = r"&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?![A-Za-z0-9=])))"
+# All characters that have a name in HTML, by name; the older names stand with and without ';'.
+NAMED = json.dumps(html5)
 
 
 def _byte_hex(c):
@@ -57,11 +58,11 @@ def decode_references(c):
     names = F.from_json(F.lit(NAMED), "map<string,string>")
 
     def char_of(code):
-        digits = F.regexp_replace(code, "^#[xX]?0*", "")
+        digits = F.regexp_replace(code, "^#[xX]?0*|;$", "")
         number = F.when(F.length(digits) <= 7, F.when(code.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(digits)).try_cast("int")
         valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
         char = F.when(code.startswith("#"), F.when(valid, _utf8_char(number))).otherwise(F.try_element_at(names, code))
-        return F.coalesce(char, F.concat(F.lit("&"), code, F.lit(";")))
+        return F.coalesce(char, F.concat(F.lit("&"), code))
 
     chars = F.concat(F.transform(codes, char_of), F.array(F.lit("")))
     return F.array_join(F.flatten(F.zip_with(pieces, chars, lambda p, ch: F.array(p, ch))), "")
@@ -134,17 +135,18 @@ def candidate_archives(pages: DataFrame, n_years: int = 3) -> DataFrame:
     return zips.join(F.broadcast(year_folders(pages, n=n_years)), "year_url")
 
 
-def discover_ledger_archives(pages: DataFrame, status: DataFrame, n_years: int = 3, n_archives: int = 3) -> tuple[DataFrame, DataFrame]:
+def discover_ledger_archives(candidates: DataFrame, status: DataFrame, n_archives: int = 3) -> tuple[DataFrame, DataFrame]:
     """The newest ``n_archives`` usable archives, walking years and links in descending order.
 
-    ``status`` is the archive status table (see ``archives.archive_status``). A link is
+    ``candidates`` comes from :func:`candidate_archives` and is best stored first, since it is
+    read several times and costs the parsing of all pages. ``status`` is the archive status table (see ``archives.archive_status``). A link is
     usable when the latest fetch of exactly that URL has a CSV member; unusable links
     use no slot. Returns (kept: rank, year, link) and the status rows of every link tried:
     the walk stops at the last archive kept.
     """
     newest = status.groupBy("url").agg(F.max_by(F.struct("fetched_at", "member"), "fetched_at").alias("_s"))
     usable = newest.select(F.col("url").alias("link"), F.col("_s.member").isNotNull().alias("usable"))
-    walked = candidate_archives(pages, n_years).join(usable, "link", "left").withColumn("usable", F.coalesce("usable", F.lit(False)))
+    walked = candidates.join(usable, "link", "left").withColumn("usable", F.coalesce("usable", F.lit(False)))
     order = [F.col("year_rank").asc(), F.col("link").desc()]
     found = top_k(walked.filter("usable"), order, n_archives, "rank")
     last = found.filter(F.col("rank") == n_archives).agg(F.max(F.struct("year_rank", "link"))).scalar()

@@ -11,7 +11,7 @@ from html.parser import HTMLParser
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import downloads
+from ledgerflow.plans import downloads, steps
 from ledgerflow.sources import archives, ledger_files, listings
 from tests.helpers import source_lines
 
@@ -31,12 +31,15 @@ def test_extract_links_vector(spark):
         '<A HREF="e.zip">upper</A><a href="f&amp;g.zip">amp</a><area href="z.zip">'
         '<a href="h&#47;i&#x2F;j.zip">refs</a><a href="k&#233;.ZIP">latin</a>'
         '<a href="m&#8364;&#x1F600;.zip">wide</a><a href="n&#xD800;.zip">surrogate</a>'
+        '<a href="o&amp p.zip">open</a><a href="q&eacute r.zip">open</a><a href="s?a=1&copy=2.zip">query</a><a href="t&#47u&b.zip">open</a>'
+        '<style>a:after { content: \'<a href="style.zip">\' }</style><title><a href="title.zip"></title>'
     )
     df = listings.extract_links(pages(spark, [("http://h/d/", 200, html), ("http://h/x/", 404, html)]), ".zip")
     got = [(r["position"], r["link"]) for r in df.orderBy("position").collect()]
     assert got == [(1, "http://h/d/a.ZIP"), (2, "http://o/b.zip"), (3, "http://h/d//c.zip"), (4, "http://h/d/e.zip"), (5, "http://h/d/f&g.zip"),
                    (6, "http://h/d/h/i/j.zip"), (7, "http://h/d/k\u00e9.ZIP"),
-                   (8, "http://h/d/m\u20ac\U0001F600.zip"), (9, "http://h/d/n&#xD800;.zip")]
+                   (8, "http://h/d/m\u20ac\U0001F600.zip"), (9, "http://h/d/n&#xD800;.zip"),
+                   (10, "http://h/d/o& p.zip"), (11, "http://h/d/q\u00e9 r.zip"), (12, "http://h/d/s?a=1&copy=2.zip"), (13, "http://h/d/t/u&b.zip")]
 
 
 def test_registry_link_and_years(spark):
@@ -78,7 +81,7 @@ def test_discovery_skips_unusable(spark):
         (root + p, TS, good) for p in ("2024/1T2024.zip", "2023/4T2023.zip", "2023/3T2023.zip", "2023/2T2023.zip")
     ]
     arch = spark.createDataFrame(rows, "url string, fetched_at timestamp, content binary")
-    kept, tried = listings.discover_ledger_archives(listing, archives.archive_status(arch))
+    kept, tried = listings.discover_ledger_archives(listings.candidate_archives(listing), archives.archive_status(arch))
     assert [r["link"].rsplit("/", 1)[1] for r in kept.orderBy("rank").collect()] == ["1T2024.zip", "4T2023.zip", "3T2023.zip"]
     assert tried.filter(~F.col("readable")).count() == 1
 
@@ -160,12 +163,14 @@ def test_the_chosen_member_is_read_and_damage_reported(spark):
         z.writestr("a.csv", "REG_ANS\n9\n")
     damaged = bytearray(buf.getvalue())
     damaged[damaged.index(b"1;x")] ^= 1
-    arch = spark.createDataFrame([("twice", TS, buf.getvalue()), ("damaged", TS, bytes(damaged)), ("none", TS, zip_bytes({"a.txt": b""})), ("junk", TS, None)],
+    longer = bytearray(zip_bytes({"a.csv": b"A;B\n1;x\n"}))
+    longer[longer.index(b"PK\x01\x02") + 24] += 5  # the directory says that the member is longer than it is
+    arch = spark.createDataFrame([("longer", TS, bytes(longer)), ("twice", TS, buf.getvalue()), ("damaged", TS, bytes(damaged)), ("none", TS, zip_bytes({"a.txt": b""})), ("junk", TS, None)],
                                  "url string, fetched_at timestamp, content binary")
     rows, report = archives.ingest_with_report(arch)
     assert sorted((r["url"], r["line_no"], r["reg_ans"]) for r in rows.collect()) == [("twice", 2, "1"), ("twice", 3, "2")]
     got = {r["url"]: (r["member"], r["status"], r["kept_lines"], r["dropped_lines"]) for r in report.collect()}
-    assert got == {"twice": ("a.csv", "loaded", 2, 1), "damaged": ("a.csv", "failed", 0, 0), "none": (None, "no_csv", 0, 0), "junk": (None, "unreadable", 0, 0)}
+    assert got == {"longer": ("a.csv", "failed", 0, 0), "twice": ("a.csv", "loaded", 2, 1), "damaged": ("a.csv", "failed", 0, 0), "none": (None, "no_csv", 0, 0), "junk": (None, "unreadable", 0, 0)}
 
 
 def test_a_quote_within_a_field_quotes_nothing(spark):
@@ -175,3 +180,10 @@ def test_a_quote_within_a_field_quotes_nothing(spark):
     got = sorted((r["line_no"], r["entity_id"], r["description"]) for r in ledger_files.load_ledger_files(lines).collect())
     assert got == [(3, "1", 'a;b "c"'), (4, "2", 'd 5"')]
     assert ledger_files.ledger_file_status(lines).first()["kept_lines"] == 2
+
+
+def test_all_layouts_are_read_in_one_scan(spark, sf001, capsys):
+    rows = steps.read_delimited(spark, sf001)
+    headers = rows.sparkSession.read.parquet(f"{sf001}/source_lines.parquet").filter("line_no = 1").select("line").distinct().count()
+    rows.explain("simple")
+    assert headers > 3 and capsys.readouterr().out.count("FileScan") == 2  # headers and lines
