@@ -5,6 +5,10 @@ sort puts the suffixes in order. To compare two suffixes it finds how far they a
 search on the hashes of their beginnings, so a comparison takes the logarithm of that length.
 Neighbours in the order that agree over the whole length are repeats; their bytes are compared
 once more, so a hash collision can't remove anything.
+
+A passage that very many different texts embed has a seed that very many strings share. Such a
+bucket is too large for one task, so its strings are taken apart instead: each of their windows
+goes where its own content sends it, and is counted there.
 """
 
 from __future__ import annotations
@@ -14,17 +18,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.anchors import _BYTES, Unit, contested, cut, distinct_runs, prefix_hashes, repeated_runs, span_hashes
 from ledgerflow.llm.near_duplicates import mix
 from ledgerflow.llm.texts import distinct_texts
+from ledgerflow.session import materialized
 
 #: Bytes that must repeat, and bytes of the seeds by which strings are filed.
 WINDOW_BYTES, SEED_BYTES = 400, 32
 #: Bytes of strings whose suffixes are sorted at once; a larger bucket is sorted on its own.
 SORT_BYTES = 2_000_000
+#: Different strings with one seed (about 600 bytes each) from which on they are taken apart.
+HOT_STRINGS = 1_000
 
 
 class SuffixSorter:
@@ -123,6 +131,24 @@ def _sort_bucket(rows: list[tuple[bytes, int, int, bytes]], length: int) -> Iter
         yield from ((row[0], int(a), int(b)) for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
+def _repeats_apart(strings: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of strings (run_key, run), each counted on its own: run_key, start and end."""
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
+                runs = part.column(1).to_pylist()
+                counts = [len(run) - length + 1 for run in runs]
+                keys = pa.array([xxhash.xxh3_128_digest(run[i : i + length]) for run, n in zip(runs, counts, strict=True) for i in range(n)], pa.binary())
+                at = pa.array(np.concatenate([np.arange(n) for n in counts]))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(np.repeat(np.arange(len(runs)), counts))), at, keys], ["run_key", "start", "window"])
+
+    windows = materialized(strings.select("run_key", "run").mapInArrow(take_apart, "run_key binary, start long, window binary"), "windows")
+    # stored first, so that the join can split a window that very many strings have
+    repeated = materialized(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window"), "repeated-windows")
+    return windows.join(repeated, "window").select("run_key", "start", (F.col("start") + 1).alias("end"))
+
+
 def repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, seed: int = SEED_BYTES) -> DataFrame:
     """Bytes of every document that lie in a string of ``length`` bytes which also starts elsewhere.
 
@@ -152,8 +178,8 @@ def repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, seed: int =
         if rows:
             yield ranges(rows)
 
-    buckets = contested(distinct).select("run_key", "seed", "anchor", "run").repartition("seed").sortWithinPartitions("seed")
-    single = buckets.mapInArrow(sort, "run_key binary, start long, end long")
+    buckets = contested(distinct, most=HOT_STRINGS).select("run_key", "seed", "anchor", "run").repartition("seed").sortWithinPartitions("seed")
+    single = buckets.mapInArrow(sort, "run_key binary, start long, end long").unionByName(_repeats_apart(contested(distinct, least=HOT_STRINGS + 1), length))
     nobody, all_ = F.lit((1 << 63) - 1), F.lit(-(1 << 63) + 1)
     owners = distinct.select("run_key", F.when(F.col("occurrences") > 1, all_).otherwise(nobody).alias("owner"))
     return cut(documents, texts, unit, runs, owners, single, F.when(F.col("copies") > 1, all_).otherwise(nobody))

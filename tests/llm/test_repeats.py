@@ -7,7 +7,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from ledgerflow.llm import suffixes
 from ledgerflow.llm.passages import repeated_passages
 from ledgerflow.llm.suffixes import SuffixSorter, repeated_bytes
 from tests.llm.conftest import document_table
@@ -24,7 +26,11 @@ def answers(found):
     return Counter(rows)
 
 
-def test_repeated_bytes_equal_a_direct_search(spark, odd_documents):
+@pytest.mark.parametrize("hot", [suffixes.HOT_STRINGS, 5, 1])
+def test_repeated_bytes_equal_a_direct_search(spark, odd_documents, prose, hot, monkeypatch):
+    monkeypatch.setattr(suffixes, "HOT_STRINGS", hot)
+    common = prose(60, 100)  # a passage that many different texts embed
+    odd_documents = odd_documents + [(100 + i, f"{prose(100 + i, 70)} {common} {prose(200 + i, 70)}", "a") for i in range(30)]
     texts = [(i, (text or "").encode()) for i, text, _ in odd_documents]
     starts = Counter(text[i : i + 400] for _, text in texts for i in range(len(text) - 399))
     expected = Counter()
