@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.pieces import BLOCK, split_pieces, text_blocks
 
 #: Entries a worker keeps before it starts afresh: states of the transducer, encoded pieces.
-MAX_STATES = 180_000
+MAX_STATES = 300_000
 MAX_PIECES = 160_000
 #: Bytes read after which the tokens that are certain by then are emitted.
 LOOKAHEAD = 4096
@@ -129,14 +129,14 @@ class BpeTransducer:
 
     def _step(self, state: _State, byte: int) -> tuple[int, _State]:
         """Work out one transition: the closing token at this byte, and the state after it."""
-        last, starts = None, []
+        last, starts, longer, neighbours = None, [], self.longer, self._neighbours
         for at, before in state.starts:
-            ahead = self.longer.get(at << 8 | byte)
+            ahead = longer.get(at << 8 | byte)
             if ahead is None:
                 continue
-            if last is None:
-                token = self.token_at[ahead]
-                if token is not None and self._can_follow(before, token):
+            if last is None and (token := self.token_at[ahead]) is not None:
+                apart = neighbours.get((before, token))
+                if self._can_follow(before, token) if apart is None else apart:
                     last = token
             if self.open[ahead]:
                 starts.append((ahead, before))
@@ -171,7 +171,19 @@ class BpeTransducer:
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece."""
-        return tuple(chain.from_iterable(self.encode_parts(piece)))
+        if len(piece) >= LOOKAHEAD:
+            return tuple(chain.from_iterable(self.encode_parts(piece)))
+        if len(self.states) > self.max_states:
+            self._restart()
+        state, closing = self.start, []
+        for byte in piece:
+            token, state = state.next.get(byte) or self._step(state, byte)
+            closing.append(token)
+        ids, end, lengths = [], len(closing), self.lengths
+        while end:
+            ids.append(token := closing[end - 1])
+            end -= lengths[token]
+        return tuple(ids[::-1])
 
 
 class _Pieces(dict):
