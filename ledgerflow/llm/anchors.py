@@ -160,10 +160,10 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
     return materialized(own, "distinct-runs")
 
 
-def contested(runs: DataFrame, least: int = 2, most: int | None = None) -> DataFrame:
-    """The distinct runs whose seed at least so many of them have, and at most so many."""
-    seeds = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n").between(least, most or (1 << 62)))
-    return runs.join(seeds.select("seed"), "seed")
+def contested(runs: DataFrame, larger_than: int = 0, up_to: int = 1 << 62) -> DataFrame:
+    """The distinct runs that share their seed with others, if those have that many bytes together."""
+    seeds = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("run")).alias("size"))
+    return runs.join(seeds.filter((F.col("n") > 1) & (F.col("size") > larger_than) & (F.col("size") <= up_to)).select("seed"), "seed")
 
 
 def cut(documents: DataFrame, texts: DataFrame, unit: Unit, runs: DataFrame, owners: DataFrame, single: DataFrame, owner_of_text: Column) -> DataFrame:

@@ -29,10 +29,8 @@ from ledgerflow.session import materialized
 
 #: Bytes that must repeat, and bytes of the seeds by which strings are filed.
 WINDOW_BYTES, SEED_BYTES = 400, 32
-#: Bytes of strings whose suffixes are sorted at once; a larger bucket is sorted on its own.
+#: Bytes of strings whose suffixes are sorted at once; strings of one seed that have more are taken apart.
 SORT_BYTES = 2_000_000
-#: Different strings with one seed (about 600 bytes each) from which on they are taken apart.
-HOT_STRINGS = 1_000
 
 
 class SuffixSorter:
@@ -178,8 +176,8 @@ def repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, seed: int =
         if rows:
             yield ranges(rows)
 
-    buckets = contested(distinct, most=HOT_STRINGS).select("run_key", "seed", "anchor", "run").repartition("seed").sortWithinPartitions("seed")
-    single = buckets.mapInArrow(sort, "run_key binary, start long, end long").unionByName(_repeats_apart(contested(distinct, least=HOT_STRINGS + 1), length))
+    buckets = contested(distinct, up_to=SORT_BYTES).select("run_key", "seed", "anchor", "run").repartition("seed").sortWithinPartitions("seed")
+    single = buckets.mapInArrow(sort, "run_key binary, start long, end long").unionByName(_repeats_apart(contested(distinct, larger_than=SORT_BYTES), length))
     nobody, all_ = F.lit((1 << 63) - 1), F.lit(-(1 << 63) + 1)
     owners = distinct.select("run_key", F.when(F.col("occurrences") > 1, all_).otherwise(nobody).alias("owner"))
     return cut(documents, texts, unit, runs, owners, single, F.when(F.col("copies") > 1, all_).otherwise(nobody))

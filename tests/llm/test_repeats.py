@@ -26,9 +26,9 @@ def answers(found):
     return Counter(rows)
 
 
-@pytest.mark.parametrize("hot", [suffixes.HOT_STRINGS, 5, 1])
-def test_repeated_bytes_equal_a_direct_search(spark, odd_documents, prose, hot, monkeypatch):
-    monkeypatch.setattr(suffixes, "HOT_STRINGS", hot)
+@pytest.mark.parametrize("most", [suffixes.SORT_BYTES, 5_000, 0])  # all seeds sorted, common ones taken apart, or all
+def test_repeated_bytes_equal_a_direct_search(spark, odd_documents, prose, most, monkeypatch):
+    monkeypatch.setattr(suffixes, "SORT_BYTES", most)
     common = prose(60, 100)  # a passage that many different texts embed
     odd_documents = odd_documents + [(100 + i, f"{prose(100 + i, 70)} {common} {prose(200 + i, 70)}", "a") for i in range(30)]
     texts = [(i, (text or "").encode()) for i, text, _ in odd_documents]
