@@ -28,7 +28,7 @@ from ledgerflow.llm.pieces import BLOCK, split_pieces, text_blocks
 
 #: Entries a worker keeps before it starts afresh: states of the transducer, encoded pieces.
 MAX_STATES = 300_000
-MAX_PIECES = 160_000
+MAX_PIECES = 400_000
 #: Bytes read after which the tokens that are certain by then are emitted.
 LOOKAHEAD = 4096
 #: Later than any merge.
