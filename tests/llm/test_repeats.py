@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerflow.llm import suffixes
+from ledgerflow.llm import passages, suffixes
 from ledgerflow.llm.passages import repeated_passages
 from ledgerflow.llm.suffixes import SuffixSorter, repeated_bytes
 from tests.llm.conftest import document_table
@@ -44,7 +44,11 @@ def test_repeated_bytes_equal_a_direct_search(spark, odd_documents, prose, most,
     assert repeated_bytes(document_table(spark, odd_documents).limit(0)).count() == 0
 
 
-def test_repeated_passages_equal_a_direct_search(spark, odd_documents):
+@pytest.mark.parametrize("most", [passages.BUCKET_BYTES, 5_000, 0])  # all buckets sorted, large ones taken apart, or all
+def test_repeated_passages_equal_a_direct_search(spark, odd_documents, prose, most, monkeypatch):
+    monkeypatch.setattr(passages, "BUCKET_BYTES", most)
+    common = prose(60, 100)  # a passage that many different texts embed
+    odd_documents = odd_documents + [(100 + i, f"{prose(100 + i, 70)} {common} {prose(200 + i, 70)}", "a") for i in range(30)]
     texts = [(i, (text or "").encode().split()) for i, text, _ in odd_documents]
     first: dict = {}
     for doc, words in texts:
