@@ -1,31 +1,35 @@
 """Benchmark passages in documents: a prefix-filtered join of word windows.
 
-A window of a benchmark item occurs in a document only if its rarest word does. Words are
-ordered by the number of documents that have them, and only the rarest of each window is
-looked up. Where it occurs, its place in the window says where the window must begin; if that
-leaves room for the whole window, the words are compared one by one.
+A window of a benchmark item occurs in a document only if its rarest word does, so that word is
+looked up first. Its place in the window says where the window must begin, and the window's length
+whether there is room for it. What passes is joined with the benchmark's windows on all of its words.
 
-The items are taken in blocks of bounded size. Each block is broadcast and meets all documents
-where they lie, so the documents are never shuffled.
+Both tables may be large. Word frequencies and the filter for rare words have a fixed size; all
+else is tables that Spark joins. The documents are read twice and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.anchors import merged, removed_units
+from ledgerflow.llm.near_duplicates import COUNTERS, WordHashes, mix
+from ledgerflow.session import materialized
+
 #: Words in a window; an item with fewer is one window.
 WINDOW = 10
-#: Words of benchmark items in one broadcast block (about 50 MB in a worker).
-BLOCK_WORDS = 200_000
+#: Numbers of 64 bits in the filter for rare words. It holds ten million windows well; more only cost time.
+FILTER_SIZE = 1 << 20
 
 # Letters, digits and all beyond ASCII stay, A-Z in lower case; other ASCII characters part words.
 _TO_WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -33,118 +37,124 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_TO_WORDS).split()
 
 
-class WindowIndex:
-    """Windows of benchmark items by their rarest word."""
-
-    def __init__(self, items: list[tuple[str | None, str | None]], frequency: dict[bytes, int], size: int = WINDOW):
-        self.items = [(name, words_of(text)) for name, text in items]
-        self.size = size
-        self.by_word: dict[bytes, list[tuple[int, int, int]]] = defaultdict(list)
-        seen: set[tuple[str | None, tuple[bytes, ...]]] = set()
-        for n, (name, words) in enumerate(self.items):
-            for start in range(max(1, len(words) - size + 1) if words else 0):
-                window = words[start : start + size]
-                if (key := (name, tuple(window))) not in seen:
-                    seen.add(key)
-                    at = min(range(len(window)), key=lambda i: (frequency.get(window[i], 0), window[i]))
-                    self.by_word[window[at]].append((n, start, at))
-
-    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], list[str]]:
-        """Spans of the text that windows cover (in order, apart), and the items they belong to."""
-        rare = self.by_word.keys() & set(words)
-        spans, names = set(), set()
-        for at, word in enumerate(words) if rare else ():
-            if word in rare:
-                for n, start, offset in self.by_word[word]:
-                    name, item = self.items[n]
-                    window = item[start : start + self.size]
-                    first = at - offset
-                    if first >= 0 and first + len(window) <= len(words) and words[first : first + len(window)] == window:
-                        spans.add((first, first + len(window)))
-                        names.add(name)
-        merged: list[tuple[int, int]] = []
-        for start, end in sorted(spans):
-            if merged and start <= merged[-1][1]:
-                merged[-1] = merged[-1][0], max(end, merged[-1][1])
-            else:
-                merged.append((start, end))
-        return merged, sorted(name for name in names if name is not None)
-
-
-def _frequency(documents: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
-    """Number of documents with each word of the vocabulary."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+def _word_counts(documents: DataFrame) -> np.ndarray:
+    """How often words occur in the documents; words share a fixed number of counters by hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
+        hashes, n = WordHashes(), np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update(shared.value.intersection(words_of(text)))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+                np.add.at(n, (hashes.of(words_of(text)) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["counter", "n"])
+
+    counted = documents.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    return counts
 
-    counted = documents.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(row.word): row.n for row in counted.collect()}
 
+def _slots(words: np.ndarray, at: np.ndarray | int, length: int) -> np.ndarray:
+    """Bit of the filter for words at a place of windows of some length."""
+    return mix(words + np.uint64(length << 32) * _STEP + np.asarray(at, np.uint64) * _STEP) % np.uint64(64 * FILTER_SIZE)
 
-def _block_hits(documents: DataFrame, items: list[Row], size: int) -> DataFrame:
-    """Per document: number of words, covered spans, and names of the items found."""
-    texts = [(None if row.item_id is None else str(row.item_id), row.text) for row in items]
-    frequency = _frequency(documents, {word for _, text in texts for word in words_of(text)})
-    shared = documents.sparkSession.sparkContext.broadcast(WindowIndex(texts, frequency, size))
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(benchmark: DataFrame, counts: np.ndarray, size: int) -> DataFrame:
+    """Windows of all items: item, window (its words), length, and at and slot of its rarest word."""
+    shared = benchmark.sparkSession.sparkContext.broadcast(counts)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
-            texts = [words_of(text) for text in batch.column(2).to_pylist()]
-            found = [shared.value.find(words) for words in texts]
-            spans = pa.array([[{"start": a, "end": b} for a, b in s] for s, _ in found], pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
-            columns = [batch.column(0), batch.column(1), pa.array(map(len, texts), pa.int64()), spans, pa.array([i for _, i in found], pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_words", "spans", "items"])
+            for item, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                words = words_of(text)
+                if not words:
+                    continue
+                length, values = min(size, len(words)), hashes.of(words)
+                often = shared.value[(values % np.uint64(COUNTERS)).astype(np.int64)]
+                at = np.lib.stride_tricks.sliding_window_view(often, length).argmin(axis=1)
+                slots = _slots(values[np.arange(len(at)) + at], at, length).astype(np.int64)
+                windows = [b" ".join(words[i : i + length]) for i in range(len(at))]
+                columns = [pa.array([item] * len(at), pa.string()), pa.array(windows, pa.binary()), pa.array(np.full(len(at), length)), pa.array(at), pa.array(slots)]
+                yield pa.RecordBatch.from_arrays(columns, ["item", "window", "length", "at", "slot"])
+
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    return materialized(items.mapInArrow(cut, "item string, window binary, length long, at long, slot long"), "benchmark-windows")
+
+
+def _candidates(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """Places of the documents where a benchmark window may stand: doc_id, text_key, start, end, window.
+
+    Each document has one more row with nothing but its number of words (n_words).
+    """
+    context = documents.sparkSession.sparkContext
+    bits = windows.groupBy(F.expr("slot DIV 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS int)))").alias("bits")).toArrow()
+    known = np.zeros(FILTER_SIZE, np.uint64)
+    known[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    shapes = [(row["length"], row["at"]) for row in windows.select("length", "at").distinct().collect()]  # as many as places in a window
+    shared = context.broadcast(known)
+
+    def places(words: list[bytes], hashes: WordHashes) -> Iterator[tuple[int, int, bytes]]:
+        values = hashes.of(words)
+        for length, at in shapes:
+            slots = _slots(values[at : len(words) - length + at + 1] if len(words) >= length else values[:0], at, length)
+            hit = shared.value[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1)
+            for start in np.flatnonzero(hit).tolist():
+                yield start, start + length, b" ".join(words[start : start + length])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+
+        def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+            for doc, key, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                words = words_of(text)
+                yield doc, key, len(words), None, None, None
+                yield from ((doc, key, None, *place) for place in places(words, hashes))
+
+        found = chain.from_iterable(map(rows, batches))
+        while block := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*block, strict=True), kinds, strict=True)], names)
+
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    names = ["doc_id", "text_key", "n_words", "start", "end", "window"]
+    kinds = [texts.limit(0).toArrow().schema.field("doc_id").type, *[pa.int64()] * 4, pa.binary()]
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, n_words long, start long, end long, window binary"
+    return materialized(texts.mapInArrow(look_up, schema), "benchmark-candidates")
+
+
+def _hits(documents: DataFrame, benchmark: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Number of words of every document, and per document with hits the covered spans and the items found."""
+    windows = _windows(benchmark, _word_counts(documents), size)
+    rows = _candidates(documents, windows)
+    found = rows.filter("window IS NOT NULL").join(windows.select("window", "item").distinct(), "window")
+    found = found.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.collect_set("item").alias("items"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [[{"start": a, "end": b} for a, b in merged([(s["start"], s["end"]) for s in own])] for own in batch.column(2).to_pylist()]
+            yield batch.set_column(2, "spans", pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))))
 
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_key long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
-    return rows.mapInArrow(match, schema)
+    schema = f"doc_id {found.schema['doc_id'].dataType.simpleString()}, text_key long, spans array<struct<start:long,end:long>>, items array<string>"
+    return rows.filter("window IS NULL").select("doc_id", "text_key", "n_words"), found.mapInArrow(merge, schema)
 
 
-def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """Words of every document that lie in a benchmark window, one row per input row.
 
-    Returns doc_id, n_words, spans (covered words from start up to end), items (ids of the items
-    found, sorted as text), n_hit and contaminated. A null text has no words; a benchmark item
-    without an id covers words but isn't listed; without items nothing is contaminated.
+    Returns doc_id, n_words, spans (covered words from start up to end, in order and apart), items
+    (ids of the items found, sorted as text), n_hit and contaminated. A null text has no words; a
+    benchmark item without an id covers words but isn't listed; without items nothing is contaminated.
     """
-    items = benchmark.select("item_id", "text")
-    words = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0  # a word has two bytes at least, with its gap
-    blocks = max(1, -(-words // (2 * block_words)))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    hits = [_block_hits(documents, items.filter(block == n).collect(), size) for n in range(blocks)]
-    found = hits[0]
-    if len(hits) > 1:
-        key = ["doc_id", "text_key"]
-        others = reduce(DataFrame.unionByName, (h.filter(F.size("spans") > 0).dropDuplicates(key) for h in hits[1:]))
-        others = others.groupBy(*(F.col(k).alias(f"of_{k}") for k in key)).agg(
-            F.flatten(F.collect_list("spans")).alias("more_spans"), F.flatten(F.collect_list("items")).alias("more_items")
-        )
-        same = F.col("doc_id").eqNullSafe(F.col("of_doc_id")) & F.col("text_key").eqNullSafe(F.col("of_text_key"))
-        joined = found.join(others, same, "left")
-        spans, names = (F.concat(c, F.coalesce(f"more_{c}", F.array())) for c in ("spans", "items"))
-        found = joined.select(*key, "n_words", F.array_sort(spans).alias("spans"), F.array_sort(F.array_distinct(names)).alias("items"))
-    start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
-    covered = F.aggregate(
-        "spans",
-        start,
-        lambda seen, span: F.struct(
-            F.greatest(seen["end"], span["end"]).alias("end"),
-            (seen["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(seen["end"], span["start"]))).alias("n"),
-        ),
-        lambda seen: seen["n"],
-    )
-    return found.select("doc_id", "n_words", "spans", "items", covered.alias("n_hit")).withColumn("contaminated", F.col("n_hit") > 0)
+    counted, found = _hits(documents, benchmark, size)
+    found = found.withColumnsRenamed({"doc_id": "of", "text_key": "of_text"})
+    joined = counted.join(found, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_text")), "left")
+    spans, items = F.coalesce("spans", F.array()), F.array_sort(F.coalesce("items", F.array()))
+    out = joined.select("doc_id", "n_words", spans.alias("spans"), items.alias("items"))
+    return out.withColumn("n_hit", removed_units()).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """The documents without those that hold a benchmark window; all columns stay.
-
-    Documents that share an id go together.
-    """
-    found = benchmark_hits(documents, benchmark, size).filter("contaminated").select(F.col("doc_id").alias("found_id")).distinct()
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """The documents without those that hold a benchmark window; all columns stay."""
+    found = _hits(documents, benchmark, size)[1].select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_text"))
+    same = documents["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(documents["text"]) == found["found_text"])
+    return documents.join(found, same, "left_anti")

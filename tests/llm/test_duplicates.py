@@ -98,7 +98,7 @@ def test_benchmark_windows_equal_a_direct_search(spark, prose):
     passage = prose(21, 30)
     items = [(1, passage), (2, "Two words"), (3, None), (4, ""), (None, prose(22, 12)), (10, passage), (5, "to to to to to to to to to to to")]
     rows = [(1, f"{prose(23, 40)} {passage.upper().replace(' ', '--')}, {prose(24, 9)}"), (2, " ".join(passage.split()[3:14])), (3, " ".join(passage.split()[:9])),
-            (4, "so two, WORDS here"), (5, None), (6, "to " * 10), (7, prose(22, 12)), (7, prose(22, 12)), (None, "two words")]
+            (4, "so two, WORDS here"), (5, None), (6, "to " * 10), (7, prose(22, 12)), (7, prose(22, 12)), (None, "two words"), (None, "clean text"), (8, prose(25, 60_000) + " " + passage)]
     documents = document_table(spark, [(i, text, "a") for i, text in rows])
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = Counter()
@@ -113,10 +113,11 @@ def test_benchmark_windows_equal_a_direct_search(spark, prose):
                         hit.update(range(i, i + len(window)))
                         names.add(name)
         expected[doc, len(words), len(hit), ",".join(sorted(str(n) for n in names if n is not None))] += 1
-    for block_words in (200_000, 20):  # in one block, and in many
-        found = decontamination.benchmark_hits(documents, benchmark, block_words=block_words).collect()
-        assert Counter((r["doc_id"], r["n_words"], r["n_hit"], ",".join(r["items"])) for r in found) == expected
-    assert [r["doc_id"] for r in decontamination.drop_contaminated(documents, benchmark).collect()] == [3, 5]
+    found = decontamination.benchmark_hits(documents, benchmark).collect()
+    assert Counter((r["doc_id"], r["n_words"], r["n_hit"], ",".join(r["items"])) for r in found) == expected
+    assert all(sum(s["end"] - s["start"] for s in r["spans"]) == r["n_hit"] for r in found)
+    # a clean row without an id stays, though another row without one goes
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(documents, benchmark).collect()} == {3, 5, None}
     assert not decontamination.benchmark_hits(documents, benchmark.limit(0)).filter("contaminated").count()
 
 
