@@ -11,7 +11,7 @@ else is tables that Spark joins. The documents are read twice and never shuffled
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +37,19 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_TO_WORDS).split()
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few hundred texts, which are handled at once."""
+    return (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500))
+
+
 def _word_counts(documents: DataFrame) -> np.ndarray:
     """How often words occur in the documents; words share a fixed number of counters by hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, n = WordHashes(), np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(n, (hashes.of(words_of(text)) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        for part in _parts(batches):
+            words = words_of("\n".join(text or "" for text in part.column(0).to_pylist()))
+            np.add.at(n, (hashes.of(words) % np.uint64(COUNTERS)).astype(np.int64), 1)
         used = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["counter", "n"])
 
@@ -94,30 +99,28 @@ def _candidates(documents: DataFrame, windows: DataFrame) -> DataFrame:
     shapes = [(row["length"], row["at"]) for row in windows.select("length", "at").distinct().collect()]  # as many as places in a window
     shared = context.broadcast(known)
 
-    def places(words: list[bytes], hashes: WordHashes) -> Iterator[tuple[int, int, bytes]]:
-        values = hashes.of(words)
-        for length, at in shapes:
-            slots = _slots(values[at : len(words) - length + at + 1] if len(words) >= length else values[:0], at, length)
-            hit = shared.value[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1)
-            for start in np.flatnonzero(hit).tolist():
-                yield start, start + length, b" ".join(words[start : start + length])
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    names = ["doc_id", "text_key", "n_words", "start", "end", "window"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
+        for part in _parts(batches):
+            own = list(map(words_of, part.column(2).to_pylist()))
+            sizes, words = np.fromiter(map(len, own), np.int64, len(own)), list(chain.from_iterable(own))
+            nothing = [pa.nulls(len(own), pa.int64())] * 2
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sizes), *nothing, pa.nulls(len(own), pa.binary())], names)
+            values, ends = hashes.of(words), np.cumsum(sizes)
+            for length, at in shapes:
+                slots = _slots(values[at:], at, length)
+                first = np.flatnonzero(shared.value[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1))
+                text = np.searchsorted(ends, first, side="right")
+                inside = first + length <= ends[text]
+                for i in range(0, int(inside.sum()), 10_000):
+                    begin, row = first[inside][i : i + 10_000], text[inside][i : i + 10_000]
+                    start, windows = begin - (ends - sizes)[row], [b" ".join(words[j : j + length]) for j in begin.tolist()]
+                    columns = [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.nulls(len(row), pa.int64())]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(start), pa.array(start + length), pa.array(windows, pa.binary())], names)
 
-        def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for doc, key, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                words = words_of(text)
-                yield doc, key, len(words), None, None, None
-                yield from ((doc, key, None, *place) for place in places(words, hashes))
-
-        found = chain.from_iterable(map(rows, batches))
-        while block := list(islice(found, 10_000)):
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*block, strict=True), kinds, strict=True)], names)
-
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    names = ["doc_id", "text_key", "n_words", "start", "end", "window"]
-    kinds = [texts.limit(0).toArrow().schema.field("doc_id").type, *[pa.int64()] * 4, pa.binary()]
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, n_words long, start long, end long, window binary"
     return materialized(texts.mapInArrow(look_up, schema), "benchmark-candidates")
 
