@@ -61,7 +61,8 @@ def _word_counts(documents: DataFrame) -> np.ndarray:
 
 def _slots(words: np.ndarray, at: np.ndarray | int, length: int) -> np.ndarray:
     """Bit of the filter for words at a place of windows of some length."""
-    return mix(words + np.uint64(length << 32) * _STEP + np.asarray(at, np.uint64) * _STEP) % np.uint64(64 * FILTER_SIZE)
+    place = np.atleast_1d(at).astype(np.uint64) + np.uint64(length << 32)
+    return mix(words + place * _STEP) % np.uint64(64 * FILTER_SIZE)
 
 
 def _windows(benchmark: DataFrame, counts: np.ndarray, size: int) -> DataFrame:
