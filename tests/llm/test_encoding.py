@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import weakref
 
 import pytest
 import tiktoken
@@ -11,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ledgerflow.llm import byte_bpe
 from ledgerflow.llm.byte_bpe import ByteBpe, Utf8Stream, encode_documents, encoding_digests, parse_ranks
 from ledgerflow.llm.pieces import SPLIT_PATTERN, split_pieces, text_blocks
 from ledgerflow.llm.token_counts import token_counts
@@ -52,6 +55,22 @@ def test_a_full_transducer_starts_afresh(own_and_reference, prose):
     bpe.transducer.max_states = before
 
 
+def test_a_worker_keeps_the_encoder_for_the_next_task_but_not_for_good(ranks_path, monkeypatch):
+    monkeypatch.setattr(byte_bpe.SparkFiles, "get", lambda name: name)
+    monkeypatch.setattr(byte_bpe, "KEEP_SECONDS", 60)
+    with byte_bpe._worker_bpe(ranks_path) as bpe:
+        first = weakref.ref(bpe)
+    del bpe
+    monkeypatch.setattr(byte_bpe, "KEEP_SECONDS", 0.1)
+    with byte_bpe._worker_bpe(ranks_path) as bpe:
+        assert bpe is first()
+    del bpe
+    until = time.monotonic() + 10
+    while first() is not None and time.monotonic() < until:
+        time.sleep(0.05)
+    assert first() is None
+
+
 def test_blocks_keep_pieces_whole():
     text = "ab  cd's\n\n ef 12 " * 40
     assert [p for block in text_blocks(text, 30) for p in split_pieces(block)] == split_pieces(text)
