@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from ledgerflow.llm import passages, suffixes
+from ledgerflow.llm.anchors import contested
 from ledgerflow.llm.passages import repeated_passages
 from ledgerflow.llm.suffixes import SuffixSorter, repeated_bytes
 from tests.llm.conftest import document_table
@@ -44,6 +45,18 @@ def test_repeated_bytes_equal_a_direct_search(spark, odd_documents, prose, most,
     assert repeated_bytes(document_table(spark, odd_documents).limit(0)).count() == 0
 
 
+def test_strings_are_dealt_by_seed_even_after_a_join_on_it(spark, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        strings = spark.range(100).selectExpr("id % 10 AS seed", "CAST(id AS STRING) AS run")
+        suffixes._dealt_by_seed(contested(strings)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "REPARTITION_BY_COL" in plan
+
+
 @pytest.mark.parametrize("most", [passages.BUCKET_BYTES, 5_000, 0])  # all buckets sorted, large ones taken apart, or all
 def test_repeated_passages_equal_a_direct_search(spark, odd_documents, prose, most, monkeypatch):
     monkeypatch.setattr(passages, "BUCKET_BYTES", most)
